@@ -6,13 +6,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def int_to_date(c: Column) -> Column:
+def int_to_date(c: Column, strict: bool = False) -> Column:
     """A ``yyyyMMdd`` integer as a date.
 
-    Only positive eight-digit values are read; anything else, and impossible
-    calendar dates such as 20230431, give null.
+    Only positive eight-digit values are read; anything else gives null.  An
+    impossible calendar date such as 20230431 gives null too, or, with
+    ``strict``, fails the query the way the source system's load stops.
     """
-    return F.when(c.between(10000000, 99999999), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    eight_digits = c.between(10000000, 99999999)
+    parsed = F.try_to_date(c.cast("string"), "yyyyMMdd")
+    if strict:
+        failure = F.raise_error(F.concat(F.lit("impossible yyyyMMdd date: "), c.cast("string")))
+        return F.when(eight_digits & parsed.isNull(), failure).when(eight_digits, parsed)
+    return F.when(eight_digits, parsed)
 
 
 def previous_day(c: Column) -> Column:

@@ -1,0 +1,18 @@
+-- needs: qc_customer_pk, qc_customer_spaces, qc_marital_domain, qc_product_pk, qc_product_spaces, qc_product_cost, qc_product_line_domain, qc_product_date_order, qc_raw_due_date, qc_sales_date_order, qc_sales_consistency, qc_birthdate_range, qc_gender_domain, qc_country_domain, qc_category_spaces, qc_maintenance_domain
+-- Rows returned by each silver check.
+SELECT 'qc_customer_pk' AS check_name, (SELECT count(*) FROM qc_customer_pk) AS result_rows, 'defect' AS kind
+UNION ALL SELECT 'qc_customer_spaces', (SELECT count(*) FROM qc_customer_spaces), 'defect'
+UNION ALL SELECT 'qc_marital_domain', (SELECT count(*) FROM qc_marital_domain), 'profile'
+UNION ALL SELECT 'qc_product_pk', (SELECT count(*) FROM qc_product_pk), 'defect'
+UNION ALL SELECT 'qc_product_spaces', (SELECT count(*) FROM qc_product_spaces), 'defect'
+UNION ALL SELECT 'qc_product_cost', (SELECT count(*) FROM qc_product_cost), 'defect'
+UNION ALL SELECT 'qc_product_line_domain', (SELECT count(*) FROM qc_product_line_domain), 'profile'
+UNION ALL SELECT 'qc_product_date_order', (SELECT count(*) FROM qc_product_date_order), 'defect'
+UNION ALL SELECT 'qc_raw_due_date', (SELECT count(*) FROM qc_raw_due_date), 'defect'
+UNION ALL SELECT 'qc_sales_date_order', (SELECT count(*) FROM qc_sales_date_order), 'defect'
+UNION ALL SELECT 'qc_sales_consistency', (SELECT count(*) FROM qc_sales_consistency), 'defect'
+UNION ALL SELECT 'qc_birthdate_range', (SELECT count(*) FROM qc_birthdate_range), 'defect'
+UNION ALL SELECT 'qc_gender_domain', (SELECT count(*) FROM qc_gender_domain), 'profile'
+UNION ALL SELECT 'qc_country_domain', (SELECT count(*) FROM qc_country_domain), 'profile'
+UNION ALL SELECT 'qc_category_spaces', (SELECT count(*) FROM qc_category_spaces), 'defect'
+UNION ALL SELECT 'qc_maintenance_domain', (SELECT count(*) FROM qc_maintenance_domain), 'profile'

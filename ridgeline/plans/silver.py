@@ -86,26 +86,29 @@ def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
-def clean_sales_columns(raw: DataFrame) -> list[Column]:
-    """The sales cleansing as one projection over raw columns (no shuffle)."""
+def clean_sales_columns(raw: DataFrame, strict_dates: bool = False) -> list[Column]:
+    """The sales cleansing as one projection over raw columns (no shuffle).
+
+    With ``strict_dates`` an impossible calendar date fails the build instead
+    of becoming null."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     return [
         F.col("sls_order_num"),
         F.col("sls_prd_key"),
         F.col("sls_cust_id"),
-        int_to_date(F.col("sls_order_dt")).alias("sls_order_dt"),
-        int_to_date(F.col("sls_ship_dt")).alias("sls_ship_dt"),
-        int_to_date(F.col("sls_due_dt")).alias("sls_due_dt"),
+        int_to_date(F.col("sls_order_dt"), strict_dates).alias("sls_order_dt"),
+        int_to_date(F.col("sls_ship_dt"), strict_dates).alias("sls_ship_dt"),
+        int_to_date(F.col("sls_due_dt"), strict_dates).alias("sls_due_dt"),
         repair_amount(s, q, p).alias("sls_sales"),
         q.alias("sls_quantity"),
         repair_price(s, q, p).alias("sls_price"),
     ]
 
 
-def silver_sales(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
+def silver_sales(raw: DataFrame, as_of: dt.datetime, strict_dates: bool = False) -> DataFrame:
     """Sales lines: parse the three integer dates, repair amount and price
     from the raw values; every line is kept."""
-    return raw.select(*clean_sales_columns(raw), load_time(as_of).alias("dwh_create_date"))
+    return raw.select(*clean_sales_columns(raw, strict_dates), load_time(as_of).alias("dwh_create_date"))
 
 
 def silver_categories(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -147,6 +150,16 @@ SILVER_BUILDS = {
 }
 
 
-def build_silver(raw: dict[str, DataFrame], as_of: dt.datetime) -> dict[str, DataFrame]:
-    """All six silver tables from the raw tables, keyed by raw table name."""
-    return {name: build(raw[name], as_of) for name, build in SILVER_BUILDS.items()}
+def build_silver(
+    raw: dict[str, DataFrame], as_of: dt.datetime, strict_dates: bool = False
+) -> dict[str, DataFrame]:
+    """All six silver tables from the raw tables, keyed by raw table name, in
+    load order.  ``strict_dates`` makes impossible sales dates fail the sales
+    build, as the source system's load does."""
+    out = {}
+    for name, build in SILVER_BUILDS.items():
+        if name == "crm_sales_detail":
+            out[name] = silver_sales(raw[name], as_of, strict_dates)
+        else:
+            out[name] = build(raw[name], as_of)
+    return out
