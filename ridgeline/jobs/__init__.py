@@ -45,6 +45,9 @@ def reference_sql(name: str) -> str:
     if not deps:
         return body
     ctes = ",\n".join(f"{d} AS (\n{_body(d)[0]}\n)" for d in deps)
+    statement = "\n".join(line for line in body.splitlines() if not line.lstrip().startswith("--"))
+    if statement.lstrip().upper().startswith("WITH "):
+        return f"WITH {ctes},\n{statement.lstrip()[5:]}"
     return f"WITH {ctes}\n{body}"
 
 
