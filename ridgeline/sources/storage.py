@@ -69,6 +69,10 @@ class Warehouse:
             return []
         return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
+    def is_dir(self, p: str) -> bool:
+        fs, jpath = self._path(p)
+        return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
     def _exists(self, p: str) -> bool:
         fs, jpath = self._path(p)
         return bool(fs.exists(jpath))
@@ -101,6 +105,19 @@ class Warehouse:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         return self.spark.read.parquet(path)
 
+    def read_all_runs(self, layer: str, name: str, schema: str) -> DataFrame:
+        """One committed version per run id, all read together.
+
+        Used for tables written as one part per streaming micro-batch: a
+        batch replayed after a failure writes the same rows again, and only
+        one committed copy per batch is read."""
+        latest: dict[str, str] = {}
+        for run, path in self.committed(layer, name):
+            latest[run] = path
+        if not latest:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*latest.values())
+
     def latest_common_run(self, layer: str, names: Sequence[str]) -> str | None:
         """Newest run id for which every table in ``names`` is committed."""
         common = None
