@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.jobs.warehouse import gold_tables, silver_tables
-from ridgeline.plans import gold, profiling, reports, sketches
+from ridgeline.plans import baskets, gold, identity, models, profiling, reports, sketches
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw, read_raw_tables
 
@@ -120,3 +120,29 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return sketches.approx_top_products(read_raw(spark, source_dir, "crm_sales_detail"))
+
+
+def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_product_sets(read_raw(spark, source_dir, "crm_sales_detail"))
+
+
+def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    raw = read_raw_tables(spark, source_dir)
+    return identity.customer_identity_clusters(
+        raw["crm_cust_info"], raw["erp_cust_az12"], raw["erp_loc_a101"], raw["crm_sales_detail"]
+    )
+
+
+def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_tables(spark, source_dir)
+    return models.customer_segments(g["fact_sales"], g["dim_customers"], DEFAULT_AS_OF.date())
+
+
+def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_tables(spark, source_dir)
+    return models.monthly_revenue_forecast(g["fact_sales"], g["dim_products"])
+
+
+def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    g = gold_tables(spark, source_dir)
+    return models.repeat_purchase_model(g["fact_sales"], g["dim_customers"])
