@@ -27,6 +27,23 @@ from ridgeline.runtime import checkpoint_dir
 CHUNK_ROWS = 1_000_000
 
 
+def partition_offsets(ranged: DataFrame, part: str, weight: Column) -> DataFrame:
+    """``part, _rl_offset``: total ``weight`` of all earlier partitions.
+
+    Only one number per partition reaches the driver (the table is bounded
+    by the partition count), and the prefix sums come back as a small table
+    to broadcast.
+    """
+    totals = sorted(
+        (r[0], r[1] or 0) for r in ranged.groupBy(part).agg(F.sum(weight)).collect()
+    )
+    rows, running = [], 0
+    for p, n in totals:
+        rows.append((p, running))
+        running += int(n)
+    return ranged.sparkSession.createDataFrame(rows, f"{part} int, _rl_offset bigint")
+
+
 def consecutive_numbers(
     df: DataFrame,
     order: Sequence[Column],
@@ -61,21 +78,7 @@ def consecutive_numbers(
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    # One row per partition: bounded by the partition count, safe to broadcast.
-    offsets = (
-        ranged.groupBy(part)
-        .agg(F.sum(copies).alias("_rl_rows"))
-        .withColumn(
-            offset,
-            F.coalesce(
-                F.sum("_rl_rows").over(
-                    Window.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
-                ),
-                F.lit(0).cast("bigint"),
-            ),
-        )
-        .select(part, offset)
-    )
+    offsets = partition_offsets(ranged, part, F.col(copies))
     placed = (
         within.join(F.broadcast(offsets), part)
         .withColumn(last, F.col(offset) + F.col(upto))

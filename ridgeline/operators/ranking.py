@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridgeline.operators.numbering import partition_offsets
 from ridgeline.runtime import checkpoint_dir
 
 
@@ -32,18 +33,7 @@ def value_ranks(df: DataFrame, column: str, order: Column, name: str) -> DataFra
         ),
         F.lit(0).cast("bigint"),
     )
-    offsets = (
-        ranged.groupBy("_rl_part")
-        .agg(F.sum("_rl_n").alias("_rl_rows"))
-        .withColumn(
-            "_rl_offset",
-            F.coalesce(
-                F.sum("_rl_rows").over(Window.orderBy("_rl_part").rowsBetween(Window.unboundedPreceding, -1)),
-                F.lit(0).cast("bigint"),
-            ),
-        )
-        .select("_rl_part", "_rl_offset")
-    )
+    offsets = partition_offsets(ranged, "_rl_part", F.col("_rl_n"))
     return (
         ranged.withColumn("_rl_before", before_in_part)
         .join(F.broadcast(offsets), "_rl_part")
