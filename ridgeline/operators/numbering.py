@@ -27,21 +27,21 @@ from ridgeline.runtime import checkpoint_dir
 CHUNK_ROWS = 1_000_000
 
 
-def partition_offsets(ranged: DataFrame, part: str, weight: Column) -> DataFrame:
-    """``part, _rl_offset``: total ``weight`` of all earlier partitions.
+def partition_offsets(ranged: DataFrame, part: str, weight: Column) -> tuple[DataFrame, int]:
+    """``part, _rl_offset`` (total ``weight`` of all earlier partitions) and
+    the largest single ``weight``.
 
-    Only one number per partition reaches the driver (the table is bounded
+    Only two numbers per partition reach the driver (the table is bounded
     by the partition count), and the prefix sums come back as a small table
     to broadcast.
     """
-    totals = sorted(
-        (r[0], r[1] or 0) for r in ranged.groupBy(part).agg(F.sum(weight)).collect()
-    )
-    rows, running = [], 0
-    for p, n in totals:
+    stats = ranged.groupBy(part).agg(F.sum(weight), F.max(weight)).collect()
+    rows, running, largest = [], 0, 0
+    for p, n, m in sorted((r[0], r[1] or 0, r[2] or 0) for r in stats):
         rows.append((p, running))
         running += int(n)
-    return ranged.sparkSession.createDataFrame(rows, f"{part} int, _rl_offset bigint")
+        largest = max(largest, int(m))
+    return ranged.sparkSession.createDataFrame(rows, f"{part} int, _rl_offset bigint"), largest
 
 
 def consecutive_numbers(
@@ -78,7 +78,7 @@ def consecutive_numbers(
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         ),
     )
-    offsets = partition_offsets(ranged, part, F.col(copies))
+    offsets, largest = partition_offsets(ranged, part, F.col(copies))
     placed = (
         within.join(F.broadcast(offsets), part)
         .withColumn(last, F.col(offset) + F.col(upto))
@@ -88,6 +88,8 @@ def consecutive_numbers(
     small = placed.filter(F.col(copies) <= chunk_rows).select(
         F.explode(F.sequence(F.col(first), F.col(last))).alias(name), *cols
     )
+    if largest <= chunk_rows:
+        return small
     big = (
         placed.filter(F.col(copies) > chunk_rows)
         .withColumn(

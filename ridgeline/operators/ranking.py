@@ -33,7 +33,7 @@ def value_ranks(df: DataFrame, column: str, order: Column, name: str) -> DataFra
         ),
         F.lit(0).cast("bigint"),
     )
-    offsets = partition_offsets(ranged, "_rl_part", F.col("_rl_n"))
+    offsets, _ = partition_offsets(ranged, "_rl_part", F.col("_rl_n"))
     return (
         ranged.withColumn("_rl_before", before_in_part)
         .join(F.broadcast(offsets), "_rl_part")
