@@ -165,11 +165,14 @@ def refresh_warehouse(
     as_of: dt.datetime = DEFAULT_AS_OF,
     run_id: str | None = None,
     interrupt: Interrupt | None = None,
+    database_prefix: str | None = None,
 ) -> tuple[str, DataFrame]:
     """Rebuild the whole warehouse under ``root`` from the raw tables in
     ``source_dir``; return the run id and the published sales fact.
 
-    Pass the run id of a stopped refresh to finish it.
+    Pass the run id of a stopped refresh to finish it.  With
+    ``database_prefix`` the run's tables are also published in the session
+    catalog (``<prefix>_bronze``, ``_silver``, ``_gold``).
     """
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
@@ -179,9 +182,23 @@ def refresh_warehouse(
     raise_on_failure(publish_gold(wh, run_id, interrupt))
     silver_check_suite(wh, run_id, as_of, interrupt)
     gold_check_suite(wh, run_id, interrupt)
+    if database_prefix:
+        publish_run(wh, run_id, database_prefix)
     return run_id, wh.read("gold", "fact_sales", run_id)
 
 
+def publish_run(wh: Warehouse, run_id: str, database_prefix: str) -> list[str]:
+    """Point the catalog tables of every layer at this run's versions
+    (bronze, silver and gold), gold last so that the fact and both
+    dimensions switch together after the layers they read."""
+    names = []
+    for layer, tables in (("bronze", RAW_TABLES), ("silver", RAW_TABLES), ("gold", GOLD_TABLES)):
+        for t in tables:
+            if wh.path_for_run(layer, t, run_id) is not None:
+                names.append(wh.publish(layer, t, database_prefix, run_id))
+    return names
+
+
 def audit_rows(wh: Warehouse, run_id: str) -> DataFrame:
     """Audit rows of one run in the published audit columns."""
     return wh.audit().filter(F.col("run_id") == run_id).select(

@@ -140,6 +140,25 @@ class Warehouse:
             return WriteResult(layer, name, "failed", None, time.monotonic() - start, _message(exc), path)
         return WriteResult(layer, name, "success", rows, time.monotonic() - start, None, path)
 
+    # -- catalog -----------------------------------------------------------
+    def publish(self, layer: str, name: str, database_prefix: str, run_id: str | None = None) -> str:
+        """Expose a table's committed version in the session catalog as
+        ``<prefix>_<layer>.<name>``: an external Parquet table, created on
+        first publish and pointed at the new version afterwards, so readers
+        of the catalog name switch in one step.  Returns the qualified name."""
+        path = self.path_for_run(layer, name, run_id) if run_id else self.current_path(layer, name)
+        if path is None:
+            raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
+        database = f"{database_prefix}_{layer}"
+        qualified = f"`{database}`.`{name}`"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        if self.spark.catalog.tableExists(f"{database}.{name}"):
+            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
+            self.spark.sql(f"REFRESH TABLE {qualified}")
+        else:
+            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+        return f"{database}.{name}"
+
     # -- audit -------------------------------------------------------------
     def append_audit(self, run_id: str, results: Iterable[WriteResult]) -> None:
         """Append audit rows to the stored audit table."""

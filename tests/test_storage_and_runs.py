@@ -95,3 +95,12 @@ def test_rerun_replaces_tables_and_gives_the_same_rows(spark, tiny_dir, tmp_path
     wh = Warehouse(spark, root)
     assert wh.latest_common_run("gold", R.GOLD_TABLES) == "0002"
     assert os.path.basename(wh.current_path("gold", "fact_sales")).startswith("v=0002.")
+
+
+def test_catalog_tables_switch_to_the_newest_version(spark, wh):
+    wh.write(spark.range(3), "gold", "t", "0001")
+    name = wh.publish("gold", "t", "rltest")
+    assert name == "rltest_gold.t" and spark.table(name).count() == 3
+    wh.write(spark.range(8), "gold", "t", "0002")
+    wh.publish("gold", "t", "rltest")
+    assert spark.table(name).count() == 8
