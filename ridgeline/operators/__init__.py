@@ -5,12 +5,16 @@ from ridgeline.operators.history import validity_end_date
 from ridgeline.operators.joins import checked_broadcast, left_join, orphan_rows
 from ridgeline.operators.numbering import consecutive_numbers
 from ridgeline.operators.profiling import count_per_key, distinct_by_text
+from ridgeline.operators.skew import hot_keys, left_join_spread, left_lookup
 
 __all__ = [
     "checked_broadcast",
     "consecutive_numbers",
     "count_per_key",
     "distinct_by_text",
+    "hot_keys",
+    "left_join_spread",
+    "left_lookup",
     "keep_first",
     "left_join",
     "orphan_rows",

@@ -11,15 +11,16 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 100_000
 
 
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
+def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
+    """True when ``df`` holds at most ``max_rows`` rows.  The count is a
+    bounded job: it stops reading after ``max_rows + 1`` rows."""
+    return df.limit(max_rows + 1).count() <= max_rows
 
-    The count runs as a bounded job (it stops reading after ``max_rows + 1``
-    rows).  A larger side is returned unchanged and joins by shuffle.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+
+def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows;
+    a larger side is returned unchanged and joins by shuffle."""
+    return F.broadcast(df) if fits(df, max_rows) else df
 
 
 def left_join(left: DataFrame, right: DataFrame, on: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import read_integer, text_key
-from ridgeline.operators import checked_broadcast, consecutive_numbers
+from ridgeline.operators import consecutive_numbers, left_lookup
 
 DIM_CUSTOMER_COLUMNS = [
     "customer_key", "customer_id", "customer_number", "first_name", "last_name",
@@ -35,10 +35,8 @@ def customer_rows(customers: DataFrame, demographics: DataFrame, locations: Data
     demo = demographics.select(text_key(F.col("cid")).alias("_rl_demo_key"), "bdate", "gen")
     loc = locations.select(text_key(F.col("cid")).alias("_rl_loc_key"), "cntry")
     key = text_key(F.col("cst_key"))
-    joined = (
-        customers.join(demo, key == F.col("_rl_demo_key"), "left")
-        .join(loc, key == F.col("_rl_loc_key"), "left")
-    )
+    joined = left_lookup(customers, key, demo, "_rl_demo_key")
+    joined = left_lookup(joined, key, loc, "_rl_loc_key")
     crm_gender = F.col("cst_gndr")
     return joined.select(
         F.col("cst_id").alias("customer_id"),
@@ -64,11 +62,9 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 
 def product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Current product versions with their category, before numbering."""
-    cats = checked_broadcast(
-        categories.select(text_key(F.col("id")).alias("_rl_cat_key"), "cat", "subcat", "maintenance")
-    )
+    cats = categories.select(text_key(F.col("id")).alias("_rl_cat_key"), "cat", "subcat", "maintenance")
     current = products.filter(F.col("prd_end_dt").isNull())
-    joined = current.join(cats, text_key(F.col("cat_id")) == F.col("_rl_cat_key"), "left")
+    joined = left_lookup(current, text_key(F.col("cat_id")), cats, "_rl_cat_key")
     return joined.select(
         F.col("prd_id").alias("product_id"),
         F.col("prd_key").alias("product_number"),
@@ -99,11 +95,9 @@ def resolve_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) ->
     """
     cust = dim_cust.select("customer_key", F.col("customer_id").alias("_rl_cust_id"))
     prod = dim_prod.select("product_key", text_key(F.col("product_number")).alias("_rl_prod_key"))
-    return (
-        sales.join(cust, read_integer(F.col("sls_cust_id")) == F.col("_rl_cust_id"), "left")
-        .join(prod, text_key(F.col("sls_prd_key")) == F.col("_rl_prod_key"), "left")
-        .drop("_rl_cust_id", "_rl_prod_key")
-    )
+    with_cust = left_lookup(sales, read_integer(F.col("sls_cust_id")), cust, "_rl_cust_id")
+    with_prod = left_lookup(with_cust, text_key(F.col("sls_prd_key")), prod, "_rl_prod_key")
+    return with_prod.drop("_rl_cust_id", "_rl_prod_key")
 
 
 def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:

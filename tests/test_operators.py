@@ -73,3 +73,34 @@ def test_connected_components_match_brute_force(spark):
     e = spark.createDataFrame(edges, "src string, dst string")
     got = {r.id: r.component for r in connected_components(nodes, e).collect()}
     assert got == expected_label
+
+
+def test_spread_join_matches_plain_left_join_with_hot_keys(spark):
+    from ridgeline.operators.skew import left_join_spread
+
+    left = spark.createDataFrame([(i, f"k{i % 4}" if i % 9 else None) for i in range(40)], "id int, k string")
+    right_rows = [("k0", j) for j in range(37)] + [("k1", 1), ("k1", 2), ("k9", 5), (None, 7)]
+    right = spark.createDataFrame(right_rows, "rk string, v int")
+    plain = left.join(right, left["k"] == right["rk"], "left")
+    spread = left_join_spread(left, F.col("k"), right, "rk", limit=5)
+    assert sorted(map(tuple, spread.select("id", "k", "rk", "v").collect()), key=repr) == sorted(
+        map(tuple, plain.select("id", "k", "rk", "v").collect()), key=repr
+    )
+
+
+def test_hot_key_end_dates_match_the_window(spark):
+    import datetime as dt
+
+    from pyspark.sql import Window
+
+    from ridgeline.operators.history import validity_end_date
+
+    rng = random.Random(2)
+    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 40)), i % 3)
+            for i in range(120)]
+    df = spark.createDataFrame(rows, "k string, start timestamp_ntz, v int")
+    order = [F.col("start").asc_nulls_first(), F.col("v").asc_nulls_first(), F.col("k").asc_nulls_first()]
+    got = validity_end_date(df, F.col("k"), order, F.col("start"), "end", hot_limit=10)
+    w = Window.partitionBy("k").orderBy(*order)
+    expected = df.withColumn("end", F.date_sub(F.lead("start").over(w).cast("date"), 1))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
