@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -89,7 +90,7 @@ def consecutive_numbers(
         F.explode(F.sequence(F.col(first), F.col(last))).alias(name), *cols
     )
     if largest <= chunk_rows:
-        return small
+        return _keep(small)
     big = (
         placed.filter(F.col(copies) > chunk_rows)
         .withColumn(
@@ -107,4 +108,11 @@ def consecutive_numbers(
             *cols,
         )
     )
-    return small.unionByName(big)
+    return _keep(small.unionByName(big))
+
+
+def _keep(df: DataFrame) -> DataFrame:
+    """Keep the numbered rows for reuse by later joins and checks.  Losing
+    them is harmless: they are recomputed from the checkpointed partitions
+    and the fixed offsets, which gives the same numbers."""
+    return df.persist(StorageLevel.MEMORY_AND_DISK)

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,21 +55,46 @@ def load_layer(
 ) -> list[WriteResult]:
     """Write ``tables`` in order as the layer's new versions.
 
-    Tables already committed by ``run_id`` are skipped.  Each write appends
-    one audit row.  The load stops at the first failed table.
+    Tables already committed by ``run_id`` are skipped.  The load stops at
+    the first failed table.  One audit row per write is appended when the
+    layer ends, however it ends.
     """
     results = []
-    for name, table in tables.items():
-        if wh.path_for_run(layer, name, run_id) is not None:
-            continue
+    try:
+        for name, table in tables.items():
+            if wh.path_for_run(layer, name, run_id) is not None:
+                continue
+            if interrupt is not None and interrupt(layer, name):
+                raise RefreshInterrupted(f"stopped before {layer}.{name}")
+            df = table() if callable(table) else table
+            result = wh.write(df, layer, name, run_id)
+            results.append(result)
+            if result.status != "success":
+                break
+    finally:
+        wh.append_audit(run_id, results)
+    return results
+
+
+def write_independent(
+    wh: Warehouse,
+    layer: str,
+    tables: Mapping[str, DataFrame],
+    run_id: str,
+    interrupt: Interrupt | None = None,
+    parallelism: int = 4,
+) -> list[WriteResult]:
+    """Write tables that do not depend on each other (check results), a few
+    Spark jobs at a time; skips tables already committed by ``run_id`` and
+    appends one audit row per write."""
+    todo = {n: df for n, df in tables.items() if wh.path_for_run(layer, n, run_id) is None}
+    for name in todo:
         if interrupt is not None and interrupt(layer, name):
             raise RefreshInterrupted(f"stopped before {layer}.{name}")
-        df = table() if callable(table) else table
-        result = wh.write(df, layer, name, run_id)
-        wh.append_audit(run_id, [result])
-        results.append(result)
-        if result.status != "success":
-            break
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        futures = {n: pool.submit(wh.write, df, layer, n, run_id) for n, df in todo.items()}
+        results = [futures[n].result() for n in todo]
+    wh.append_audit(run_id, results)
     return results
 
 
@@ -135,12 +161,15 @@ def run_check_suite(
     interrupt: Interrupt | None = None,
 ) -> DataFrame:
     """Store each check's rows and report ``check_name, result_rows, kind``."""
-    results = load_layer(wh, f"checks_{suite}", dict(checks), run_id, interrupt)
+    layer = f"checks_{suite}"
+    results = write_independent(wh, layer, dict(checks), run_id, interrupt)
     raise_on_failure(results)
+    written = {r.table_name: r.row_count for r in results}
     counts = []
     for name in checks:
-        path = wh.path_for_run(f"checks_{suite}", name, run_id)
-        n = wh.spark.read.parquet(path).count()
+        n = written.get(name)
+        if n is None:
+            n = wh.spark.read.parquet(wh.path_for_run(layer, name, run_id)).count()
         counts.append((name, n, kinds[name]))
     return wh.spark.createDataFrame(counts, "check_name string, result_rows bigint, kind string")
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.functions import month_start, read_integer, text_key
-from ridgeline.operators.ranking import with_rank
+from ridgeline.operators.ranking import competition_ranks
 
 
 def _sum0(c: str | Column) -> Column:
@@ -247,10 +247,10 @@ def rfm_scores(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFram
             _sum0("sales_amount").alias("monetary"),
         )
     )
-    n = per_customer.count()
-    ranked = with_rank(per_customer, "recency_days", F.col("recency_days").asc(), "_rl_r")
-    ranked = with_rank(ranked, "frequency", F.col("frequency").desc(), "_rl_f")
-    ranked = with_rank(ranked, "monetary", F.col("monetary").desc(), "_rl_m")
+    ranked, n = competition_ranks(
+        per_customer,
+        {"_rl_r": ("recency_days", True), "_rl_f": ("frequency", False), "_rl_m": ("monetary", False)},
+    )
 
     def score(rank: str) -> Column:
         return (F.lit(5) - F.floor(F.lit(5) * (F.col(rank) - 1) / F.lit(max(n, 1)))).cast("int")

@@ -104,3 +104,16 @@ def test_hot_key_end_dates_match_the_window(spark):
     w = Window.partitionBy("k").orderBy(*order)
     expected = df.withColumn("end", F.date_sub(F.lead("start").over(w).cast("date"), 1))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+
+
+def test_several_ranks_in_one_pass_match_brute_force(spark):
+    from ridgeline.operators.ranking import competition_ranks
+
+    rng = random.Random(8)
+    rows = [(i, rng.randint(0, 9), rng.randint(-5, 5)) for i in range(120)]
+    df = spark.createDataFrame(rows, "id int, a int, b bigint")
+    out, n = competition_ranks(df, {"ra": ("a", True), "rb": ("b", False)})
+    got = {r.id: (r.ra, r.rb) for r in out.collect()}
+    assert n == len(rows)
+    for i, a, b in rows:
+        assert got[i] == (1 + sum(1 for _, x, _ in rows if x < a), 1 + sum(1 for _, _, y in rows if y > b))
