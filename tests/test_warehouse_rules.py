@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from ridgeline.plans import gold, quality, silver
 from ridgeline.runtime import DEFAULT_AS_OF
