@@ -341,23 +341,45 @@ def unmatched_sales_keys(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFr
     return products.unionByName(customers)
 
 
-def product_pairs_in_orders(sales: DataFrame, k: int = 100) -> DataFrame:
+def _pair_counts(items: DataFrame) -> DataFrame:
+    a, b = items.alias("a"), items.alias("b")
+    pairs = a.join(b, (F.col("a._rl_order") == F.col("b._rl_order")) & (F.col("a.item") < F.col("b.item")))
+    return pairs.groupBy(F.col("a.item").alias("product_a"), F.col("b.item").alias("product_b")).agg(
+        F.count(F.lit(1)).alias("orders")
+    )
+
+
+def _top_pairs(counts: DataFrame, k: int) -> DataFrame:
+    return counts.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
+
+
+def product_pairs_in_orders(sales: DataFrame, k: int = 100, probe_items: int = 1000) -> DataFrame:
     """The ``k`` product pairs bought together in the most orders.
 
-    Each order's distinct product keys are paired with each other inside the
-    order (the pair counts are the result).  The self-join is on the order
-    number, so a very large order is a skewed join key that adaptive
-    execution splits over several tasks; pair counts aggregate partially
-    before the shuffle, and the top ``k`` is taken per partition first.
+    A pair's count is at most the order count of either product, so only
+    products in at least as many orders as the k-th best pair can appear in
+    the answer.  When there are more than ``probe_items`` products, the
+    pairs among the ``probe_items`` most ordered products give a lower
+    bound on that k-th best count (their counts are real), and only products
+    reaching the bound are paired.  The result is exact.
+
+    Pairs are formed by a self-join on the order number; a very large order
+    is a skewed join key that adaptive execution splits over tasks.  Pair
+    counts aggregate partially before the shuffle and the top ``k`` is taken
+    per partition first.
     """
     items = (
         sales.filter(F.col("sls_prd_key").isNotNull())
         .select(F.col("sls_order_num").alias("_rl_order"), text_key(F.col("sls_prd_key")).alias("item"))
         .distinct()
     )
-    a, b = items.alias("a"), items.alias("b")
-    pairs = a.join(b, (F.col("a._rl_order") == F.col("b._rl_order")) & (F.col("a.item") < F.col("b.item")))
-    counts = pairs.groupBy(F.col("a.item").alias("product_a"), F.col("b.item").alias("product_b")).agg(
-        F.count(F.lit(1)).alias("orders")
-    )
-    return counts.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
+    per_item = items.groupBy("item").agg(F.count(F.lit(1)).alias("_rl_orders"))
+    if per_item.limit(probe_items + 1).count() <= probe_items:
+        return _top_pairs(_pair_counts(items), k)
+
+    probe = per_item.orderBy(F.col("_rl_orders").desc(), "item").limit(probe_items).select("item")
+    probe_pairs = _top_pairs(_pair_counts(items.join(F.broadcast(probe), "item", "left_semi")), k)
+    found = probe_pairs.agg(F.count(F.lit(1)).alias("n"), F.min("orders").alias("low")).first()
+    bound = found["low"] if found["n"] == k else 1
+    eligible = per_item.filter(F.col("_rl_orders") >= bound).select("item")
+    return _top_pairs(_pair_counts(items.join(eligible, "item", "left_semi")), k)

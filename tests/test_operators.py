@@ -117,3 +117,29 @@ def test_several_ranks_in_one_pass_match_brute_force(spark):
     assert n == len(rows)
     for i, a, b in rows:
         assert got[i] == (1 + sum(1 for _, x, _ in rows if x < a), 1 + sum(1 for _, _, y in rows if y > b))
+
+
+def test_product_pairs_pruning_is_exact(spark):
+    from itertools import combinations
+
+    from ridgeline.plans.reports import product_pairs_in_orders
+
+    rng = random.Random(4)
+    products = [f"P{i:02d}" for i in range(30)]
+    weights = [1.0 / (i + 1) for i in range(30)]
+    rows = []
+    for o in range(300):
+        for _ in range(rng.randint(1, 6)):
+            rows.append((f"SO{o}", rng.choices(products, weights)[0] + rng.choice(["", " "]), "1"))
+    sales = spark.createDataFrame(rows, "sls_order_num string, sls_prd_key string, sls_cust_id string")
+    baskets = {}
+    for o, p, _ in rows:
+        baskets.setdefault(o, set()).add(p.rstrip().upper())
+    counts = {}
+    for items in baskets.values():
+        for a, b in combinations(sorted(items), 2):
+            counts[(a, b)] = counts.get((a, b), 0) + 1
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
+    for probe in (5, 1000):
+        got = [(r.product_a, r.product_b, r.orders) for r in product_pairs_in_orders(sales, k=20, probe_items=probe).collect()]
+        assert got == [(a, b, n) for (a, b), n in expected]
