@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators import joins
-from ridgeline.operators.joins import checked_broadcast
+from ridgeline.operators.joins import checked_broadcast, fits
 
 #: Rows sharing one key above which the key is handled as hot.
 HOT_KEY_ROWS = 1_000_000
@@ -23,6 +23,8 @@ def hot_keys(df: DataFrame, key: str, limit: int | None = None) -> DataFrame | N
     """Keys of ``df[key]`` held by more than ``limit`` rows, with their row
     count as ``_rl_rows``; None when there are none."""
     limit = HOT_KEY_ROWS if limit is None else limit
+    if fits(df, limit):
+        return None
     hot = (
         df.filter(F.col(key).isNotNull())
         .groupBy(key)
@@ -80,21 +82,10 @@ def left_lookup(
 ) -> DataFrame:
     """Left outer join to a lookup table.
 
-    One partial aggregation over the table gives its row count and its
-    largest key group.  A table proven small is broadcast; otherwise the join
-    shuffles, spreading hot right-side keys when there are any (hot
+    A table proven small by a bounded count is broadcast.  Otherwise the
+    join shuffles, spreading hot right-side keys when there are any (hot
     left-side keys are split by adaptive execution)."""
     max_rows = joins.BROADCAST_MAX_ROWS if max_broadcast_rows is None else max_broadcast_rows
-    hot_limit = HOT_KEY_ROWS if limit is None else limit
-    stats = (
-        right.groupBy(right_key)
-        .agg(F.count(F.lit(1)).alias("_rl_n"))
-        .agg(F.sum("_rl_n").alias("rows"), F.max(F.when(F.col(right_key).isNotNull(), F.col("_rl_n"))).alias("top"))
-        .first()
-    )
-    rows, top = (stats["rows"] or 0), (stats["top"] or 0)
-    if rows <= max_rows:
+    if fits(right, max_rows):
         return left.join(F.broadcast(right), left_key == right[right_key], "left")
-    if top <= hot_limit:
-        return left.join(right, left_key == right[right_key], "left")
-    return left_join_spread(left, left_key, right, right_key, hot_limit)
+    return left_join_spread(left, left_key, right, right_key, limit)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ridgeline.plans import gold, quality, silver
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw_tables
-from ridgeline.sources.schemas import RAW_TABLES
+from ridgeline.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, SILVER_SCHEMAS
 from ridgeline.sources.storage import Warehouse, WriteResult, new_run_id
 
 GOLD_TABLES = ("dim_customers", "dim_products", "fact_sales")
@@ -125,8 +125,13 @@ def load_silver(
     return load_layer(wh, "silver", built, run_id, interrupt)
 
 
+LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
+
+
 def read_layer(wh: Warehouse, layer: str, names, run_id: str | None = None) -> dict[str, DataFrame]:
-    return {n: wh.read(layer, n, run_id) for n in names}
+    """Tables of one layer (their committed versions of ``run_id``)."""
+    schemas = LAYER_SCHEMAS.get(layer, {})
+    return {n: wh.read(layer, n, run_id, schemas.get(n)) for n in names}
 
 
 def publish_gold(wh: Warehouse, run_id: str, interrupt: Interrupt | None = None) -> list[WriteResult]:
@@ -143,8 +148,8 @@ def publish_gold(wh: Warehouse, run_id: str, interrupt: Interrupt | None = None)
     def fact():
         return gold.fact_sales(
             s["crm_sales_detail"],
-            wh.read("gold", "dim_customers", run_id),
-            wh.read("gold", "dim_products", run_id),
+            wh.read("gold", "dim_customers", run_id, GOLD_SCHEMAS["dim_customers"]),
+            wh.read("gold", "dim_products", run_id, GOLD_SCHEMAS["dim_products"]),
         )
 
     return load_layer(
@@ -176,7 +181,7 @@ def run_check_suite(
 
 def silver_check_suite(wh: Warehouse, run_id: str, as_of: dt.datetime, interrupt: Interrupt | None = None) -> DataFrame:
     s = read_layer(wh, "silver", RAW_TABLES, run_id)
-    raw_sales = wh.read("bronze", "crm_sales_detail", run_id)
+    raw_sales = wh.read("bronze", "crm_sales_detail", run_id, RAW_SCHEMAS["crm_sales_detail"])
     checks = quality.silver_checks(s, raw_sales, as_of)
     return run_check_suite(wh, "silver", checks, quality.SILVER_CHECKS, run_id, interrupt)
 
@@ -213,7 +218,7 @@ def refresh_warehouse(
     gold_check_suite(wh, run_id, interrupt)
     if database_prefix:
         publish_run(wh, run_id, database_prefix)
-    return run_id, wh.read("gold", "fact_sales", run_id)
+    return run_id, wh.read("gold", "fact_sales", run_id, GOLD_SCHEMAS["fact_sales"])
 
 
 def publish_run(wh: Warehouse, run_id: str, database_prefix: str) -> list[str]:

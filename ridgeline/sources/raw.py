@@ -14,9 +14,11 @@ def conform(df: DataFrame, ddl: str) -> DataFrame:
 
 
 def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
-    """One raw extract table, typed by its declared schema."""
-    df = spark.read.parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
-    return conform(df, RAW_SCHEMAS[name])
+    """One raw extract table, read with its declared schema (no schema
+    inference pass over the files)."""
+    ddl = RAW_SCHEMAS[name]
+    df = spark.read.schema(ddl).parquet(f"{source_dir.rstrip('/')}/{name}.parquet")
+    return conform(df, ddl)
 
 
 def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
@@ -26,7 +28,8 @@ def read_raw_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame
 
 def read_extract_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """The delivered text lines of the extracts (one row per line)."""
-    return spark.read.parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet").select(
+    ddl = "line_id bigint, file_path string, line_no bigint, line string"
+    return spark.read.schema(ddl).parquet(f"{source_dir.rstrip('/')}/extract_lines.parquet").select(
         F.col("line_id").cast("bigint"),
         F.col("file_path").cast("string"),
         F.col("line_no").cast("bigint"),

@@ -98,12 +98,14 @@ class Warehouse:
         paths = [p for r, p in self.committed(layer, name) if r == run_id]
         return paths[-1] if paths else None
 
-    def read(self, layer: str, name: str, run_id: str | None = None) -> DataFrame:
-        """The current version of a table, or the version written by ``run_id``."""
+    def read(self, layer: str, name: str, run_id: str | None = None, schema: str | None = None) -> DataFrame:
+        """The current version of a table, or the version written by ``run_id``.
+        A known ``schema`` spares the pass that reads it from the files."""
         path = self.path_for_run(layer, name, run_id) if run_id else self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
-        return self.spark.read.parquet(path)
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet(path)
 
     def read_all_runs(self, layer: str, name: str, schema: str) -> DataFrame:
         """One committed version per run id, all read together.

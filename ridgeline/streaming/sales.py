@@ -14,7 +14,7 @@ from ridgeline.plans.gold import FACT_COLUMNS, resolve_sales
 from ridgeline.plans.silver import clean_sales_columns
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw_tables
-from ridgeline.sources.schemas import RAW_SCHEMAS
+from ridgeline.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS
 from ridgeline.sources.storage import Warehouse
 
 SILVER_SALES_COLUMNS = [
@@ -135,7 +135,7 @@ def read_daily_sales(wh: Warehouse, table: str = "daily_sales") -> DataFrame:
     """The stored per-day totals (latest complete version)."""
     if wh.current_path("stream", table) is None:
         return wh.spark.createDataFrame([], DAILY_SCHEMA)
-    return wh.read("stream", table)
+    return wh.read("stream", table, schema=DAILY_SCHEMA)
 
 
 def static_dimensions(spark: SparkSession, source_dir: str, wh: Warehouse, as_of: dt.datetime = DEFAULT_AS_OF):
@@ -151,4 +151,7 @@ def static_dimensions(spark: SparkSession, source_dir: str, wh: Warehouse, as_of
             result = wh.write(df, "gold", name, "static")
             if result.status != "success":
                 raise RuntimeError(result.error)
-    return wh.read("gold", "dim_customers"), wh.read("gold", "dim_products")
+    return (
+        wh.read("gold", "dim_customers", schema=GOLD_SCHEMAS["dim_customers"]),
+        wh.read("gold", "dim_products", schema=GOLD_SCHEMAS["dim_products"]),
+    )
