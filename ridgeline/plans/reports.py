@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import month_start, read_integer, text_key
 from ridgeline.operators.ranking import competition_ranks
+from ridgeline.runtime import checkpoint_dir
 
 
 def _sum0(c: str | Column) -> Column:
@@ -353,30 +354,35 @@ def _top_pairs(counts: DataFrame, k: int) -> DataFrame:
     return counts.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
 
 
-def product_pairs_in_orders(sales: DataFrame, k: int = 100, probe_items: int = 1000) -> DataFrame:
+def product_pairs_in_orders(
+    sales: DataFrame, k: int = 100, max_basket: int = 1000, probe_items: int = 1000
+) -> DataFrame:
     """The ``k`` product pairs bought together in the most orders.
 
-    A pair's count is at most the order count of either product, so only
-    products in at least as many orders as the k-th best pair can appear in
-    the answer.  When there are more than ``probe_items`` products, the
-    pairs among the ``probe_items`` most ordered products give a lower
-    bound on that k-th best count (their counts are real), and only products
-    reaching the bound are paired.  The result is exact.
-
-    Pairs are formed by a self-join on the order number; a very large order
-    is a skewed join key that adaptive execution splits over tasks.  Pair
-    counts aggregate partially before the shuffle and the top ``k`` is taken
-    per partition first.
+    Pairs are formed by a self-join on the order number, so an order with
+    ``m`` distinct products yields ``m * (m - 1) / 2`` pairs.  While every
+    order holds at most ``max_basket`` products that is a bounded amount
+    per order.  Beyond it, the pairing is pruned exactly: a pair's count is
+    at most the order count of either product, the pairs among the
+    ``probe_items`` most ordered products give a lower bound on the k-th
+    best count, and only products reaching that bound are paired.
+
+    A very large order is a skewed join key that adaptive execution splits
+    over tasks; pair counts aggregate partially before the shuffle and the
+    top ``k`` is taken per partition first.
     """
     items = (
         sales.filter(F.col("sls_prd_key").isNotNull())
         .select(F.col("sls_order_num").alias("_rl_order"), text_key(F.col("sls_prd_key")).alias("item"))
         .distinct()
     )
-    per_item = items.groupBy("item").agg(F.count(F.lit(1)).alias("_rl_orders"))
-    if per_item.limit(probe_items + 1).count() <= probe_items:
+    largest = items.groupBy("_rl_order").agg(F.count(F.lit(1)).alias("m")).agg(F.max("m")).first()[0] or 0
+    if largest <= max_basket:
         return _top_pairs(_pair_counts(items), k)
 
+    checkpoint_dir(sales.sparkSession)
+    items = items.checkpoint(eager=True)
+    per_item = items.groupBy("item").agg(F.count(F.lit(1)).alias("_rl_orders"))
     probe = per_item.orderBy(F.col("_rl_orders").desc(), "item").limit(probe_items).select("item")
     probe_pairs = _top_pairs(_pair_counts(items.join(F.broadcast(probe), "item", "left_semi")), k)
     found = probe_pairs.agg(F.count(F.lit(1)).alias("n"), F.min("orders").alias("low")).first()

@@ -140,6 +140,7 @@ def test_product_pairs_pruning_is_exact(spark):
         for a, b in combinations(sorted(items), 2):
             counts[(a, b)] = counts.get((a, b), 0) + 1
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:20]
-    for probe in (5, 1000):
-        got = [(r.product_a, r.product_b, r.orders) for r in product_pairs_in_orders(sales, k=20, probe_items=probe).collect()]
+    for basket, probe in ((1000, 1000), (2, 5), (2, 1000)):
+        result = product_pairs_in_orders(sales, k=20, max_basket=basket, probe_items=probe)
+        got = [(r.product_a, r.product_b, r.orders) for r in result.collect()]
         assert got == [(a, b, n) for (a, b), n in expected]
