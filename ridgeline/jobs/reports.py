@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.jobs.warehouse import gold_tables, silver_tables
-from ridgeline.plans import baskets, gold, identity, models, profiling, reports, sketches
+from ridgeline.plans import baskets, gold, history, identity, models, profiling, reports, sketches
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw, read_raw_tables
 
@@ -175,3 +175,20 @@ def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance that a customer orders again within 180 days, from a logistic model."""
     g = gold_tables(spark, source_dir)
     return models.repeat_purchase_model(g["fact_sales"], g["dim_customers"])
+
+
+def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every distinct cleansed customer version with its validity range."""
+    return history.customer_version_history(read_raw(spark, source_dir, "crm_cust_info"))
+
+
+def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines, units and revenue per product line and month."""
+    g = gold_tables(spark, source_dir)
+    return reports.sales_by_product_line(g["fact_sales"], g["dim_products"])
+
+
+def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lines shipped after their due date per product number."""
+    g = gold_tables(spark, source_dir)
+    return reports.late_shipments_by_product(g["fact_sales"], g["dim_products"])

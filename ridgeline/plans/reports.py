@@ -389,3 +389,31 @@ def product_pairs_in_orders(
     bound = found["low"] if found["n"] == k else 1
     eligible = per_item.filter(F.col("_rl_orders") >= bound).select("item")
     return _top_pairs(_pair_counts(items.join(eligible, "item", "left_semi")), k)
+
+
+def sales_by_product_line(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product line and month of order date."""
+    rows = _with_category(fact.filter(F.col("order_date").isNotNull()), dim_prod, "product_line")
+    return rows.groupBy("product_line", month_start(F.col("order_date")).alias("order_month")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        _sum0("quantity").alias("quantity"),
+        _sum0("sales_amount").alias("revenue"),
+    )
+
+
+def late_shipments_by_product(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+    """Per product number: lines with both ship and due date, lines shipped
+    after their due date, their share, and the mean days late of those."""
+    rows = _with_category(
+        fact.filter(F.col("ship_date").isNotNull() & F.col("due_date").isNotNull()), dim_prod, "product_number"
+    )
+    late = F.col("ship_date") > F.col("due_date")
+    return (
+        rows.groupBy("product_number")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count(F.when(late, True)).alias("late_lines"),
+            F.avg(F.when(late, F.datediff("ship_date", "due_date"))).alias("avg_days_late"),
+        )
+        .withColumn("late_share", F.col("late_lines") / F.col("lines"))
+    )
