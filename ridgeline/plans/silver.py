@@ -37,8 +37,9 @@ BIRTHDATE_FLOOR = dt.date(1924, 12, 30)
 
 
 def load_time(as_of: dt.datetime) -> Column:
-    """The run's load time as a ``timestamp_ntz`` literal."""
-    return F.lit(as_of).cast("timestamp_ntz")
+    """The run's load time as a ``timestamp_ntz`` literal.  It is built from
+    text so that no session or machine time zone can shift it."""
+    return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

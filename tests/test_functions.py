@@ -95,3 +95,15 @@ def test_read_integer(spark):
     df = spark.createDataFrame([(v,) for v in values], "c string")
     got = [r[0] for r in df.select(read_integer(F.col("c"))).collect()]
     assert got == [7, 7, 7, -7, None, None, None, None, None, None, None]
+
+
+def test_load_time_ignores_the_session_time_zone(spark):
+    from ridgeline.plans.silver import load_time
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        value = spark.range(1).select(load_time(dt.datetime(2025, 1, 1))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert value == dt.datetime(2025, 1, 1)
