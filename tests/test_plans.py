@@ -32,3 +32,8 @@ def test_star_schema_has_no_python_and_no_single_partition_exchange(spark, tiny_
 def test_top_k_is_taken_per_partition_first(spark, tiny_dir):
     plan = executed(reports.product_pairs_in_orders(spark, tiny_dir))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_keep_first_limits_each_key_before_the_shuffle(spark, tiny_dir):
+    plan = executed(warehouse.silver_customers(spark, tiny_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
