@@ -32,15 +32,19 @@ class StreamPaths:
     checkpoint: str
 
 
+#: Files read per micro-batch unless the caller says otherwise, so that a
+#: large backlog is processed in bounded batches (every file is still read).
+FILES_PER_BATCH = 1000
+
+
 def stream_source(spark: SparkSession, path: str, ddl: str, max_files: int | None = None) -> DataFrame:
-    """A stream of Parquet rows under ``path`` (a folder, or one file)."""
+    """A stream of Parquet rows under ``path`` (a folder, or one file),
+    read ``max_files`` files per micro-batch (default ``FILES_PER_BATCH``)."""
     wh = Warehouse(spark, path)
     if not wh.is_dir(path):
         head, _, name = path.rstrip("/").rpartition("/")
         path = f"{head}/[{name[0]}]{name[1:]}"
-    reader = spark.readStream.schema(ddl)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files or FILES_PER_BATCH)
     return reader.parquet(path)
 
 
