@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 
+from pyspark.sql import functions as F
+
 from ridgeline.plans import gold, quality, silver
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.schemas import RAW_SCHEMAS
@@ -127,3 +129,23 @@ def test_sales_consistency_is_sorted_nulls_first(spark):
                                "sls_sales int, sls_quantity int, sls_price int")
     out = [tuple(r) for r in quality.qc_sales_consistency(df).collect()]
     assert out == [(None, 1, 1), (2, 1, 1), (2, 2, 2), (5, 1, 4)]
+
+
+def test_always_empty_checks_still_detect_defects(spark, tiny_dir):
+    from ridgeline.jobs.warehouse import gold_tables, silver_tables
+
+    g = gold_tables(spark, tiny_dir)
+    dc, dp = g["dim_customers"], g["dim_products"]
+    assert quality.qc_customer_key_unique(dc).count() == 0
+    assert quality.qc_product_key_unique(dp).count() == 0
+    # A second copy of every row whose key is divisible by 10 must be reported.
+    dc2 = dc.unionByName(dc.filter(F.col("customer_key") % 10 == 0))
+    dp2 = dp.unionByName(dp.filter(F.col("product_key") % 10 == 0))
+    assert quality.qc_customer_key_unique(dc2).count() == dc.filter(F.col("customer_key") % 10 == 0).count() > 0
+    assert quality.qc_product_key_unique(dp2).count() == dp.filter(F.col("product_key") % 10 == 0).count() > 0
+    s = silver_tables(spark, tiny_dir)
+    assert quality.qc_product_spaces(s["crm_prd_info"]).count() == 0
+    names = spark.createDataFrame([(" Bottle",), ("Bottle ",), (None,)], "prd_nm string")
+    assert [r.prd_nm for r in quality.qc_product_spaces(names).collect()] == [" Bottle"]
+    assert quality.qc_customer_pk(s["crm_cust_info"]).count() == 0
+    assert quality.qc_birthdate_range(s["erp_cust_az12"], DEFAULT_AS_OF).count() == 0
