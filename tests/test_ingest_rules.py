@@ -101,3 +101,19 @@ def test_sales_merge_replaces_whole_orders(spark):
     merged = merge_sales(target, delivered)
     keys = sorted((r.sls_order_num, r.sls_prd_key) for r in merged.collect())
     assert keys == [("SO1", "PR-1"), ("SO9", "KEEP")]
+
+
+def test_bronze_load_writes_tables_and_quarantine(spark, tmp_path, tiny_dir):
+    from ridgeline.plans.ingest import load_bronze
+    from ridgeline.sources.raw import read_extract_lines
+    from ridgeline.sources.storage import Warehouse
+
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    lines = read_extract_lines(spark, tiny_dir)
+    counts = {r.table_name: (r.rows_loaded, r.rows_rejected) for r in load_bronze(wh, lines, "0001").collect()}
+    assert sum(rejected for _, rejected in counts.values()) == wh.read("bronze", "quarantine").count()
+    for table, (loaded, _) in counts.items():
+        assert wh.read("bronze", table).count() == loaded
+        assert wh.read("bronze", table).columns == list(spark.createDataFrame([], RAW_SCHEMAS[table]).columns)
+    audit = wh.audit().filter("layer = 'bronze'").count()
+    assert audit == 7
