@@ -1,5 +1,5 @@
 -- Rows, nulls, blanks and distinct non-null values of every raw column.
-SELECT 'crm_cust_info' AS table_name, 'cst_id' AS column_name, count(*) AS rows, count(*) - count(cst_id) AS nulls, 0 AS blanks, count(DISTINCT cst_id) AS distinct_values FROM crm_cust_info
+SELECT 'crm_cust_info' AS table_name, 'cst_id' AS column_name, count(*) AS rows, count(*) - count(cst_id) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT cst_id) AS distinct_values FROM crm_cust_info
 UNION ALL
 SELECT 'crm_cust_info' AS table_name, 'cst_key' AS column_name, count(*) AS rows, count(*) - count(cst_key) AS nulls, count(*) FILTER (WHERE trim(cst_key, ' ') = '') AS blanks, count(DISTINCT cst_key) AS distinct_values FROM crm_cust_info
 UNION ALL
@@ -11,21 +11,21 @@ SELECT 'crm_cust_info' AS table_name, 'cst_marital_status' AS column_name, count
 UNION ALL
 SELECT 'crm_cust_info' AS table_name, 'cst_gndr' AS column_name, count(*) AS rows, count(*) - count(cst_gndr) AS nulls, count(*) FILTER (WHERE trim(cst_gndr, ' ') = '') AS blanks, count(DISTINCT cst_gndr) AS distinct_values FROM crm_cust_info
 UNION ALL
-SELECT 'crm_cust_info' AS table_name, 'cst_create_date' AS column_name, count(*) AS rows, count(*) - count(cst_create_date) AS nulls, 0 AS blanks, count(DISTINCT cst_create_date) AS distinct_values FROM crm_cust_info
+SELECT 'crm_cust_info' AS table_name, 'cst_create_date' AS column_name, count(*) AS rows, count(*) - count(cst_create_date) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT cst_create_date) AS distinct_values FROM crm_cust_info
 UNION ALL
-SELECT 'crm_prd_info' AS table_name, 'prd_id' AS column_name, count(*) AS rows, count(*) - count(prd_id) AS nulls, 0 AS blanks, count(DISTINCT prd_id) AS distinct_values FROM crm_prd_info
+SELECT 'crm_prd_info' AS table_name, 'prd_id' AS column_name, count(*) AS rows, count(*) - count(prd_id) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT prd_id) AS distinct_values FROM crm_prd_info
 UNION ALL
 SELECT 'crm_prd_info' AS table_name, 'prd_key' AS column_name, count(*) AS rows, count(*) - count(prd_key) AS nulls, count(*) FILTER (WHERE trim(prd_key, ' ') = '') AS blanks, count(DISTINCT prd_key) AS distinct_values FROM crm_prd_info
 UNION ALL
 SELECT 'crm_prd_info' AS table_name, 'prd_nm' AS column_name, count(*) AS rows, count(*) - count(prd_nm) AS nulls, count(*) FILTER (WHERE trim(prd_nm, ' ') = '') AS blanks, count(DISTINCT prd_nm) AS distinct_values FROM crm_prd_info
 UNION ALL
-SELECT 'crm_prd_info' AS table_name, 'prd_cost' AS column_name, count(*) AS rows, count(*) - count(prd_cost) AS nulls, 0 AS blanks, count(DISTINCT prd_cost) AS distinct_values FROM crm_prd_info
+SELECT 'crm_prd_info' AS table_name, 'prd_cost' AS column_name, count(*) AS rows, count(*) - count(prd_cost) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT prd_cost) AS distinct_values FROM crm_prd_info
 UNION ALL
 SELECT 'crm_prd_info' AS table_name, 'prd_line' AS column_name, count(*) AS rows, count(*) - count(prd_line) AS nulls, count(*) FILTER (WHERE trim(prd_line, ' ') = '') AS blanks, count(DISTINCT prd_line) AS distinct_values FROM crm_prd_info
 UNION ALL
-SELECT 'crm_prd_info' AS table_name, 'prd_start_dt' AS column_name, count(*) AS rows, count(*) - count(prd_start_dt) AS nulls, 0 AS blanks, count(DISTINCT prd_start_dt) AS distinct_values FROM crm_prd_info
+SELECT 'crm_prd_info' AS table_name, 'prd_start_dt' AS column_name, count(*) AS rows, count(*) - count(prd_start_dt) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT prd_start_dt) AS distinct_values FROM crm_prd_info
 UNION ALL
-SELECT 'crm_prd_info' AS table_name, 'prd_end_dt' AS column_name, count(*) AS rows, count(*) - count(prd_end_dt) AS nulls, 0 AS blanks, count(DISTINCT prd_end_dt) AS distinct_values FROM crm_prd_info
+SELECT 'crm_prd_info' AS table_name, 'prd_end_dt' AS column_name, count(*) AS rows, count(*) - count(prd_end_dt) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT prd_end_dt) AS distinct_values FROM crm_prd_info
 UNION ALL
 SELECT 'crm_sales_detail' AS table_name, 'sls_order_num' AS column_name, count(*) AS rows, count(*) - count(sls_order_num) AS nulls, count(*) FILTER (WHERE trim(sls_order_num, ' ') = '') AS blanks, count(DISTINCT sls_order_num) AS distinct_values FROM crm_sales_detail
 UNION ALL
@@ -33,21 +33,21 @@ SELECT 'crm_sales_detail' AS table_name, 'sls_prd_key' AS column_name, count(*)
 UNION ALL
 SELECT 'crm_sales_detail' AS table_name, 'sls_cust_id' AS column_name, count(*) AS rows, count(*) - count(sls_cust_id) AS nulls, count(*) FILTER (WHERE trim(sls_cust_id, ' ') = '') AS blanks, count(DISTINCT sls_cust_id) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_order_dt' AS column_name, count(*) AS rows, count(*) - count(sls_order_dt) AS nulls, 0 AS blanks, count(DISTINCT sls_order_dt) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_order_dt' AS column_name, count(*) AS rows, count(*) - count(sls_order_dt) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_order_dt) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_ship_dt' AS column_name, count(*) AS rows, count(*) - count(sls_ship_dt) AS nulls, 0 AS blanks, count(DISTINCT sls_ship_dt) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_ship_dt' AS column_name, count(*) AS rows, count(*) - count(sls_ship_dt) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_ship_dt) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_due_dt' AS column_name, count(*) AS rows, count(*) - count(sls_due_dt) AS nulls, 0 AS blanks, count(DISTINCT sls_due_dt) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_due_dt' AS column_name, count(*) AS rows, count(*) - count(sls_due_dt) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_due_dt) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_sales' AS column_name, count(*) AS rows, count(*) - count(sls_sales) AS nulls, 0 AS blanks, count(DISTINCT sls_sales) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_sales' AS column_name, count(*) AS rows, count(*) - count(sls_sales) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_sales) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_quantity' AS column_name, count(*) AS rows, count(*) - count(sls_quantity) AS nulls, 0 AS blanks, count(DISTINCT sls_quantity) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_quantity' AS column_name, count(*) AS rows, count(*) - count(sls_quantity) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_quantity) AS distinct_values FROM crm_sales_detail
 UNION ALL
-SELECT 'crm_sales_detail' AS table_name, 'sls_price' AS column_name, count(*) AS rows, count(*) - count(sls_price) AS nulls, 0 AS blanks, count(DISTINCT sls_price) AS distinct_values FROM crm_sales_detail
+SELECT 'crm_sales_detail' AS table_name, 'sls_price' AS column_name, count(*) AS rows, count(*) - count(sls_price) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT sls_price) AS distinct_values FROM crm_sales_detail
 UNION ALL
 SELECT 'erp_cust_az12' AS table_name, 'cid' AS column_name, count(*) AS rows, count(*) - count(cid) AS nulls, count(*) FILTER (WHERE trim(cid, ' ') = '') AS blanks, count(DISTINCT cid) AS distinct_values FROM erp_cust_az12
 UNION ALL
-SELECT 'erp_cust_az12' AS table_name, 'bdate' AS column_name, count(*) AS rows, count(*) - count(bdate) AS nulls, 0 AS blanks, count(DISTINCT bdate) AS distinct_values FROM erp_cust_az12
+SELECT 'erp_cust_az12' AS table_name, 'bdate' AS column_name, count(*) AS rows, count(*) - count(bdate) AS nulls, CAST(0 AS BIGINT) AS blanks, count(DISTINCT bdate) AS distinct_values FROM erp_cust_az12
 UNION ALL
 SELECT 'erp_cust_az12' AS table_name, 'gen' AS column_name, count(*) AS rows, count(*) - count(gen) AS nulls, count(*) FILTER (WHERE trim(gen, ' ') = '') AS blanks, count(DISTINCT gen) AS distinct_values FROM erp_cust_az12
 UNION ALL
