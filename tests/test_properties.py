@@ -88,3 +88,61 @@ def test_numbering_is_a_permutation_of_one_to_n(spark, rows, parts):
     by_n = sorted(out, key=lambda r: r.n)
     keys = [(r.k is not None, r.k or 0) for r in by_n]
     assert keys == sorted(keys)
+
+
+def py_reason(fields_line: str, types: list[str]):
+    """The line rules stated plainly: field count, then the leftmost field
+    that does not bind (unparsable before too long)."""
+    fields = fields_line.split(",")
+    if len(fields) != len(types):
+        return "field_count"
+    for value, t in zip(fields, types):
+        if value == "":
+            continue
+        if t in ("int", "bigint"):
+            ok = re.fullmatch(r"[+-]?[0-9]+", value) is not None
+            if ok:
+                n = int(value)
+                ok = -(2**31) <= n < 2**31 if t == "int" else -(2**63) <= n < 2**63
+            if not ok:
+                return "bad_integer"
+        if t == "date":
+            try:
+                ok = re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", value) and dt.date.fromisoformat(value)
+            except ValueError:
+                ok = False
+            if not ok:
+                return "bad_date"
+        if len(value) > 50:
+            return "too_long"
+    return None
+
+
+field_values = st.one_of(
+    st.just(""),
+    st.from_regex(r"\A[+-]?[0-9]{1,12}\Z"),
+    st.from_regex(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\Z"),
+    st.text(alphabet="abc -+09/", min_size=1, max_size=6),
+    st.text(alphabet="xyz", min_size=51, max_size=53),
+)
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_values, min_size=2, max_size=4), min_size=1, max_size=30))
+def test_line_rules_match_python(spark, lines):
+    from ridgeline.sources.delimited import classify_lines
+    from ridgeline.sources.delimited import type_codes
+
+    # Made-up delivered lines of the location and demographics extracts.
+    rows = []
+    for i, fields in enumerate(lines):
+        path = "source_erp/CUST_AZ12_0001.csv" if i % 2 else "source_erp/LOC_A101_0001.csv"
+        rows.append((i, path, i + 2, ",".join(fields)))
+    df = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, line string")
+    got = {r.line_id: r.reason for r in classify_lines(df).collect()}
+    for line_id, path, _, line in rows:
+        if line == "":
+            assert line_id not in got
+            continue
+        table = "erp_cust_az12" if "CUST_AZ12" in path else "erp_loc_a101"
+        assert got[line_id] == py_reason(line, type_codes(table)), line
