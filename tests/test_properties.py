@@ -146,3 +146,18 @@ def test_line_rules_match_python(spark, lines):
             continue
         table = "erp_cust_az12" if "CUST_AZ12" in path else "erp_loc_a101"
         assert got[line_id] == py_reason(line, type_codes(table)), line
+
+
+@SETTINGS
+@given(st.lists(st.lists(field_values, min_size=8, max_size=10), min_size=1, max_size=30))
+def test_sales_line_integer_rules_match_python(spark, lines):
+    from ridgeline.sources.delimited import classify_lines, type_codes
+
+    # Made-up delivered sales lines.
+    rows = [(i, "source_crm/sales_details_0002.csv", i + 2, ",".join(f)) for i, f in enumerate(lines)]
+    df = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, line string")
+    got = {r.line_id: r.reason for r in classify_lines(df).collect()}
+    codes = type_codes("crm_sales_detail")
+    for line_id, _, _, line in rows:
+        if line:
+            assert got[line_id] == py_reason(line, codes), line
