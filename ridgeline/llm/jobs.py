@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.llm import benchmark_overlap as overlap
 from ridgeline.llm import exact_duplicates as exact
-from ridgeline.llm import language, quality, simhash, token_files, toxicity, word_bpe
+from ridgeline.llm import language, line_duplicates, quality, simhash, token_files, toxicity, word_bpe
 from ridgeline.llm.common import fold_of
 from ridgeline.llm.piece_counts import token_counts
 from ridgeline.runtime import scratch_path
@@ -34,6 +34,11 @@ def vocabulary(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones."""
+    return line_duplicates.without_repeated_lines(table(spark, source_dir, "documents"))
+
+
 def exact_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which document of each group of equal texts stays."""
     return exact.exact_duplicates(table(spark, source_dir, "documents"))
