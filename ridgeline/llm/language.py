@@ -77,7 +77,7 @@ def profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def language_prototypes(docs: DataFrame, texts_a_language: int = TEXTS_A_LANGUAGE, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> tuple[list[str], np.ndarray]:
-    """Languages in order and their prototypes, from up to ``texts_a_language``
+    """Languages in order and their prototypes, from about ``texts_a_language``
     labelled texts of each."""
     chosen = sampled_ids(docs.filter(F.col(text_col).isNotNull()), lang_col, texts_a_language, id_col)
 

@@ -93,12 +93,12 @@ def hinge_weights(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, c
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
-    """Fit on up to ``sample`` labelled documents of each class; the driver gets
+    """Fit on about ``sample`` labelled documents of each class; the driver gets
     their feature numbers, not their texts.  Without both classes every text
     scores on the side of the one there is, or 0.5 without any."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             text, number = features(batch.column(0))
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             own = [number[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
@@ -123,7 +123,7 @@ def quality_scores(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scale, weights, bias = shared.value
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             text, number = features(batch.column(1))
             length = np.sqrt(np.bincount(text, scale[number] ** 2, batch.num_rows))
             margin = np.bincount(text, weights[number], batch.num_rows) / np.maximum(length, 1e-9) + bias

@@ -73,7 +73,7 @@ def candidate_voters(sample: DataFrame) -> list[str]:
     """The voters most tied to label 1, of those that are right more often than wrong."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             text, voter, voters = votes(batch.column(0))
             label = batch.column(1).to_numpy()[text]
             every, toxic = np.bincount(voter, minlength=len(voters)), np.bincount(voter, label, len(voters)).astype(np.int64)
@@ -128,7 +128,7 @@ def linear_weights(cast: np.ndarray, target: np.ndarray, ridge: float = 0.1, rou
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
-    """Fit on up to ``sample`` labelled documents of each class; the driver gets
+    """Fit on about ``sample`` labelled documents of each class; the driver gets
     their votes, not their texts.  Without both classes, or without a voter,
     every text scores the share of toxic labels."""
     rows = labelled_sample(docs, labels, label_col, sample, id_col, text_col).checkpoint()
@@ -136,7 +136,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label_col: str = "toxic", s
     known = pa.array(voters, pa.large_string())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             text, voter, _ = votes(batch.column(0), known)
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             yield pa.record_batch([batch.column(1), pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(voter, pa.int32()))], ["label", "votes"])
@@ -164,7 +164,7 @@ def toxicity_scores(docs: DataFrame, scorer: Scorer, id_col: str = "doc_id", tex
     empty, and an empty text scores what the bias gives."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             score = scores(batch.column(1), scorer)
             yield pa.record_batch([batch.column(0), pa.array(score), pa.array((score >= 0.5).astype(np.int32))], [id_col, "score", "predicted"])
 
@@ -176,7 +176,7 @@ def without_toxic(docs: DataFrame, scorer: Scorer, text_col: str = "text") -> Da
     at = docs.columns.index(text_col)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 16 << 20):
+        for batch in slices(batches):
             yield batch.filter(pa.array(scores(batch.column(at), scorer) < 0.5))
 
     return docs.mapInArrow(run, docs.schema)

@@ -99,16 +99,19 @@ def gather_ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``max_bytes`` at most (a longer row stands alone)."""
+def slices(batches: Iterator[pa.RecordBatch], max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``max_bytes`` at most (a longer row
+    stands alone), so that the memory of a task stays bounded."""
     for batch in batches:
-        rows, size = batch.num_rows, max(batch.nbytes, 1)
-        if size <= max_bytes or rows < 2:
-            if rows:
-                yield batch
-            continue
-        half = rows // 2
-        yield from slices(iter([batch.slice(0, half), batch.slice(half)]), max_bytes)
+        parts = [batch]
+        while parts:
+            part = parts.pop()
+            if part.nbytes > max_bytes and part.num_rows > 1:
+                half = part.num_rows // 2
+                parts += [part.slice(half), part.slice(0, half)]
+            elif part.num_rows:
+                yield part
+                pa.default_memory_pool().release_unused()
 
 
 def expand(units: Units, lengths: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
