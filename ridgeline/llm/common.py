@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import checked_broadcast
@@ -20,19 +20,15 @@ def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> Data
 
 
 def sampled_ids(rows: DataFrame, group_col: str, most: int, id_col: str = "doc_id") -> DataFrame:
-    """Up to ``most`` ids of each group, the same ones on every run.
+    """About ``most`` ids of each group (all of a smaller one), the same ones on every run.
 
-    Rows are taken in the order of a hash of the id.  Spark prunes to ``most``
-    rows a group before the shuffle, so a large group does not fill a task.
+    A row is taken when a hash of its id falls below the share wanted of its
+    group.  No group is gathered or sorted, however large it is.
     """
-    order = Window.partitionBy(group_col).orderBy(F.xxhash64(id_col), id_col)
-    return (
-        rows.select(id_col, group_col)
-        .filter(F.col(id_col).isNotNull() & F.col(group_col).isNotNull())
-        .withColumn("_place", F.row_number().over(order))
-        .filter(F.col("_place") <= most)
-        .drop("_place")
-    )
+    known = rows.select(id_col, group_col).dropna()
+    sizes = known.groupBy(group_col).count()
+    draw = F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) / (1 << 30)
+    return known.join(checked_broadcast(sizes), group_col).filter(draw * F.col("count") < most).select(id_col, group_col)
 
 
 def fold_of(id_col: str, folds: int) -> Column:
@@ -41,10 +37,10 @@ def fold_of(id_col: str, folds: int) -> Column:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``text, label`` of up to ``most`` labelled documents of each class.
+    """``text, label`` of about ``most`` labelled documents of each class.
 
-    Only the ids and labels are ranked; there are ``2 * most`` at most, so they
-    are broadcast and the texts stay where they are.
+    The ids chosen are so few that they are broadcast, and the texts stay where
+    they are.
     """
     classes = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     chosen = sampled_ids(classes, "label", most, id_col)
