@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 def repair_amount(amount: Column, quantity: Column, price: Column) -> Column:
     """Recompute a missing, non-positive or inconsistent amount as
-    ``abs(price) * quantity``; a comparison with null keeps the amount."""
-    expected = F.abs(price) * quantity
+    ``abs(price) * quantity``; a comparison with null keeps the amount.  A
+    product too large for the column gives null."""
+    expected = F.abs(price.cast("bigint")) * quantity
     bad = amount.isNull() | (amount <= 0) | (amount != expected)
-    return F.when(bad, expected).otherwise(amount)
+    return F.when(bad, expected.try_cast("int")).otherwise(amount)
 
 
 def repair_price(amount: Column, quantity: Column, price: Column) -> Column:
@@ -24,5 +25,5 @@ def repair_price(amount: Column, quantity: Column, price: Column) -> Column:
     truncated toward zero; null when the quantity is 0 or null."""
     return F.when(
         price.isNull() | (price <= 0),
-        F.call_function("div", amount, F.nullif(quantity, F.lit(0))).cast("int"),
+        F.call_function("div", amount, F.nullif(quantity, F.lit(0))).try_cast("int"),
     ).otherwise(price)

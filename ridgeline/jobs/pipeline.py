@@ -7,8 +7,10 @@ folder and returns what it reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeline.plans import refresh as R
+from ridgeline.plans import silver
 from ridgeline.runtime import DEFAULT_AS_OF, scratch_path
 from ridgeline.sources.raw import read_raw_tables
 from ridgeline.sources.schemas import RAW_TABLES
@@ -45,15 +47,17 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 def load_failure_capture(spark: SparkSession, source_dir: str) -> DataFrame:
     """A silver load that stops at its first failed table.
 
-    A normal load runs first.  A second load then parses sales dates the way
-    the source system does, where an impossible calendar date stops the load.
-    Its audit rows are returned; the tables it did not replace keep the
-    first load's version, readable as before.
+    A normal load runs first.  In a second load the build of the sales table
+    fails on purpose, whatever the data hold.  Its audit rows are returned; the
+    tables it did not replace keep the first load's version, readable as before.
     """
     wh, first_run = _silver_run(spark, source_dir)
     second_run = new_run_id()
     bronze = R.read_layer(wh, "bronze", RAW_TABLES, first_run)
-    R.load_silver(wh, bronze, second_run, DEFAULT_AS_OF, strict_dates=True)
+    tables = silver.build_silver(bronze, DEFAULT_AS_OF)
+    stop = F.raise_error(F.lit("the sales load was made to fail")).cast("int")
+    tables["crm_sales_detail"] = tables["crm_sales_detail"].withColumn("sls_price", stop)
+    R.load_layer(wh, "silver", tables, second_run)
     return R.audit_rows(wh, second_run)
 
 

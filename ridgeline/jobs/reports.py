@@ -153,10 +153,8 @@ def frequent_product_sets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every customer identifier spelling linked into clusters of one customer."""
-    raw = read_raw_tables(spark, source_dir)
-    return identity.customer_identity_clusters(
-        raw["crm_cust_info"], raw["erp_cust_az12"], raw["erp_loc_a101"], raw["crm_sales_detail"]
-    )
+    names = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_sales_detail")
+    return identity.customer_identity_clusters(*(read_raw(spark, source_dir, name) for name in names))
 
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,5 +188,4 @@ def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines shipped after their due date per product number."""
-    g = gold_tables(spark, source_dir)
-    return reports.late_shipments_by_product(g["fact_sales"], g["dim_products"])
+    return reports.late_shipments_by_product(silver_tables(spark, source_dir)["crm_sales_detail"])

@@ -11,11 +11,10 @@ WITH versions AS (
     FROM crm_cust_info
     WHERE cst_id IS NOT NULL
 )
-SELECT *, valid_to IS NULL AS is_current FROM (
-    SELECT *, lead(valid_from) OVER (
+SELECT *, lead(valid_from) OVER later - 1 AS valid_to, lead(1) OVER later IS NULL AS is_current
+FROM versions
+WINDOW later AS (
         PARTITION BY cst_id
         ORDER BY valid_from NULLS FIRST, cst_key NULLS FIRST, cst_firstname NULLS FIRST, cst_lastname NULLS FIRST,
                  cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST
-    ) - 1 AS valid_to
-    FROM versions
-) ended
+)

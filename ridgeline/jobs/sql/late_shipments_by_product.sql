@@ -1,8 +1,8 @@
--- needs: fact_sales, dim_products
-SELECT p.product_number, count(*) AS lines,
-       count(*) FILTER (WHERE f.ship_date > f.due_date) AS late_lines,
-       avg(CASE WHEN f.ship_date > f.due_date THEN f.ship_date - f.due_date END) AS avg_days_late,
-       count(*) FILTER (WHERE f.ship_date > f.due_date) / count(*) AS late_share
-FROM fact_sales f LEFT JOIN dim_products p ON p.product_key = f.product_key
-WHERE f.ship_date IS NOT NULL AND f.due_date IS NOT NULL
+-- needs: silver_sales
+SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, count(*) AS lines,
+       count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) AS late_lines,
+       avg(sls_ship_dt - sls_due_dt) FILTER (WHERE sls_ship_dt > sls_due_dt) AS avg_days_late,
+       count(*) FILTER (WHERE sls_ship_dt > sls_due_dt) / count(*) AS late_share
+FROM silver_sales
+WHERE sls_ship_dt IS NOT NULL AND sls_due_dt IS NOT NULL
 GROUP BY 1

@@ -3,17 +3,39 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.plans import gold, silver
 from ridgeline.runtime import DEFAULT_AS_OF
-from ridgeline.sources.raw import read_raw, read_raw_tables
+from ridgeline.sources.raw import read_raw
 
 
-def silver_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
+class SilverTables(Mapping):
+    """The six silver tables, keyed by raw table name.  Each is read and built
+    when it is first asked for, so a job opens only the tables it uses."""
+
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.datetime):
+        self._source = spark, source_dir, as_of
+        self._built: dict[str, DataFrame] = {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._built:
+            spark, source_dir, as_of = self._source
+            self._built[name] = silver.SILVER_BUILDS[name](read_raw(spark, source_dir, name), as_of)
+        return self._built[name]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(silver.SILVER_BUILDS)
+
+    def __len__(self) -> int:
+        return len(silver.SILVER_BUILDS)
+
+
+def silver_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> Mapping[str, DataFrame]:
     """The six silver tables, keyed by raw table name."""
-    return silver.build_silver(read_raw_tables(spark, source_dir), as_of)
+    return SilverTables(spark, source_dir, as_of)
 
 
 def gold_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
@@ -57,6 +79,13 @@ def dim_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return gold.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
 
 
+def customer_as_of(spark: SparkSession, source_dir: str, as_of_date: dt.date = dt.date(2022, 6, 30)) -> DataFrame:
+    """Customer dimension as it stood on ``as_of_date``."""
+    s = silver_tables(spark, source_dir)
+    customers = silver.customers_as_of(read_raw(spark, source_dir, "crm_cust_info"), as_of_date, DEFAULT_AS_OF)
+    return gold.dim_customers(customers, s["erp_cust_az12"], s["erp_loc_a101"])
+
+
 def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
     """Product dimension with surrogate keys."""
     s = silver_tables(spark, source_dir)

@@ -2,7 +2,7 @@
 
 from ridgeline.operators.dedup import keep_first
 from ridgeline.operators.history import validity_end_date
-from ridgeline.operators.joins import checked_broadcast, left_join, orphan_rows
+from ridgeline.operators.joins import checked_broadcast, orphan_rows
 from ridgeline.operators.numbering import consecutive_numbers
 from ridgeline.operators.profiling import count_per_key, distinct_by_text
 from ridgeline.operators.skew import hot_keys, left_join_spread, left_lookup
@@ -16,7 +16,6 @@ __all__ = [
     "left_join_spread",
     "left_lookup",
     "keep_first",
-    "left_join",
     "orphan_rows",
     "validity_end_date",
 ]

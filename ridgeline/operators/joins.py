@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Largest row count a side may have to be broadcast by ``checked_broadcast``.
@@ -12,9 +12,9 @@ BROADCAST_MAX_ROWS = 100_000
 
 
 def fits(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` holds at most ``max_rows`` rows.  The count is a
-    bounded job: it stops reading after ``max_rows + 1`` rows."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` holds at most ``max_rows`` rows.  Each task sends one
+    number; no rows move."""
+    return df.count() <= max_rows
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
@@ -23,12 +23,6 @@ def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
     return F.broadcast(df) if fits(df, max_rows) else df
 
 
-def left_join(left: DataFrame, right: DataFrame, on: Column) -> DataFrame:
-    """Left outer join: unmatched left rows stay with nulls, several matches
-    multiply the row."""
-    return left.join(right, on, "left")
-
-
 def orphan_rows(fact: DataFrame, lookups: Sequence[tuple[str, DataFrame, str, str]]) -> DataFrame:
     """Fact rows missing from any lookup table.
 

@@ -9,29 +9,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.functions import text_key
-
-
-def order_baskets(raw_sales: DataFrame) -> DataFrame:
-    """One row per order with the set of its product keys (possibly empty)."""
-    return raw_sales.groupBy(F.col("sls_order_num").alias("order")).agg(
-        F.collect_set(text_key(F.col("sls_prd_key"))).alias("items")
-    )
+from ridgeline.operators import checked_broadcast
 
 
 def frequent_product_sets(raw_sales: DataFrame, share: float = 0.01) -> DataFrame:
     """Every product set contained in at least ``share`` of all orders.
 
-    Spark ML's parallel FP-Growth mines the sets without enumerating item
-    combinations per order; the support threshold is applied exactly on
-    the integer counts.
+    A product of a frequent set is frequent itself, so rare products are
+    dropped before the products of an order are gathered: a basket holds
+    ``1 / share`` times the mean number of products an order at most, however
+    many lines share its order number.  Spark ML's parallel FP-Growth then
+    mines the sets; the threshold is applied exactly on the integer counts.
     """
-    baskets = order_baskets(raw_sales)
-    n = baskets.count()
-    if n == 0:
-        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
+    order = F.col("sls_order_num").alias("order")
+    n = raw_sales.select(order).distinct().count()
     min_orders = math.ceil(round(share * n, 9))
-    model = FPGrowth(itemsCol="items", minSupport=max(min_orders - 0.5, 0.5) / n).fit(baskets)
-    sets = model.freqItemsets.filter(F.col("freq") >= min_orders)
-    return sets.select(
+    items = raw_sales.filter(F.col("sls_prd_key").isNotNull()).select(order, text_key(F.col("sls_prd_key")).alias("item")).distinct()
+    frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_orders")).filter(F.col("_orders") >= min_orders).select("item")
+    baskets = items.join(checked_broadcast(frequent), "item", "left_semi").groupBy("order").agg(F.collect_list("item").alias("items"))
+    left = baskets.count()
+    if left == 0:
+        return baskets.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
+    sets = FPGrowth(itemsCol="items", minSupport=max(min_orders - 0.5, 0.5) / left).fit(baskets).freqItemsets
+    return sets.filter(F.col("freq") >= min_orders).select(
         F.array_sort("items").alias("items"), F.size("items").cast("int").alias("size"), F.col("freq").cast("bigint").alias("orders")
     )

@@ -3,13 +3,13 @@
 The silver customer table keeps one version per customer id.  This table
 keeps every distinct version, cleansed by the same rules, with the range of
 dates in which it was valid: from its create date to the day before the
-next version's create date; the last version is open (``valid_to`` null)
-and current.
+next version's create date.  The last version is open (``valid_to`` null) and
+the only current one; an earlier version is open too when the next has no date.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridgeline.operators import validity_end_date
@@ -35,4 +35,5 @@ def customer_version_history(raw_customers: DataFrame) -> DataFrame:
     order = [F.col(c).asc_nulls_first() for c in (
         "valid_from", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
     ended = validity_end_date(versions, F.col("cst_id"), order, F.col("valid_from"), "valid_to")
-    return ended.withColumn("is_current", F.col("valid_to").isNull())
+    follows = F.lead(F.lit(True)).over(Window.partitionBy("cst_id").orderBy(*order))
+    return ended.withColumn("is_current", follows.isNull())

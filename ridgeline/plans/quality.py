@@ -85,7 +85,7 @@ def qc_sales_consistency(sales: DataFrame) -> DataFrame:
     price or hold missing or non-positive values, sorted."""
     s, q, p = F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
     bad = (
-        (s != q * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
+        (s != q.cast("bigint") * p) | s.isNull() | q.isNull() | p.isNull() | (s <= 0) | (q <= 0) | (p <= 0)
     )
     return (
         sales.filter(bad)

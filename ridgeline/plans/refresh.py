@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.plans import gold, quality, silver
-from ridgeline.runtime import DEFAULT_AS_OF
+from ridgeline.runtime import current_time
 from ridgeline.sources.raw import read_raw_tables
 from ridgeline.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, RAW_TABLES, SILVER_SCHEMAS
 from ridgeline.sources.storage import Warehouse, WriteResult, new_run_id
@@ -115,13 +115,13 @@ def load_silver(
     wh: Warehouse,
     source: Mapping[str, DataFrame],
     run_id: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
+    as_of: dt.datetime | None = None,
     strict_dates: bool = False,
     interrupt: Interrupt | None = None,
 ) -> list[WriteResult]:
     """Silver: the six cleansed tables from ``source`` (raw or bronze tables),
-    all stamped with the same load time ``as_of``."""
-    built = silver.build_silver(dict(source), as_of, strict_dates)
+    all stamped with the same load time ``as_of``, by default the current time."""
+    built = silver.build_silver(dict(source), as_of or current_time(), strict_dates)
     return load_layer(wh, "silver", built, run_id, interrupt)
 
 
@@ -196,7 +196,7 @@ def refresh_warehouse(
     spark: SparkSession,
     source_dir: str,
     root: str,
-    as_of: dt.datetime = DEFAULT_AS_OF,
+    as_of: dt.datetime | None = None,
     run_id: str | None = None,
     interrupt: Interrupt | None = None,
     database_prefix: str | None = None,
@@ -208,6 +208,7 @@ def refresh_warehouse(
     ``database_prefix`` the run's tables are also published in the session
     catalog (``<prefix>_bronze``, ``_silver``, ``_gold``).
     """
+    as_of = as_of or current_time()
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
     raise_on_failure(load_bronze_copy(wh, read_raw_tables(spark, source_dir), run_id, interrupt))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import month_start, read_integer, text_key
 from ridgeline.operators.ranking import competition_ranks
-from ridgeline.runtime import checkpoint_dir
 
 
 def _sum0(c: str | Column) -> Column:
@@ -354,41 +353,21 @@ def _top_pairs(counts: DataFrame, k: int) -> DataFrame:
     return counts.orderBy(F.col("orders").desc(), "product_a", "product_b").limit(k)
 
 
-def product_pairs_in_orders(
-    sales: DataFrame, k: int = 100, max_basket: int = 1000, probe_items: int = 1000
-) -> DataFrame:
+def product_pairs_in_orders(sales: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` product pairs bought together in the most orders.
 
     Pairs are formed by a self-join on the order number, so an order with
-    ``m`` distinct products yields ``m * (m - 1) / 2`` pairs.  While every
-    order holds at most ``max_basket`` products that is a bounded amount
-    per order.  Beyond it, the pairing is pruned exactly: a pair's count is
-    at most the order count of either product, the pairs among the
-    ``probe_items`` most ordered products give a lower bound on the k-th
-    best count, and only products reaching that bound are paired.
-
-    A very large order is a skewed join key that adaptive execution splits
-    over tasks; pair counts aggregate partially before the shuffle and the
-    top ``k`` is taken per partition first.
+    ``m`` distinct products yields ``m * (m - 1) / 2`` pairs.  A very large
+    order is a skewed join key that adaptive execution splits over tasks; pair
+    counts aggregate partially before the shuffle and the top ``k`` is taken
+    per partition first.
     """
     items = (
         sales.filter(F.col("sls_prd_key").isNotNull())
         .select(F.col("sls_order_num").alias("_rl_order"), text_key(F.col("sls_prd_key")).alias("item"))
         .distinct()
     )
-    largest = items.groupBy("_rl_order").agg(F.count(F.lit(1)).alias("m")).agg(F.max("m")).first()[0] or 0
-    if largest <= max_basket:
-        return _top_pairs(_pair_counts(items), k)
-
-    checkpoint_dir(sales.sparkSession)
-    items = items.checkpoint(eager=True)
-    per_item = items.groupBy("item").agg(F.count(F.lit(1)).alias("_rl_orders"))
-    probe = per_item.orderBy(F.col("_rl_orders").desc(), "item").limit(probe_items).select("item")
-    probe_pairs = _top_pairs(_pair_counts(items.join(F.broadcast(probe), "item", "left_semi")), k)
-    found = probe_pairs.agg(F.count(F.lit(1)).alias("n"), F.min("orders").alias("low")).first()
-    bound = found["low"] if found["n"] == k else 1
-    eligible = per_item.filter(F.col("_rl_orders") >= bound).select("item")
-    return _top_pairs(_pair_counts(items.join(eligible, "item", "left_semi")), k)
+    return _top_pairs(_pair_counts(items), k)
 
 
 def sales_by_product_line(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
@@ -401,19 +380,18 @@ def sales_by_product_line(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     )
 
 
-def late_shipments_by_product(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    """Per product number: lines with both ship and due date, lines shipped
-    after their due date, their share, and the mean days late of those."""
-    rows = _with_category(
-        fact.filter(F.col("ship_date").isNotNull() & F.col("due_date").isNotNull()), dim_prod, "product_number"
-    )
-    late = F.col("ship_date") > F.col("due_date")
+def late_shipments_by_product(sales: DataFrame) -> DataFrame:
+    """Per product number: cleansed sales lines with both ship and due date,
+    lines shipped after their due date, their share, and the mean days late of
+    those.  Every line counts once."""
+    late = F.col("sls_ship_dt") > F.col("sls_due_dt")
     return (
-        rows.groupBy("product_number")
+        sales.filter(F.col("sls_ship_dt").isNotNull() & F.col("sls_due_dt").isNotNull())
+        .groupBy(text_key(F.col("sls_prd_key")).alias("product_number"))
         .agg(
             F.count(F.lit(1)).alias("lines"),
             F.count(F.when(late, True)).alias("late_lines"),
-            F.avg(F.when(late, F.datediff("ship_date", "due_date"))).alias("avg_days_late"),
+            F.avg(F.when(late, F.datediff("sls_ship_dt", "sls_due_dt"))).alias("avg_days_late"),
         )
         .withColumn("late_share", F.col("late_lines") / F.col("lines"))
     )

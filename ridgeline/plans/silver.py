@@ -42,6 +42,19 @@ def load_time(as_of: dt.datetime) -> Column:
     return F.lit(as_of.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clean_customer_columns() -> list[Column]:
+    """The customer cleansing as one projection over raw columns."""
+    return [
+        F.col("cst_id"),
+        F.col("cst_key"),
+        F.trim("cst_firstname").alias("cst_firstname"),
+        F.trim("cst_lastname").alias("cst_lastname"),
+        decode_codes(F.col("cst_marital_status"), MARITAL_STATUS, "Unknown").alias("cst_marital_status"),
+        decode_codes(F.col("cst_gndr"), CRM_GENDER, "Unknown").alias("cst_gndr"),
+        F.col("cst_create_date"),
+    ]
+
+
 def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Customers: drop rows without id, keep the earliest version per id
     (a null create date counts as earliest), trim names, decode codes.
@@ -52,16 +65,18 @@ def silver_customers(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
           ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")),
     ]
     first = keep_first(raw.filter(F.col("cst_id").isNotNull()), ["cst_id"], order)
-    return first.select(
-        "cst_id",
-        "cst_key",
-        F.trim("cst_firstname").alias("cst_firstname"),
-        F.trim("cst_lastname").alias("cst_lastname"),
-        decode_codes(F.col("cst_marital_status"), MARITAL_STATUS, "Unknown").alias("cst_marital_status"),
-        decode_codes(F.col("cst_gndr"), CRM_GENDER, "Unknown").alias("cst_gndr"),
-        "cst_create_date",
-        load_time(as_of).alias("dwh_create_date"),
-    )
+    return first.select(*clean_customer_columns(), load_time(as_of).alias("dwh_create_date"))
+
+
+def customers_as_of(raw: DataFrame, date: dt.date, as_of: dt.datetime) -> DataFrame:
+    """Customers as they stood on ``date``: of each id the last version created
+    by then (one without a date is the oldest), cleansed by the same rules.
+    Customers that came later are left out."""
+    created = F.col("cst_create_date")
+    known = raw.filter(F.col("cst_id").isNotNull() & (created.isNull() | (created <= F.lit(date))))
+    newest = [F.col(c).desc_nulls_last() for c in
+              ("cst_create_date", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
+    return keep_first(known, ["cst_id"], newest).select(*clean_customer_columns(), load_time(as_of).alias("dwh_create_date"))
 
 
 def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:

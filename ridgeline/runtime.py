@@ -8,10 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: As-of time used by the jobs when the caller gives none.
+#: Fixed as-of time of the jobs, so that their results can be repeated.
 DEFAULT_AS_OF = dt.datetime(2025, 1, 1, 0, 0, 0)
 
 
+def current_time() -> dt.datetime:
+    """Now, in UTC, without a time zone: the load time of a refresh."""
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the cluster's shared checkpoint folder, registering it if needed.
 

@@ -11,6 +11,7 @@ of the target table; an empty field is null.  A data line is rejected when
   (``bad_date``),
 * a field is longer than 50 characters (``too_long``).
 
+All lines of a file that fits no extract are rejected (``unknown_file``).
 The reason names the leftmost failing field; a field that is both too long
 and unparsable counts as unparsable.  Whether a line is a header depends only
 on its line number, never on arrival order, so the rules apply to any batch
@@ -31,12 +32,12 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
 def extract_table(file_path: Column) -> Column:
-    """Target table of a delivered file: its name without the ``_NNNN.csv``
-    suffix selects the extract; unknown files give null."""
-    stem = F.regexp_extract(file_path, r"([^/]+)_[0-9]+\.csv$", 1)
+    """Target table of a delivered file: the one whose extract its name starts
+    with; unknown files give null."""
+    name = F.substring_index(file_path, "/", -1)
     expr = None
     for file_stem, table in EXTRACT_FILES.items():
-        cond = stem == F.lit(file_stem)
+        cond = name.startswith(file_stem)
         expr = F.when(cond, F.lit(table)) if expr is None else expr.when(cond, F.lit(table))
     return expr
 
@@ -112,13 +113,13 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Data lines of known extracts with ``table_name``, their split
     ``fields`` and the rejection ``reason`` (null when accepted).
 
-    Header lines (line 1 of a file), empty lines and lines of unknown files
-    are left out.
+    Header lines (line 1 of a file) and empty lines are left out.  Lines of a
+    file that fits no extract have no table and the reason ``unknown_file``.
     """
     table = extract_table(F.col("file_path"))
     data = (
         lines.withColumn("table_name", table)
-        .filter(F.col("table_name").isNotNull() & (F.col("line_no") != 1) & (F.col("line") != ""))
+        .filter((F.col("line_no") != 1) & (F.col("line") != ""))
         .withColumn("fields", F.split(F.col("line"), ",", -1))
     )
     codes = None
@@ -126,7 +127,8 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         cond = F.col("table_name") == F.lit(t)
         spec = F.array(*[F.lit(c) for c in type_codes(t)])
         codes = F.when(cond, spec) if codes is None else codes.when(cond, spec)
-    return data.withColumn("reason", rejection_reason(codes))
+    reason = F.when(F.col("table_name").isNull(), F.lit("unknown_file")).otherwise(rejection_reason(codes))
+    return data.withColumn("reason", reason)
 
 
 def accepted_rows(classified: DataFrame, table: str, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -52,6 +52,7 @@ def test_rejections_and_reasons(spark):
         10: "bad_integer",
         12: "bad_date",
         16: "bad_date",
+        19: "unknown_file",
     }
 
 
