@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.jobs.warehouse import gold_tables, silver_tables
+from ridgeline.jobs.warehouse import gold_tables, sales_with, silver_tables
 from ridgeline.plans import baskets, gold, history, identity, models, profiling, reports, sketches
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw, read_raw_tables
@@ -17,14 +17,12 @@ def sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units and revenue per product category and subcategory."""
-    g = gold_tables(spark, source_dir)
-    return reports.revenue_by_category(g["fact_sales"], g["dim_products"])
+    return reports.revenue_by_category(sales_with(spark, source_dir, "category", "subcategory"))
 
 
 def top_products_by_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten product numbers with the highest revenue."""
-    g = gold_tables(spark, source_dir)
-    return reports.top_products_by_revenue(g["fact_sales"], g["dim_products"])
+    return reports.top_products_by_revenue(sales_with(spark, source_dir, "product_number"))
 
 
 def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,20 +33,17 @@ def customer_order_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers, orders and revenue per customer country."""
-    g = gold_tables(spark, source_dir)
-    return reports.sales_by_country(g["fact_sales"], g["dim_customers"])
+    return reports.sales_by_country(sales_with(spark, source_dir, "country", "customer_id"))
 
 
 def new_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per month of their first order."""
-    g = gold_tables(spark, source_dir)
-    return reports.new_customers_by_month(g["fact_sales"], g["dim_customers"])
+    return reports.new_customers_by_month(sales_with(spark, source_dir, "customer_id"))
 
 
 def repeat_purchase_rate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per order year: active customers, returning customers and their share."""
-    g = gold_tables(spark, source_dir)
-    return reports.repeat_purchase_rate(g["fact_sales"], g["dim_customers"])
+    return reports.repeat_purchase_rate(sales_with(spark, source_dir, "customer_id"))
 
 
 def order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -74,7 +69,7 @@ def product_cost_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def customer_age_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers and revenue per age band at the as-of date."""
-    g = gold_tables(spark, source_dir)
+    g = gold_tables(spark, source_dir, carry=["birthdate"])
     return reports.customer_age_bands(g["fact_sales"], g["dim_customers"], DEFAULT_AS_OF.date())
 
 
@@ -86,20 +81,17 @@ def customer_profile_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def rfm_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recency, frequency and monetary value with 1-5 scores per ordering customer."""
-    g = gold_tables(spark, source_dir)
-    return reports.rfm_scores(g["fact_sales"], g["dim_customers"], DEFAULT_AS_OF.date())
+    return reports.rfm_scores(sales_with(spark, source_dir, "customer_id"), DEFAULT_AS_OF.date())
 
 
 def category_yearly_growth(spark: SparkSession, source_dir: str) -> DataFrame:
     """Revenue per category and year with last year's revenue and growth."""
-    g = gold_tables(spark, source_dir)
-    return reports.category_yearly_growth(g["fact_sales"], g["dim_products"])
+    return reports.category_yearly_growth(sales_with(spark, source_dir, "category"))
 
 
 def monthly_running_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monthly revenue per category with its running total."""
-    g = gold_tables(spark, source_dir)
-    return reports.monthly_running_revenue(g["fact_sales"], g["dim_products"])
+    return reports.monthly_running_revenue(sales_with(spark, source_dir, "category"))
 
 
 def product_pairs_in_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -159,20 +151,17 @@ def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFram
 
 def customer_segments_kmeans(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customer segments learned by k-means on recency, frequency and monetary value."""
-    g = gold_tables(spark, source_dir)
-    return models.customer_segments(g["fact_sales"], g["dim_customers"], DEFAULT_AS_OF.date())
+    return models.customer_segments(sales_with(spark, source_dir, "customer_id"), DEFAULT_AS_OF.date())
 
 
 def monthly_revenue_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-month revenue forecast per product category."""
-    g = gold_tables(spark, source_dir)
-    return models.monthly_revenue_forecast(g["fact_sales"], g["dim_products"])
+    return models.monthly_revenue_forecast(sales_with(spark, source_dir, "category"))
 
 
 def repeat_purchase_model(spark: SparkSession, source_dir: str) -> DataFrame:
     """Chance that a customer orders again within 180 days, from a logistic model."""
-    g = gold_tables(spark, source_dir)
-    return models.repeat_purchase_model(g["fact_sales"], g["dim_customers"])
+    return models.repeat_purchase_model(sales_with(spark, source_dir, "customer_id"))
 
 
 def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -182,8 +171,7 @@ def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, units and revenue per product line and month."""
-    g = gold_tables(spark, source_dir)
-    return reports.sales_by_product_line(g["fact_sales"], g["dim_products"])
+    return reports.sales_by_product_line(sales_with(spark, source_dir, "product_line"))
 
 
 def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +38,17 @@ def silver_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEF
     return SilverTables(spark, source_dir, as_of)
 
 
-def gold_tables(spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> dict[str, DataFrame]:
-    """The three gold tables.  The dimensions are numbered eagerly."""
-    return gold.build_gold(silver_tables(spark, source_dir, as_of))
+def gold_tables(
+    spark: SparkSession, source_dir: str, as_of: dt.datetime = DEFAULT_AS_OF, carry: Sequence[str] = ()
+) -> dict[str, DataFrame]:
+    """The three gold tables, the fact with the dimension columns named in
+    ``carry``.  The dimensions are numbered eagerly."""
+    return gold.build_gold(silver_tables(spark, source_dir, as_of), carry)
+
+
+def sales_with(spark: SparkSession, source_dir: str, *columns: str) -> DataFrame:
+    """The sales fact with the named dimension columns."""
+    return gold_tables(spark, source_dir, carry=columns)["fact_sales"]
 
 
 def silver_customers(spark: SparkSession, source_dir: str) -> DataFrame:

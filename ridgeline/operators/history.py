@@ -28,27 +28,28 @@ def validity_end_date(
     Keys with at most ``hot_limit`` versions use a window partitioned by the
     key.  The versions of hotter keys are numbered in one distributed order
     (key, then ``order``) and each row finds its successor by a join on
-    position + 1, so no task holds a whole hot key.
+    position + 1, so no task holds a whole hot key.  Null is a key like any
+    other: versions without a key follow one another.
     """
     k, s = "_rl_vkey", "_rl_vstart"
     keyed = df.withColumn(k, key).withColumn(s, start)
     cols = keyed.columns
-    hot = hot_keys(keyed, k, hot_limit)
+    hot = hot_keys(keyed, k, hot_limit, nulls=True)
     w = Window.partitionBy(k).orderBy(*order)
     if hot is None:
         return keyed.withColumn(name, F.date_sub(F.lead(s).over(w).cast("date"), 1)).drop(k, s)
 
     hk = hot.select(F.col(k).alias("_rl_hot"))
-    cold = keyed.join(hk, keyed[k] == hk["_rl_hot"], "left_anti")
+    cold = keyed.join(hk, keyed[k].eqNullSafe(hk["_rl_hot"]), "left_anti")
     cold = cold.withColumn(name, F.date_sub(F.lead(s).over(w).cast("date"), 1))
 
-    versions = keyed.join(hk, keyed[k] == hk["_rl_hot"], "left_semi")
+    versions = keyed.join(hk, keyed[k].eqNullSafe(hk["_rl_hot"]), "left_semi")
     numbered = consecutive_numbers(versions, [F.col(k).asc_nulls_first(), *order], "_rl_pos")
     successor = numbered.select(
         (F.col("_rl_pos") - 1).alias("_rl_prev"), F.col(k).alias("_rl_nkey"), F.col(s).alias("_rl_nstart")
     )
     linked = numbered.join(
-        successor, (numbered["_rl_pos"] == successor["_rl_prev"]) & (numbered[k] == successor["_rl_nkey"]), "left"
+        successor, (numbered["_rl_pos"] == successor["_rl_prev"]) & numbered[k].eqNullSafe(successor["_rl_nkey"]), "left"
     )
     hot_rows = linked.select(*cols, F.date_sub(F.col("_rl_nstart").cast("date"), 1).alias(name))
     return cold.unionByName(hot_rows).drop(k, s)

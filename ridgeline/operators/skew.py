@@ -19,14 +19,15 @@ from ridgeline.operators.joins import checked_broadcast, fits
 HOT_KEY_ROWS = 1_000_000
 
 
-def hot_keys(df: DataFrame, key: str, limit: int | None = None) -> DataFrame | None:
+def hot_keys(df: DataFrame, key: str, limit: int | None = None, nulls: bool = False) -> DataFrame | None:
     """Keys of ``df[key]`` held by more than ``limit`` rows, with their row
-    count as ``_rl_rows``; None when there are none."""
+    count as ``_rl_rows``; None when there are none.  With ``nulls``, null is a
+    key like any other."""
     limit = HOT_KEY_ROWS if limit is None else limit
     if fits(df, limit):
         return None
     hot = (
-        df.filter(F.col(key).isNotNull())
+        (df if nulls else df.filter(F.col(key).isNotNull()))
         .groupBy(key)
         .agg(F.count(F.lit(1)).alias("_rl_rows"))
         .filter(F.col("_rl_rows") > limit)
@@ -44,8 +45,9 @@ def left_join_spread(left: DataFrame, left_key: Column, right: DataFrame, right_
     join but not a skewed right one.  Right rows of a hot key are therefore
     salted into ``ceil(rows / limit)`` buckets and the left rows of that key
     are copied once per bucket; every hot key has matches, so those rows join
-    as an inner join and no unmatched copy is produced.  All other keys join
-    normally.  The result has the columns of ``left`` and ``right`` except
+    as an inner join and no unmatched copy is produced.  Identical right rows
+    are counted first and dealt to the buckets in portions of at most ``limit``,
+    then repeated after the join.  All other keys join normally.  The result has the columns of ``left`` and ``right`` except
     the key helper columns.
     """
     limit = HOT_KEY_ROWS if limit is None else limit
@@ -60,16 +62,24 @@ def left_join_spread(left: DataFrame, left_key: Column, right: DataFrame, right_
     cold_right = right.join(hot, right[right_key] == hot["_rl_hot"], "left_anti")
     cold = cold_left.join(cold_right, cold_left[lk] == cold_right[right_key], "left")
 
-    hot_right = right.join(hot, right[right_key] == hot["_rl_hot"]).withColumn(
-        "_rl_salt", F.pmod(F.xxhash64(*[F.col(c) for c in right.columns]), F.col("_rl_buckets"))
-    ).drop("_rl_hot", "_rl_buckets")
+    portion = F.explode(F.sequence(F.lit(0).cast("bigint"), F.expr(f"(_rl_copies - 1) div {limit}")))
+    hot_right = (
+        right.join(hot, right[right_key] == hot["_rl_hot"])
+        .groupBy(*right.columns, "_rl_buckets")
+        .agg(F.count(F.lit(1)).alias("_rl_copies"))
+        .withColumn("_rl_portion", portion)
+        .withColumn("_rl_salt", F.pmod(F.xxhash64(*right.columns) + F.col("_rl_portion"), F.col("_rl_buckets")))
+        .withColumn("_rl_copies", F.least(F.lit(limit), F.col("_rl_copies") - F.col("_rl_portion") * limit))
+        .drop("_rl_buckets", "_rl_portion")
+    )
     hot_left = keyed.join(hot, keyed[lk] == hot["_rl_hot"]).withColumn(
         "_rl_salt", F.explode(F.sequence(F.lit(0), F.col("_rl_buckets") - 1))
     ).drop("_rl_hot", "_rl_buckets")
     spread = hot_left.join(
         hot_right, (hot_left[lk] == hot_right[right_key]) & (hot_left["_rl_salt"] == hot_right["_rl_salt"])
     ).drop(hot_left["_rl_salt"]).drop(hot_right["_rl_salt"])
-    return cold.unionByName(spread).drop(lk)
+    repeated = spread.withColumn("_rl_copy", F.explode(F.sequence(F.lit(1), F.col("_rl_copies").cast("int"))))
+    return cold.unionByName(repeated.drop("_rl_copy", "_rl_copies")).drop(lk)
 
 
 def left_lookup(

@@ -9,6 +9,8 @@ unmatched line keeps a null key.
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,23 +88,30 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return keyed.select(*DIM_PRODUCT_COLUMNS)
 
 
-def resolve_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def resolve_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Sales lines joined to every matching customer and current product row.
 
     The customer id is text read as an integer; the product number matches
     ignoring case and trailing spaces.  Keeps the sales columns plus
-    ``customer_key`` and ``product_key``.
+    ``customer_key``, ``product_key`` and the dimension columns named in
+    ``carry``.
     """
-    cust = dim_cust.select("customer_key", F.col("customer_id").alias("_rl_cust_id"))
-    prod = dim_prod.select("product_key", text_key(F.col("product_number")).alias("_rl_prod_key"))
+    cust_cols = [c for c in DIM_CUSTOMER_COLUMNS[1:] if c in carry]
+    prod_cols = [c for c in DIM_PRODUCT_COLUMNS[1:] if c in carry]
+    cust = dim_cust.select("customer_key", F.col("customer_id").alias("_rl_cust_id"), *cust_cols)
+    prod = dim_prod.select("product_key", text_key(F.col("product_number")).alias("_rl_prod_key"), *prod_cols)
     with_cust = left_lookup(sales, read_integer(F.col("sls_cust_id")), cust, "_rl_cust_id")
     with_prod = left_lookup(with_cust, text_key(F.col("sls_prd_key")), prod, "_rl_prod_key")
     return with_prod.drop("_rl_cust_id", "_rl_prod_key")
 
 
-def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
-    """Sales fact with both surrogate keys."""
-    return resolve_sales(sales, dim_cust, dim_prod).select(
+def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Sales fact with both surrogate keys.
+
+    ``carry`` adds dimension columns that a report needs.  They come from the
+    lookup that finds the keys, so the fact is not joined to a dimension again.
+    """
+    return resolve_sales(sales, dim_cust, dim_prod, carry).select(
         F.col("sls_order_num").alias("order_number"),
         "customer_key",
         "product_key",
@@ -112,11 +121,13 @@ def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame) -> Da
         F.col("sls_sales").alias("sales_amount"),
         F.col("sls_quantity").alias("quantity"),
         F.col("sls_price").alias("price"),
+        *carry,
     )
 
 
-def build_gold(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """The three gold tables from the silver tables."""
+def build_gold(silver: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> dict[str, DataFrame]:
+    """The three gold tables from the silver tables, the fact with the
+    dimension columns named in ``carry``."""
     dc = dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
     dp = dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact_sales(silver["crm_sales_detail"], dc, dp)}
+    return {"dim_customers": dc, "dim_products": dp, "fact_sales": fact_sales(silver["crm_sales_detail"], dc, dp, carry)}

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -12,45 +13,32 @@ from pyspark.sql.types import StringType
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: rows, nulls, blanks, distinct values.
 
-    All columns are profiled by one aggregation over the table; the one-row
-    result is then unpivoted into one row per column.
+    The values of each column are counted on their own, from a scan of that
+    column alone; equal values are combined before they are shuffled.
     """
-    aggs = [F.count(F.lit(1)).alias("_rl_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
-        aggs.append(F.count(F.when(c.isNull(), True)).alias(f"n{i}"))
-        if isinstance(field.dataType, StringType):
-            aggs.append(F.count(F.when(F.trim(c) == "", True)).alias(f"b{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"b{i}"))
-        aggs.append(F.countDistinct(c).alias(f"d{i}"))
-    one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(f.name).alias("column_name"),
-            F.col(f"n{i}").cast("bigint").alias("nulls"),
-            F.col(f"b{i}").cast("bigint").alias("blanks"),
-            F.col(f"d{i}").cast("bigint").alias("distinct_values"),
+
+    def lines(condition: Column | None = None) -> Column:
+        counted = F.col("_rl_n") if condition is None else F.when(condition, F.col("_rl_n"))
+        return F.coalesce(F.sum(counted), F.lit(0)).cast("bigint")
+
+    value = F.col("_rl_value")
+    parts = []
+    for field in df.schema.fields:
+        blank = F.trim(value) == "" if isinstance(field.dataType, StringType) else F.lit(False)
+        values = df.groupBy(F.col(field.name).alias("_rl_value")).agg(F.count(F.lit(1)).alias("_rl_n"))
+        profile = values.agg(
+            lines().alias("rows"),
+            lines(value.isNull()).alias("nulls"),
+            lines(blank).alias("blanks"),
+            F.count(value).alias("distinct_values"),
         )
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return one.select(F.col("_rl_rows").alias("rows"), F.explode(F.array(*rows)).alias("_rl_c")).select(
-        F.lit(name).alias("table_name"),
-        F.col("_rl_c.column_name").alias("column_name"),
-        "rows",
-        F.col("_rl_c.nulls").alias("nulls"),
-        F.col("_rl_c.blanks").alias("blanks"),
-        F.col("_rl_c.distinct_values").alias("distinct_values"),
-    )
+        parts.append(profile.select(F.lit(name).alias("table_name"), F.lit(field.name).alias("column_name"), "*"))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def column_null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Column profile of every table."""
-    parts = [column_profile(n, df) for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [column_profile(n, df) for n, df in tables.items()])
 
 
 def duplicate_rows(name: str, df: DataFrame) -> DataFrame:
@@ -68,8 +56,4 @@ def duplicate_rows(name: str, df: DataFrame) -> DataFrame:
 
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated-row counts of every table."""
-    parts = [duplicate_rows(n, df) for n, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [duplicate_rows(n, df) for n, df in tables.items()])

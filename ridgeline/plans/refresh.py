@@ -57,12 +57,13 @@ def load_layer(
 
     Tables already committed by ``run_id`` are skipped.  The load stops at
     the first failed table.  One audit row per write is appended when the
-    layer ends, however it ends.
+    layer ends; rows that a killed run could not append are added on restart.
     """
+    done = wh.complete_audit(layer, tables, run_id)
     results = []
     try:
         for name, table in tables.items():
-            if wh.path_for_run(layer, name, run_id) is not None:
+            if name in done:
                 continue
             if interrupt is not None and interrupt(layer, name):
                 raise RefreshInterrupted(f"stopped before {layer}.{name}")
@@ -87,7 +88,8 @@ def write_independent(
     """Write tables that do not depend on each other (check results), a few
     Spark jobs at a time; skips tables already committed by ``run_id`` and
     appends one audit row per write."""
-    todo = {n: df for n, df in tables.items() if wh.path_for_run(layer, n, run_id) is None}
+    done = wh.complete_audit(layer, tables, run_id)
+    todo = {n: df for n, df in tables.items() if n not in done}
     for name in todo:
         if interrupt is not None and interrupt(layer, name):
             raise RefreshInterrupted(f"stopped before {layer}.{name}")
@@ -129,7 +131,13 @@ LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_S
 
 
 def read_layer(wh: Warehouse, layer: str, names, run_id: str | None = None) -> dict[str, DataFrame]:
-    """Tables of one layer (their committed versions of ``run_id``)."""
+    """Tables of one layer, all written by one run: ``run_id``, or the newest
+    run that has committed every one of them.  So the sales fact and its
+    dimensions always switch together, with the last of them."""
+    names = list(names)
+    run_id = run_id or wh.latest_common_run(layer, names)
+    if run_id is None:
+        raise FileNotFoundError(f"no run has committed all of {', '.join(names)} in {layer} under {wh.root}")
     schemas = LAYER_SCHEMAS.get(layer, {})
     return {n: wh.read(layer, n, run_id, schemas.get(n)) for n in names}
 

@@ -1,5 +1,8 @@
 """Business reports over the star schema and the silver tables.
 
+A report by a customer or product attribute takes a sales fact that carries the
+attribute as a column (``gold.fact_sales(..., carry=[...])``).
+
 Sums of amounts and quantities ignore nulls; where a report promises 0 for a
 group without values the sum is coalesced, elsewhere it stays null.
 """
@@ -13,22 +16,13 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import month_start, read_integer, text_key
 from ridgeline.operators.ranking import competition_ranks
+from ridgeline.runtime import stored
 
 
 def _sum0(c: str | Column) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
 
 
-def _with_category(fact: DataFrame, dim_prod: DataFrame, *cols: str) -> DataFrame:
-    attrs = dim_prod.select("product_key", *cols)
-    return fact.join(attrs, "product_key", "left")
-
-
-def _with_customer(fact: DataFrame, dim_cust: DataFrame, *cols: str) -> DataFrame:
-    attrs = dim_cust.select("customer_key", *cols)
-    return fact.join(attrs, "customer_key", "left")
-
-
 def sales_by_month(fact: DataFrame) -> DataFrame:
     """Orders, lines, units and revenue per month of order date."""
     return fact.groupBy(month_start(F.col("order_date")).alias("order_month")).agg(
@@ -39,22 +33,18 @@ def sales_by_month(fact: DataFrame) -> DataFrame:
     )
 
 
-def revenue_by_category(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def revenue_by_category(fact: DataFrame) -> DataFrame:
     """Lines, units and revenue per category and subcategory."""
-    rows = _with_category(fact, dim_prod, "category", "subcategory")
-    return rows.groupBy("category", "subcategory").agg(
+    return fact.groupBy("category", "subcategory").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         _sum0("sales_amount").alias("revenue"),
     )
 
 
-def top_products_by_revenue(fact: DataFrame, dim_prod: DataFrame, k: int = 10) -> DataFrame:
+def top_products_by_revenue(fact: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product numbers with the highest revenue, ranked 1..k."""
-    rows = fact.filter(F.col("product_key").isNotNull()).join(
-        dim_prod.select("product_key", "product_number"), "product_key"
-    )
-    per_number = rows.groupBy("product_number").agg(
+    per_number = fact.filter(F.col("product_key").isNotNull()).groupBy("product_number").agg(
         _sum0("sales_amount").alias("revenue"),
         F.sum("quantity").cast("bigint").alias("quantity"),
     )
@@ -83,37 +73,33 @@ def customer_order_summary(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
     )
 
 
-def sales_by_country(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def sales_by_country(fact: DataFrame) -> DataFrame:
     """Customers, orders and revenue per customer country."""
-    rows = _with_customer(fact, dim_cust, "country", "customer_id")
-    return rows.groupBy("country").agg(
+    return fact.groupBy("country").agg(
         F.countDistinct("customer_id").alias("customers"),
         F.countDistinct("order_number").alias("orders"),
         _sum0("sales_amount").alias("revenue"),
     )
 
 
-def _customer_orders(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
-    """Fact rows with a customer and an order date, with the customer id."""
-    return (
-        fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
-        .join(dim_cust.select("customer_key", "customer_id"), "customer_key")
-    )
+def customer_orders(fact: DataFrame) -> DataFrame:
+    """Fact rows with a customer and an order date."""
+    return fact.filter(F.col("customer_key").isNotNull() & F.col("order_date").isNotNull())
 
 
-def new_customers_by_month(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def new_customers_by_month(fact: DataFrame) -> DataFrame:
     """Customers per month of their first order."""
-    firsts = _customer_orders(fact, dim_cust).groupBy("customer_id").agg(F.min("order_date").alias("first"))
+    firsts = customer_orders(fact).groupBy("customer_id").agg(F.min("order_date").alias("first"))
     return firsts.groupBy(month_start(F.col("first")).alias("first_order_month")).agg(
         F.countDistinct("customer_id").alias("new_customers")
     )
 
 
-def repeat_purchase_rate(fact: DataFrame, dim_cust: DataFrame) -> DataFrame:
+def repeat_purchase_rate(fact: DataFrame) -> DataFrame:
     """Per order year: active customers, those who ordered in an earlier
     year, and their share."""
     years = (
-        _customer_orders(fact, dim_cust)
+        customer_orders(fact)
         .select("customer_id", F.year("order_date").alias("order_year"))
         .distinct()
     )
@@ -158,9 +144,18 @@ def shipping_lead_times(sales: DataFrame) -> DataFrame:
 def product_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Each sale matched to the product version valid on its order date
     (an equi-join on the product number plus a date-range condition),
-    summarised per product version."""
-    s = sales.filter(F.col("sls_order_dt").isNotNull()).select(
-        text_key(F.col("sls_prd_key")).alias("_rl_key"), "sls_order_dt", "sls_sales", "sls_quantity"
+    summarised per product version.
+
+    Sales are summed per product and day first, so a product on very many
+    lines brings one row per day to the join."""
+    s = (
+        sales.filter(F.col("sls_order_dt").isNotNull())
+        .groupBy(text_key(F.col("sls_prd_key")).alias("_rl_key"), "sls_order_dt")
+        .agg(
+            F.count(F.lit(1)).alias("_rl_lines"),
+            F.sum("sls_sales").alias("_rl_sales"),
+            F.sum("sls_quantity").alias("_rl_quantity"),
+        )
     )
     p = products.select(
         text_key(F.col("prd_key")).alias("_rl_pkey"), "prd_id", "prd_key", "prd_cost", "prd_start_dt", "prd_end_dt"
@@ -171,13 +166,13 @@ def product_sales_as_of_version(sales: DataFrame, products: DataFrame) -> DataFr
         & (p["prd_end_dt"].isNull() | (s["sls_order_dt"] <= p["prd_end_dt"]))
     )
     matched = s.join(p, cond)
-    cost = F.col("prd_cost").cast("bigint") * F.col("sls_quantity")
+    cost = F.col("prd_cost").cast("bigint") * F.col("_rl_quantity")
     return (
         matched.groupBy("prd_id")
         .agg(
             F.min("prd_key").alias("product_number"),
-            F.count(F.lit(1)).alias("lines"),
-            F.sum("sls_sales").cast("bigint").alias("revenue"),
+            F.sum("_rl_lines").alias("lines"),
+            F.sum("_rl_sales").cast("bigint").alias("revenue"),
             F.sum(cost).cast("bigint").alias("cost_total"),
         )
         .withColumn("margin", F.col("revenue") - F.col("cost_total"))
@@ -218,11 +213,11 @@ def age_band(birthdate: Column, as_of: dt.date) -> Column:
 
 def customer_age_bands(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFrame:
     """Customers and revenue per age band at ``as_of``."""
-    banded = dim_cust.select("customer_key", "customer_id", age_band(F.col("birthdate"), as_of).alias("age_band"))
-    customers = banded.groupBy("age_band").agg(F.countDistinct("customer_id").alias("customers"))
+    band = age_band(F.col("birthdate"), as_of).alias("age_band")
+    customers = dim_cust.groupBy(band).agg(F.countDistinct("customer_id").alias("customers"))
     revenue = (
-        fact.join(banded.select("customer_key", "age_band"), "customer_key")
-        .groupBy("age_band")
+        fact.filter(F.col("customer_key").isNotNull())
+        .groupBy(band)
         .agg(F.sum("sales_amount").alias("_rl_revenue"))
     )
     return customers.join(revenue, "age_band", "left").select(
@@ -235,11 +230,11 @@ def customer_profile_mix(dim_cust: DataFrame) -> DataFrame:
     return dim_cust.groupBy("gender", "marital_status").agg(F.count(F.lit(1)).alias("customers"))
 
 
-def rfm_scores(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFrame:
-    """Recency, frequency and monetary value per ordering customer, each
-    scored 1..5 from its competition rank in best-first order."""
-    per_customer = (
-        _customer_orders(fact, dim_cust)
+def customer_values(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Recency (days), frequency (orders) and monetary value per ordering
+    customer.  Stored once, as ranking and model fitting read it many times."""
+    return stored(
+        customer_orders(fact)
         .groupBy("customer_id")
         .agg(
             F.datediff(F.lit(as_of), F.max("order_date")).alias("recency_days"),
@@ -247,8 +242,13 @@ def rfm_scores(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFram
             _sum0("sales_amount").alias("monetary"),
         )
     )
+
+
+def rfm_scores(fact: DataFrame, as_of: dt.date) -> DataFrame:
+    """Recency, frequency and monetary value per ordering customer, each
+    scored 1..5 from its competition rank in best-first order."""
     ranked, n = competition_ranks(
-        per_customer,
+        customer_values(fact, as_of),
         {"_rl_r": ("recency_days", True), "_rl_f": ("frequency", False), "_rl_m": ("monetary", False)},
     )
 
@@ -266,14 +266,13 @@ def rfm_scores(fact: DataFrame, dim_cust: DataFrame, as_of: dt.date) -> DataFram
     )
 
 
-def _category_revenue(fact: DataFrame, dim_prod: DataFrame, period: Column, name: str) -> DataFrame:
-    rows = _with_category(fact.filter(F.col("order_date").isNotNull()), dim_prod, "category")
-    return rows.groupBy("category", period.alias(name)).agg(_sum0("sales_amount").alias("revenue"))
+def _category_revenue(fact: DataFrame, period: Column, name: str) -> DataFrame:
+    return fact.filter(F.col("order_date").isNotNull()).groupBy("category", period.alias(name)).agg(_sum0("sales_amount").alias("revenue"))
 
 
-def category_yearly_growth(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def category_yearly_growth(fact: DataFrame) -> DataFrame:
     """Revenue per category and year with the previous year's revenue and growth."""
-    yearly = _category_revenue(fact, dim_prod, F.year("order_date"), "order_year")
+    yearly = _category_revenue(fact, F.year("order_date"), "order_year")
     prev = yearly.select(
         F.col("category").alias("_rl_cat"),
         (F.col("order_year") + 1).alias("_rl_year"),
@@ -289,13 +288,18 @@ def category_yearly_growth(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
     return joined.select("category", "order_year", "revenue", "prev_revenue", growth.alias("growth"))
 
 
-def monthly_running_revenue(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def monthly_running_revenue(fact: DataFrame) -> DataFrame:
     """Monthly revenue per category with its running total."""
-    monthly = _category_revenue(fact, dim_prod, month_start(F.col("order_date")), "order_month")
+    monthly = _category_revenue(fact, month_start(F.col("order_date")), "order_month")
     w = Window.partitionBy("category").orderBy("order_month").rowsBetween(Window.unboundedPreceding, 0)
     return monthly.withColumn("running_revenue", F.sum("revenue").over(w).cast("bigint"))
 
 
+def _lines_per_key(rows: DataFrame, key: Column, *cols: str) -> DataFrame:
+    """Rows per key, so that a join to look the key up sees each key once."""
+    return rows.groupBy(key.alias("_rl_key"), *cols).agg(F.count(F.lit(1)).alias("_rl_lines"))
+
+
 def key_match_rates(silver: dict[str, DataFrame], dim_cust: DataFrame, dim_prod: DataFrame) -> DataFrame:
     """How many customers and sales lines resolve across the sources."""
     cust, sales = silver["crm_cust_info"], silver["crm_sales_detail"]
@@ -305,16 +309,20 @@ def key_match_rates(silver: dict[str, DataFrame], dim_cust: DataFrame, dim_prod:
     cust_ids = dim_cust.select(F.col("customer_id").alias("_rl_id")).distinct()
     prod_keys = dim_prod.select(text_key(F.col("product_number")).alias("_rl_p")).distinct()
 
-    def metric(name: str, df: DataFrame) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+    def total(name: str, rows: DataFrame) -> DataFrame:
+        return rows.agg(F.count(F.lit(1)).alias("value")).select(F.lit(name).alias("metric"), "value")
+
+    def matched(name: str, rows: DataFrame, key: Column, known: DataFrame) -> DataFrame:
+        found = _lines_per_key(rows, key).join(known, F.col("_rl_key") == F.col(known.columns[0]), "left_semi")
+        return found.agg(_sum0("_rl_lines").alias("value")).select(F.lit(name).alias("metric"), "value")
 
     parts = [
-        metric("customers", cust),
-        metric("customers_with_demographics", cust.join(demo, ckey == F.col("_rl_k"), "left_semi")),
-        metric("customers_with_location", cust.join(loc, ckey == F.col("_rl_k"), "left_semi")),
-        metric("sales_lines", sales),
-        metric("lines_with_customer", sales.join(cust_ids, read_integer(F.col("sls_cust_id")) == F.col("_rl_id"), "left_semi")),
-        metric("lines_with_product", sales.join(prod_keys, text_key(F.col("sls_prd_key")) == F.col("_rl_p"), "left_semi")),
+        total("customers", cust),
+        matched("customers_with_demographics", cust, ckey, demo),
+        matched("customers_with_location", cust, ckey, loc),
+        total("sales_lines", sales),
+        matched("lines_with_customer", sales, read_integer(F.col("sls_cust_id")), cust_ids),
+        matched("lines_with_product", sales, text_key(F.col("sls_prd_key")), prod_keys),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -326,19 +334,13 @@ def unmatched_sales_keys(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFr
     """Raw sales keys that resolve to no dimension row, with line counts."""
     prod_keys = dim_prod.select(text_key(F.col("product_number")).alias("_rl_p")).distinct()
     cust_ids = dim_cust.select(F.col("customer_id").alias("_rl_id")).distinct()
-    products = (
-        sales.join(prod_keys, text_key(F.col("sls_prd_key")) == F.col("_rl_p"), "left_anti")
-        .groupBy(F.col("sls_prd_key").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.lit("product").alias("key_type"), "key_value", "lines")
-    )
-    customers = (
-        sales.join(cust_ids, read_integer(F.col("sls_cust_id")) == F.col("_rl_id"), "left_anti")
-        .groupBy(F.col("sls_cust_id").alias("key_value"))
-        .agg(F.count(F.lit(1)).alias("lines"))
-        .select(F.lit("customer").alias("key_type"), "key_value", "lines")
-    )
-    return products.unionByName(customers)
+
+    def unmatched(kind: str, column: str, key: Column, known: DataFrame) -> DataFrame:
+        missing = _lines_per_key(sales, key, column).join(known, F.col("_rl_key") == F.col(known.columns[0]), "left_anti")
+        return missing.select(F.lit(kind).alias("key_type"), F.col(column).alias("key_value"), F.col("_rl_lines").alias("lines"))
+
+    products = unmatched("product", "sls_prd_key", text_key(F.col("sls_prd_key")), prod_keys)
+    return products.unionByName(unmatched("customer", "sls_cust_id", read_integer(F.col("sls_cust_id")), cust_ids))
 
 
 def _pair_counts(items: DataFrame) -> DataFrame:
@@ -370,10 +372,9 @@ def product_pairs_in_orders(sales: DataFrame, k: int = 100) -> DataFrame:
     return _top_pairs(_pair_counts(items), k)
 
 
-def sales_by_product_line(fact: DataFrame, dim_prod: DataFrame) -> DataFrame:
+def sales_by_product_line(fact: DataFrame) -> DataFrame:
     """Lines, units and revenue per product line and month of order date."""
-    rows = _with_category(fact.filter(F.col("order_date").isNotNull()), dim_prod, "product_line")
-    return rows.groupBy("product_line", month_start(F.col("order_date")).alias("order_month")).agg(
+    return fact.filter(F.col("order_date").isNotNull()).groupBy("product_line", month_start(F.col("order_date")).alias("order_month")).agg(
         F.count(F.lit(1)).alias("lines"),
         _sum0("quantity").alias("quantity"),
         _sum0("sales_amount").alias("revenue"),

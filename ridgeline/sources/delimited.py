@@ -20,10 +20,12 @@ of lines on its own.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, TimestampNTZType
 
+from ridgeline.operators.joins import checked_broadcast
+from ridgeline.runtime import stored
 from ridgeline.sources.schemas import EXTRACT_FILES, MAX_TEXT_LENGTH, RAW_SCHEMAS, struct
 
 _INTEGER = r"^[+-]?[0-9]+\z"
@@ -31,6 +33,33 @@ _DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 
+def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files under ``folder`` as a delivery: ``line_id,
+    file_path, line_no, line``.
+
+    Large files are read in blocks by many tasks.  Lines are numbered within
+    their block, and the lines of the blocks before it are added.  The lines are
+    stored once, so that a second reading cannot number them differently.
+    """
+    lines = stored(
+        spark.read.text(folder, recursiveFileLookup=True).select(
+            F.monotonically_increasing_id().alias("line_id"),
+            F.col("_metadata.file_path").alias("file_path"),
+            F.col("_metadata.file_block_start").alias("_rl_block"),
+            F.col("value").alias("line"),
+        )
+    )
+    block = ["file_path", "_rl_block"]
+    earlier = Window.partitionBy("file_path").orderBy("_rl_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (
+        lines.groupBy(*block)
+        .agg(F.min("line_id").alias("_rl_first"), F.count(F.lit(1)).alias("_rl_lines"))
+        .withColumn("_rl_before", F.coalesce(F.sum("_rl_lines").over(earlier), F.lit(0)))
+    )
+    number = F.col("line_id") - F.col("_rl_first") + F.col("_rl_before") + 1
+    return lines.join(checked_broadcast(blocks), block).select("line_id", "file_path", number.alias("line_no"), "line")
+
+
 def extract_table(file_path: Column) -> Column:
     """Target table of a delivered file: the one whose extract its name starts
     with; unknown files give null."""

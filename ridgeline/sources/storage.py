@@ -44,7 +44,7 @@ class WriteResult:
     table_name: str
     status: str
     row_count: int | None
-    seconds: float
+    seconds: float | None
     error: str | None
     path: str | None = None
 
@@ -166,12 +166,29 @@ class Warehouse:
         """Append audit rows to the stored audit table."""
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [
-            (run_id, r.layer, r.table_name, r.status, r.row_count, float(r.seconds), r.error, now)
+            (run_id, r.layer, r.table_name, r.status, r.row_count, r.seconds, r.error, now)
             for r in results
         ]
         if rows:
             self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_audit")
 
+    def complete_audit(self, layer: str, names: Iterable[str], run_id: str) -> set[str]:
+        """The tables that ``run_id`` has committed already.
+
+        A run stopped between a write and its audit row gets the missing row
+        here: the rows are counted again, the time the write took is unknown.
+        """
+        done = {n: p for n in names if (p := self.path_for_run(layer, n, run_id))}
+        if done:
+            logged = set()
+            if self.is_dir(f"{self.root}/_audit"):
+                own = self.audit().filter((F.col("run_id") == run_id) & (F.col("layer") == layer) & (F.col("status") == "success"))
+                logged = {r.table_name for r in own.select("table_name").distinct().collect()}
+            lost = [n for n in done if n not in logged]
+            counts = {n: self.spark.read.parquet(done[n]).count() for n in lost}
+            self.append_audit(run_id, [WriteResult(layer, n, "success", counts[n], None, None, done[n]) for n in lost])
+        return set(done)
+
     def audit(self) -> DataFrame:
         """Every audit row recorded under this root."""
         return self.spark.read.schema(AUDIT_SCHEMA).parquet(f"{self.root}/_audit")

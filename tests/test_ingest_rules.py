@@ -5,7 +5,7 @@ from __future__ import annotations
 from ridgeline.plans.ingest import csv_bulk_load, load_counts, quarantine_bad_lines
 from ridgeline.plans.merge import delivered_customers, merge_customers, merge_sales
 from ridgeline.runtime import DEFAULT_AS_OF
-from ridgeline.sources.delimited import accepted_rows, classify_lines
+from ridgeline.sources.delimited import accepted_rows, classify_lines, read_line_files
 from ridgeline.sources.schemas import RAW_SCHEMAS
 
 # Made-up delivered lines for the test.
@@ -118,3 +118,27 @@ def test_bronze_load_writes_tables_and_quarantine(spark, tmp_path, tiny_dir):
         assert wh.read("bronze", table).columns == list(spark.createDataFrame([], RAW_SCHEMAS[table]).columns)
     audit = wh.audit().filter("layer = 'bronze'").count()
     assert audit == 7
+
+
+def test_files_in_a_folder_load_like_delivered_lines(spark, tmp_path):
+    files = {}
+    for _, path, _, line in LINES:
+        files.setdefault(path, []).append(line)
+    for path, content in files.items():
+        (tmp_path / path).parent.mkdir(exist_ok=True)
+        (tmp_path / path).write_text("\n".join(content) + "\n")
+    rows = [(n, p, k + 1, line) for n, (p, content) in enumerate(files.items()) for k, line in enumerate(content)]
+    delivered = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, line string")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64")  # several blocks a file
+    try:
+        read = read_line_files(spark, str(tmp_path))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+    def found(df, *columns):
+        return sorted((r.file_path.rsplit("/", 1)[-1], *(r[c] for c in columns)) for r in df.collect())
+
+    assert found(read, "line_no", "line") == found(delivered, "line_no", "line")
+    assert found(quarantine_bad_lines(read), "line_no", "reason") == found(quarantine_bad_lines(delivered), "line_no", "reason")
+    assert found(csv_bulk_load(read), "line_no", "sls_order_num") == found(csv_bulk_load(delivered), "line_no", "sls_order_num")

@@ -79,7 +79,7 @@ def test_spread_join_matches_plain_left_join_with_hot_keys(spark):
     from ridgeline.operators.skew import left_join_spread
 
     left = spark.createDataFrame([(i, f"k{i % 4}" if i % 9 else None) for i in range(40)], "id int, k string")
-    right_rows = [("k0", j) for j in range(37)] + [("k1", 1), ("k1", 2), ("k9", 5), (None, 7)]
+    right_rows = [("k0", j) for j in range(37)] + [("k2", 3)] * 23 + [("k1", 1), ("k1", 2), ("k9", 5), (None, 7)]
     right = spark.createDataFrame(right_rows, "rk string, v int")
     plain = left.join(right, left["k"] == right["rk"], "left")
     spread = left_join_spread(left, F.col("k"), right, "rk", limit=5)
@@ -96,7 +96,7 @@ def test_hot_key_end_dates_match_the_window(spark):
     from ridgeline.operators.history import validity_end_date
 
     rng = random.Random(2)
-    rows = [(rng.choice(["hot"] * 6 + ["a", "b", None]), dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 40)), i % 3)
+    rows = [(rng.choice(["hot", None] * 4 + ["a", "b"]), dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 40)), i % 3)
             for i in range(120)]
     df = spark.createDataFrame(rows, "k string, start timestamp_ntz, v int")
     order = [F.col("start").asc_nulls_first(), F.col("v").asc_nulls_first(), F.col("k").asc_nulls_first()]

@@ -37,3 +37,13 @@ def test_top_k_is_taken_per_partition_first(spark, tiny_dir):
 def test_keep_first_limits_each_key_before_the_shuffle(spark, tiny_dir):
     plan = executed(warehouse.silver_customers(spark, tiny_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan and "Final" in plan
+
+
+def test_reports_join_the_fact_to_each_dimension_once(spark, tiny_dir):
+    def joins(df) -> int:
+        plan = df._jdf.queryExecution().optimizedPlan().toString()
+        return plan.count("Join LeftOuter") + plan.count("Join Inner")
+
+    once = joins(warehouse.fact_sales(spark, tiny_dir))
+    for report in (reports.revenue_by_category, reports.sales_by_country, reports.top_products_by_revenue, reports.sales_by_product_line):
+        assert joins(report(spark, tiny_dir)) == once

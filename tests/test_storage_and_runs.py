@@ -104,3 +104,23 @@ def test_catalog_tables_switch_to_the_newest_version(spark, wh):
     wh.write(spark.range(8), "gold", "t", "0002")
     wh.publish("gold", "t", "rltest")
     assert spark.table(name).count() == 8
+
+
+def test_readers_get_all_gold_tables_of_one_run(spark, wh):
+    for run, tables in (("0001", R.GOLD_TABLES), ("0002", R.GOLD_TABLES[:2])):
+        for name in tables:  # the second run stops before the fact
+            wh.write(spark.createDataFrame([(int(run),)], "customer_key bigint"), "gold", name, run)
+    for table in R.read_layer(wh, "gold", R.GOLD_TABLES).values():
+        assert os.path.basename(os.path.dirname(table.inputFiles()[0])).startswith("v=0001.")
+    with pytest.raises(FileNotFoundError):
+        R.read_layer(wh, "gold", ["dim_customers", "unknown"])
+
+
+def test_restart_adds_the_audit_rows_a_killed_run_lost(spark, wh):
+    tables = {"a": spark.range(3), "b": spark.range(4)}
+    wh.write(tables["a"], "silver", "a", "0001")  # killed before its audit row
+    for _ in range(2):
+        R.load_layer(wh, "silver", tables, "0001")
+        rows = {r.table_name: (r.status, r.row_count) for r in R.audit_rows(wh, "0001").collect()}
+        assert rows == {"a": ("success", 3), "b": ("success", 4)}
+        assert wh.audit().count() == 2
