@@ -174,6 +174,12 @@ def sales_by_product_line(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.sales_by_product_line(sales_with(spark, source_dir, "product_line"))
 
 
+def overcounted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders that the sales fact counts too high, as their lines match several dimension rows."""
+    s = silver_tables(spark, source_dir)
+    return reports.overcounted_orders(s["crm_sales_detail"], gold.build_gold(s)["fact_sales"])
+
+
 def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines shipped after their due date per product number."""
     return reports.late_shipments_by_product(silver_tables(spark, source_dir)["crm_sales_detail"])

@@ -381,6 +381,26 @@ def sales_by_product_line(fact: DataFrame) -> DataFrame:
     )
 
 
+def overcounted_orders(sales: DataFrame, fact: DataFrame) -> DataFrame:
+    """Orders with more fact rows than cleansed sales lines, with both counts
+    and amounts: their lines match several customer or product rows, which
+    inflates every total over the fact."""
+    lines = sales.select(F.col("sls_order_num").alias("order_number"), F.col("sls_sales").alias("value"), F.lit(False).alias("in_fact"))
+    rows = fact.select("order_number", F.col("sales_amount").alias("value"), F.lit(True).alias("in_fact"))
+    in_fact = F.col("in_fact")
+    return (
+        lines.unionByName(rows)
+        .groupBy("order_number")
+        .agg(
+            F.count(F.when(~in_fact, True)).alias("lines"),
+            F.count(F.when(in_fact, True)).alias("fact_rows"),
+            _sum0(F.when(~in_fact, F.col("value"))).alias("amount"),
+            _sum0(F.when(in_fact, F.col("value"))).alias("fact_amount"),
+        )
+        .filter(F.col("fact_rows") > F.col("lines"))
+    )
+
+
 def late_shipments_by_product(sales: DataFrame) -> DataFrame:
     """Per product number: cleansed sales lines with both ship and due date,
     lines shipped after their due date, their share, and the mean days late of

@@ -45,6 +45,14 @@ def test_an_oversized_amount_does_not_stop_the_load(spark):
     assert tuple(late) == ("P", 2, 1, 2.0, 0.5)
 
 
+def test_orders_with_more_fact_rows_than_lines(spark):
+    # made up for the test: order A is doubled, order B sent twice, one order without a number
+    sales = spark.createDataFrame([("A", 5), ("B", 7), ("B", 7), (None, None)], "sls_order_num string, sls_sales int")
+    fact = spark.createDataFrame([("A", 5), ("A", 5), ("B", 7), ("B", 7), (None, None), (None, None)], "order_number string, sales_amount int")
+    got = {tuple(r) for r in reports.overcounted_orders(sales, fact).collect()}
+    assert got == {("A", 1, 2, 5, 10), (None, 1, 2, 0, 0)}
+
+
 def test_a_failed_table_is_recorded_with_its_cause(spark, tiny_dir):
     rows = {r.table_name: r for r in pipeline.load_failure_capture(spark, tiny_dir).collect()}
     assert rows["crm_cust_info"].status == "success" and rows["crm_sales_detail"].status == "failed"
