@@ -33,6 +33,8 @@ BLOCK = 1024
 MOST_BITS = 18
 #: Words that the library encodes in one call.
 TOGETHER = 512
+#: Bytes of text encoded together; the more, the fewer words are encoded twice.
+SLICE = 16 << 20
 
 
 class LibraryWords:
@@ -177,7 +179,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int,
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = LibraryWords(vocabulary)
         narrow = np.uint16 if len(library.closes) <= 1 << 16 else np.uint32
-        for batch in slices(batches):
+        for batch in slices(batches, SLICE):
             offsets, ids = library.encode(batch.column(1), end_id)
             raw, width = ids.astype(narrow).tobytes(), np.dtype(narrow).itemsize
             own = [raw[a * width : b * width] for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
