@@ -28,6 +28,11 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.load_bronze(wh, read_extract_lines(spark, source_dir), new_run_id())
 
 
+def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Full bronze load of the files under ``folder``; loaded and rejected per file."""
+    return ingest.load_folder(Warehouse(spark, scratch_path(spark, "warehouse")), folder, new_run_id())
+
+
 def _merge_and_store(spark: SparkSession, name: str, merged: DataFrame) -> DataFrame:
     wh = Warehouse(spark, scratch_path(spark, "warehouse"))
     run_id = new_run_id()

@@ -9,10 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.jobs.warehouse import silver_tables
+from ridgeline.plans import delivery, gold, silver
 from ridgeline.plans import refresh as R
-from ridgeline.plans import silver
-from ridgeline.runtime import DEFAULT_AS_OF, scratch_path
-from ridgeline.sources.raw import read_raw_tables
+from ridgeline.runtime import DEFAULT_AS_OF, checkpoint_dir, scratch_path
+from ridgeline.sources.raw import read_extract_lines, read_raw, read_raw_tables
 from ridgeline.sources.schemas import RAW_TABLES
 from ridgeline.sources.storage import Warehouse, new_run_id
 
@@ -98,3 +99,43 @@ def resume_refresh_after_stop(spark: SparkSession, source_dir: str, stop_before:
         pass
     _, fact = R.refresh_warehouse(spark, source_dir, root, DEFAULT_AS_OF, run_id)
     return fact
+
+
+def incremental_silver_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the delivered lines into bronze and refresh silver from the changed
+    rows only; rows added and removed per silver table."""
+    wh, _ = _silver_run(spark, source_dir)
+    run_id = new_run_id()
+    delivery.deliver_bronze(wh, read_extract_lines(spark, source_dir), run_id)
+    return delivery.refresh_silver(wh, run_id, DEFAULT_AS_OF)
+
+
+def apply_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the delivered lines through all layers of an existing warehouse;
+    the updated sales fact."""
+    wh, _ = _silver_run(spark, source_dir)
+    return delivery.apply_delivery(wh, read_extract_lines(spark, source_dir), new_run_id(), DEFAULT_AS_OF)
+
+
+def publish_layers(spark: SparkSession, source_dir: str, database_prefix: str = "ridgeline") -> DataFrame:
+    """Build the warehouse, publish it in the catalog as ``<prefix>_bronze``,
+    ``_silver`` and ``_gold``, and describe what stands under those names.
+
+    Runs of one session share a folder, so that a later one switches the gold
+    views in one step.
+    """
+    wh, run_id = Warehouse(spark, f"{checkpoint_dir(spark)}/published"), new_run_id()
+    R.raise_on_failure(R.load_bronze_copy(wh, read_raw_tables(spark, source_dir), run_id))
+    R.raise_on_failure(R.load_silver(wh, R.read_layer(wh, "bronze", RAW_TABLES, run_id), run_id, DEFAULT_AS_OF))
+    R.raise_on_failure(R.publish_gold(wh, run_id))
+    R.publish_run(wh, run_id, database_prefix)
+    return R.catalogue(spark, database_prefix)
+
+
+def sales_mart(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The star schema as one wide stored table with readable product names."""
+    tables = dict(silver_tables(spark, source_dir))
+    tables["crm_prd_info"] = silver.silver_products(read_raw(spark, source_dir, "crm_prd_info"), DEFAULT_AS_OF, carry_name=True)
+    wh, run_id = _fresh(spark)
+    R.raise_on_failure(R.load_layer(wh, "gold", {"sales_mart": gold.sales_mart(tables)}, run_id))
+    return wh.read("gold", "sales_mart", run_id)

@@ -125,6 +125,19 @@ def fact_sales(sales: DataFrame, dim_cust: DataFrame, dim_prod: DataFrame, carry
     )
 
 
+#: Dimension columns of the wide sales table.
+MART_COLUMNS = [
+    *DIM_CUSTOMER_COLUMNS[1:-1], "product_id", "product_number", "product_name",
+    "category", "subcategory", "maintenance", "cost", "product_line",
+]
+
+
+def sales_mart(silver: Mapping[str, DataFrame]) -> DataFrame:
+    """One wide row per fact row, with the details of its customer and product
+    instead of their keys.  Product names are as good as those in ``silver``."""
+    return build_gold(silver, MART_COLUMNS)["fact_sales"].drop("customer_key", "product_key")
+
+
 def build_gold(silver: Mapping[str, DataFrame], carry: Sequence[str] = ()) -> dict[str, DataFrame]:
     """The three gold tables from the silver tables, the fact with the
     dimension columns named in ``carry``."""

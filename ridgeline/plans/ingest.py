@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridgeline.plans.refresh import load_layer
-from ridgeline.sources.delimited import accepted_rows, classify_lines, rejected_lines
+from ridgeline.plans.refresh import load_layer, raise_on_failure
+from ridgeline.sources.delimited import accepted_rows, classify_lines, named_extract, read_line_files, rejected_lines
 from ridgeline.sources.schemas import RAW_TABLES
 from ridgeline.sources.storage import Warehouse
 
@@ -44,14 +44,33 @@ def load_bronze(wh: Warehouse, lines: DataFrame, run_id: str) -> DataFrame:
     stage (each write a new version, audited; a failed write keeps the
     previous version).  Returns rows loaded and rejected per table.
     """
-    stage = load_layer(wh, "staging", {"extract_lines": classify_lines(lines)}, run_id)
-    if stage and stage[-1].status != "success":
-        raise RuntimeError(stage[-1].error)
+    return load_counts(load_classified(wh, classify_lines(lines), run_id))
+
+
+def load_folder(wh: Warehouse, folder: str, run_id: str) -> DataFrame:
+    """Full load of the six bronze tables from the files under ``folder``.
+
+    Returns ``file_path, table_name, rows_loaded, rows_rejected`` of every file
+    that has a line; all lines of a file named like no extract are rejected.
+    """
+    lines = read_line_files(wh.spark, folder)
+    table = named_extract(F.col("file_path"))
+    staged = load_classified(wh, classify_lines(lines, table), run_id)
+    counts = staged.groupBy("file_path").agg(F.count(F.when(F.col("reason").isNull(), 1)).alias("_good"), F.count("reason").alias("_bad"))
+    return lines.select("file_path").distinct().join(counts, "file_path", "left").select(
+        "file_path",
+        table.alias("table_name"),
+        F.coalesce("_good", F.lit(0)).cast("bigint").alias("rows_loaded"),
+        F.coalesce("_bad", F.lit(0)).cast("bigint").alias("rows_rejected"),
+    )
+
+
+def load_classified(wh: Warehouse, classified: DataFrame, run_id: str) -> DataFrame:
+    """Store classified lines, load the bronze tables and the quarantine from
+    them, and return them."""
+    raise_on_failure(load_layer(wh, "staging", {"extract_lines": classified}, run_id))
     staged = wh.read("staging", "extract_lines", run_id)
     tables = {t: accepted_rows(staged, t) for t in RAW_TABLES}
     tables["quarantine"] = rejected_lines(staged)
-    results = load_layer(wh, "bronze", tables, run_id)
-    for r in results:
-        if r.status != "success":
-            raise RuntimeError(f"bronze.{r.table_name} failed: {r.error}")
-    return load_counts(staged)
+    raise_on_failure(load_layer(wh, "bronze", tables, run_id))
+    return staged

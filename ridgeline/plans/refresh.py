@@ -231,15 +231,30 @@ def refresh_warehouse(
 
 
 def publish_run(wh: Warehouse, run_id: str, database_prefix: str) -> list[str]:
-    """Point the catalog tables of every layer at this run's versions
-    (bronze, silver and gold), gold last so that the fact and both
-    dimensions switch together after the layers they read."""
+    """Publish this run's tables in the catalog: bronze and silver as tables,
+    then the fact and both dimensions as views that switch together."""
     names = []
-    for layer, tables in (("bronze", RAW_TABLES), ("silver", RAW_TABLES), ("gold", GOLD_TABLES)):
-        for t in tables:
+    for layer in ("bronze", "silver"):
+        for t in RAW_TABLES:
             if wh.path_for_run(layer, t, run_id) is not None:
                 names.append(wh.publish(layer, t, database_prefix, run_id))
-    return names
+    return names + wh.publish_together("gold", GOLD_SCHEMAS, database_prefix, run_id)
+
+
+def catalogue(spark: SparkSession, database_prefix: str) -> DataFrame:
+    """Every column of the published tables and views, read by their names:
+    ``layer, object_name, object_type, column_name, position, data_type, row_count``."""
+    rows = []
+    for layer, tables in (("bronze", RAW_TABLES), ("silver", RAW_TABLES), ("gold", GOLD_TABLES)):
+        for name in tables:
+            table = spark.table(f"`{database_prefix}_{layer}`.`{name}`")
+            kind, n = "view" if layer == "gold" else "table", table.count()
+            rows += [(layer, name, kind, f.name, k, f.dataType.simpleString(), n) for k, f in enumerate(table.schema, 1)]
+    return spark.createDataFrame(
+        rows,
+        "layer string, object_name string, object_type string, column_name string, "
+        "position int, data_type string, row_count bigint",
+    )
 
 
 def audit_rows(wh: Warehouse, run_id: str) -> DataFrame:

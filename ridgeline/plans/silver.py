@@ -79,21 +79,28 @@ def customers_as_of(raw: DataFrame, date: dt.date, as_of: dt.datetime) -> DataFr
     return keep_first(known, ["cst_id"], newest).select(*clean_customer_columns(), load_time(as_of).alias("dwh_create_date"))
 
 
-def silver_products(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
-    """Product versions: split the raw key into category id (characters 1-5,
-    dashes to underscores) and product number (characters 7 on), default a
-    missing cost to 0, decode the line, and rebuild end dates from the next
-    version's start.  The delivered name and end date are not carried."""
+def product_key_parts(key: Column) -> tuple[Column, Column]:
+    """Category id (characters 1-5, dashes to underscores) and product number
+    (characters 7 on) of a raw product key."""
+    return F.replace(F.substring(key, 1, 5), F.lit("-"), F.lit("_")), F.substring(key, 7, 1 << 30)
+
+
+def silver_products(raw: DataFrame, as_of: dt.datetime, carry_name: bool = False) -> DataFrame:
+    """Product versions: split the raw key into category id and product number,
+    default a missing cost to 0, decode the line, and rebuild end dates from the next
+    version's start.  The delivered end date is not carried, and the name only
+    with ``carry_name``, without spaces around it."""
     order = [F.col(c).asc_nulls_first() for c in
              ("prd_start_dt", "prd_id", "prd_nm", "prd_cost", "prd_line", "prd_end_dt", "prd_key")]
     ended = validity_end_date(
         raw, text_key(F.col("prd_key")), order, F.col("prd_start_dt"), "_rl_end"
     )
+    category, number = product_key_parts(F.col("prd_key"))
     return ended.select(
         "prd_id",
-        F.replace(F.substring("prd_key", 1, 5), F.lit("-"), F.lit("_")).alias("cat_id"),
-        F.substring("prd_key", 7, 1 << 30).alias("prd_key"),
-        F.lit(None).cast("string").alias("prd_nm"),
+        category.alias("cat_id"),
+        number.alias("prd_key"),
+        (F.trim("prd_nm") if carry_name else F.lit(None).cast("string")).alias("prd_nm"),
         F.coalesce(F.col("prd_cost"), F.lit(0)).alias("prd_cost"),
         decode_codes(F.col("prd_line"), PRODUCT_LINE, "unknown").alias("prd_line"),
         F.col("prd_start_dt").cast("date").alias("prd_start_dt"),
@@ -132,11 +139,21 @@ def silver_categories(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     return raw.select("id", "cat", "subcat", "maintenance", load_time(as_of).alias("dwh_create_date"))
 
 
+def location_number(cid: Column) -> Column:
+    """The customer number of a location: every dash dropped."""
+    return F.replace(cid, F.lit("-"), F.lit(""))
+
+
+def demographics_number(cid: Column) -> Column:
+    """The customer number of a demographics row: a leading NAS dropped once."""
+    return strip_prefix(cid, "NAS")
+
+
 def silver_locations(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Customer locations: drop every dash from the customer number and
     standardize the country."""
     return raw.select(
-        F.replace(F.col("cid"), F.lit("-"), F.lit("")).alias("cid"),
+        location_number(F.col("cid")).alias("cid"),
         standardize_values(F.col("cntry"), COUNTRY, "Unknown").alias("cntry"),
         load_time(as_of).alias("dwh_create_date"),
     )
@@ -148,7 +165,7 @@ def silver_demographics(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     bdate = F.col("bdate")
     in_range = (bdate >= F.lit(BIRTHDATE_FLOOR)) & (bdate <= F.lit(as_of.date()))
     return raw.select(
-        strip_prefix(F.col("cid"), "NAS").alias("cid"),
+        demographics_number(F.col("cid")).alias("cid"),
         F.when(in_range, bdate).alias("bdate"),
         decode_synonyms(F.col("gen"), ERP_GENDER, "Unknown").alias("gen"),
         load_time(as_of).alias("dwh_create_date"),

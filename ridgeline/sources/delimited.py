@@ -35,16 +35,19 @@ _TIMESTAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder`` as a delivery: ``line_id,
-    file_path, line_no, line``.
+    file_path, line_no, line``, with paths relative to ``folder``.
 
     Large files are read in blocks by many tasks.  Lines are numbered within
     their block, and the lines of the blocks before it are added.  The lines are
     stored once, so that a second reading cannot number them differently.
     """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = stored(
         spark.read.text(folder, recursiveFileLookup=True).select(
             F.monotonically_increasing_id().alias("line_id"),
-            F.col("_metadata.file_path").alias("file_path"),
+            F.ltrim(F.substring_index(path, root, -1), F.lit("/")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_rl_block"),
             F.col("value").alias("line"),
         )
@@ -71,6 +74,13 @@ def extract_table(file_path: Column) -> Column:
     return expr
 
 
+def named_extract(file_path: Column) -> Column:
+    """Target table of a file that bears exactly the name of an extract, with or
+    without a number (``cust_info.csv``, ``cust_info_0000.csv``); else null."""
+    name = F.regexp_extract(file_path, r"([^/]*?)(_[0-9]+)?\.csv$", 1)
+    return F.element_at(F.create_map(*[F.lit(v) for pair in EXTRACT_FILES.items() for v in pair]), name)
+
+
 def _field(i: int) -> Column:
     return F.nullif(F.try_element_at(F.col("fields"), F.lit(i + 1)), F.lit(""))
 
@@ -138,16 +148,16 @@ def typed_columns(table: str) -> list[Column]:
     return out
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, table: Column | None = None) -> DataFrame:
     """Data lines of known extracts with ``table_name``, their split
     ``fields`` and the rejection ``reason`` (null when accepted).
 
     Header lines (line 1 of a file) and empty lines are left out.  Lines of a
     file that fits no extract have no table and the reason ``unknown_file``.
+    ``table`` tells the target of a line, by default ``extract_table``.
     """
-    table = extract_table(F.col("file_path"))
     data = (
-        lines.withColumn("table_name", table)
+        lines.withColumn("table_name", extract_table(F.col("file_path")) if table is None else table)
         .filter((F.col("line_no") != 1) & (F.col("line") != ""))
         .withColumn("fields", F.split(F.col("line"), ",", -1))
     )

@@ -19,11 +19,12 @@ from __future__ import annotations
 import datetime as dt
 import time
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, status string, row_count bigint, "
@@ -120,11 +121,12 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).parquet(*latest.values())
 
-    def latest_common_run(self, layer: str, names: Sequence[str]) -> str | None:
-        """Newest run id for which every table in ``names`` is committed."""
+    def latest_common_run(self, layer: str, names: Sequence[str], before: str | None = None) -> str | None:
+        """Newest run id for which every table in ``names`` is committed,
+        among the runs older than ``before`` if given."""
         common = None
         for n in names:
-            runs = {r for r, _ in self.committed(layer, n)}
+            runs = {r for r, _ in self.committed(layer, n) if before is None or r < before}
             common = runs if common is None else common & runs
         return max(common) if common else None
 
@@ -132,7 +134,8 @@ class Warehouse:
     def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> WriteResult:
         """Write ``df`` as a new version of ``layer.name`` and report the
         outcome; the row count is observed during the write itself."""
-        path = f"{self.table_dir(layer, name)}/v={run_id}.{uuid.uuid4().hex[:8]}"
+        # the letter keeps Spark from reading the version as a number
+        path = f"{self.table_dir(layer, name)}/v={run_id}.a{uuid.uuid4().hex[:8]}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         start = time.monotonic()
         try:
@@ -161,6 +164,46 @@ class Warehouse:
             self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
         return f"{database}.{name}"
 
+    def publish_together(self, layer: str, schemas: Mapping[str, str], database_prefix: str, run_id: str) -> list[str]:
+        """Expose tables of one run as views ``<prefix>_<layer>.<name>`` that
+        switch to a later run in one step.
+
+        The views read the versions that the small table
+        ``<prefix>_releases.<layer>`` lists, and publishing another run changes
+        the location of that one table.  Only a warehouse under another root
+        needs new views.
+        """
+        spark, database, releases = self.spark, f"{database_prefix}_{layer}", f"`{database_prefix}_releases`.`{layer}`"
+        versions = []
+        for name in schemas:
+            path = self.path_for_run(layer, name, run_id)
+            if path is None:
+                raise FileNotFoundError(f"run {run_id} has not committed {layer}.{name} under {self.root}")
+            versions.append((name, path.rsplit("v=", 1)[1]))
+        release = f"{self.root}/_releases/{layer}-{uuid.uuid4().hex[:8]}"
+        spark.createDataFrame(versions, "table_name string, version string").coalesce(1).write.parquet(release)
+
+        for created in (database, f"{database_prefix}_releases"):
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{created}`")
+        if spark.catalog.tableExists(releases):
+            spark.sql(f"ALTER TABLE {releases} SET LOCATION '{release}'")
+            spark.sql(f"REFRESH TABLE {releases}")
+        else:
+            spark.sql(f"CREATE TABLE {releases} USING parquet LOCATION '{release}'")
+        for name, ddl in schemas.items():
+            view = f"`{database}`.`{name}`"
+            if spark.catalog.tableExists(view):
+                known = {r.key: r.value for r in spark.sql(f"SHOW TBLPROPERTIES {view}").collect()}
+                if known.get("warehouse") == self.root:
+                    continue
+            columns = ", ".join(f"`{c}`" for c in StructType.fromDDL(ddl).names)
+            spark.sql(
+                f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ('warehouse' = '{self.root}') AS "
+                f"SELECT {columns} FROM parquet.`{self.table_dir(layer, name)}` "
+                f"WHERE v = (SELECT version FROM {releases} WHERE table_name = '{name}')"
+            )
+        return [f"{database}.{name}" for name in schemas]
+
     # -- audit -------------------------------------------------------------
     def append_audit(self, run_id: str, results: Iterable[WriteResult]) -> None:
         """Append audit rows to the stored audit table."""
