@@ -8,10 +8,11 @@ hold passages of a benchmark; what is left is encoded to token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridgeline.llm import jobs
 from ridgeline.llm.benchmark_overlap import without_overlap
-from ridgeline.llm.common import without_ids
+from ridgeline.llm.common import ROW, numbered, without_ids
 from ridgeline.llm.exact_duplicates import exact_duplicates
 from ridgeline.llm.simhash import near_duplicates
 from ridgeline.llm.toxicity import fit_toxicity, without_toxic
@@ -25,14 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return without_ids(docs, exact_duplicates(docs).filter("not kept")).select(docs.columns)
+    """One row of each group of equal texts, whatever the ids."""
+    rows = numbered(docs)
+    return without_ids(rows, exact_duplicates(rows, row_col=ROW).filter("not kept"), ROW).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that of the smallest id, of each group of near duplicates."""
-    groups = near_duplicates(docs, jobs.SHINGLE_WORDS, jobs.MOST_BITS)
-    return without_ids(docs, groups.filter("doc_id != component_id")).select(docs.columns)
+    """One row, that of the smallest id, of each group of near duplicates; a row
+    without an id stays only where no other does."""
+    rows = numbered(docs)
+    groups = near_duplicates(rows, jobs.SHINGLE_WORDS, jobs.MOST_BITS, id_col=ROW).join(rows.select(ROW, "doc_id"), ROW).checkpoint()
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    first = groups.groupBy("component_id").agg(F.min(place).alias("first")).select(f"first.{ROW}")
+    return without_ids(rows, groups.join(first, ROW, "left_anti"), ROW).select(docs.columns)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -6,7 +6,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators.joins import checked_broadcast
-from ridgeline.runtime import checkpoint_dir
+from ridgeline.runtime import checkpoint_dir, scratch_path
+
+#: Name of the row numbers that ``numbered`` adds.
+ROW = "_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for every row (``ROW``), whatever the ids.
+
+    The rows are written once with their numbers.  Were they numbered anew on
+    every read, a different split of the input could give a row another number.
+    """
+    spark, rows = docs.sparkSession, docs.withColumn(ROW, F.monotonically_increasing_id())
+    path = scratch_path(spark, "numbered")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def without_ids(docs: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> DataFrame:
