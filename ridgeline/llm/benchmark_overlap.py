@@ -15,6 +15,7 @@ of their own length.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.llm.common import ROW, numbered
 from ridgeline.llm.words import LOWER, rolled, slices, split_units, windows_of, word_rule
 
 #: Words of one hash; smaller than a window.
@@ -141,7 +143,7 @@ def item_blocks(items: DataFrame, item_col: str, text_col: str, block_chars: int
 def benchmark_overlap(
     docs: DataFrame, items: DataFrame, window: int, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", block_chars: int = BLOCK_CHARS
 ) -> DataFrame:
-    """One row per document id: ``id_col, n_words, spans, items``.
+    """One row per row of ``docs``: ``id_col, n_words, spans, items``.
 
     ``spans`` are the hit words, as sorted (first, end) positions that do not
     overlap; ``items`` are the ids of the benchmark items that occur.  Null
@@ -150,7 +152,11 @@ def benchmark_overlap(
     """
     context = docs.sparkSession.sparkContext
     id_type = docs.schema[id_col].dataType.simpleString()
-    schema = f"`{id_col}` {id_type}, n_words bigint, spans array<struct<first:bigint,end:bigint>>, items array<bigint>"
+    blocks = item_blocks(items, item_col, item_text_col, block_chars)
+    first, second = next(blocks), next(blocks, None)
+    # the results of several blocks meet by row, as ids may repeat or be null
+    rows = docs.select(id_col, text_col).withColumn(ROW, F.lit(0).cast("bigint")) if second is None else numbered(docs.select(id_col, text_col))
+    schema = f"`{id_col}` {id_type}, {ROW} bigint, n_words bigint, spans array<struct<first:bigint,end:bigint>>, items array<bigint>"
     kinds = [pa.int64(), pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), pa.list_(pa.int64())]
 
     def search(ids: list[int], texts: list[str]) -> DataFrame:
@@ -160,21 +166,20 @@ def benchmark_overlap(
             for batch in slices(batches):
                 n_words, spans, found = block.value.scan(batch.column(1))
                 spans = [[{"first": a, "end": b} for a, b in own] for own in spans]
-                yield pa.record_batch([batch.column(0), *map(pa.array, (n_words, spans, found), kinds)], [id_col, "n_words", "spans", "items"])
+                yield pa.record_batch([batch.column(0), batch.column(2), *map(pa.array, (n_words, spans, found), kinds)], [id_col, ROW, "n_words", "spans", "items"])
 
-        return docs.select(id_col, text_col).mapInArrow(run, schema)
+        return rows.mapInArrow(run, schema)
 
-    results = [search(ids, texts) for ids, texts in item_blocks(items, item_col, item_text_col, block_chars)]
-    if len(results) == 1:
-        return results[0]
+    every = search(*first)
+    if second is None:
+        return every.drop(ROW)
 
-    every = results[0]
-    for more in results[1:]:
-        every = every.unionByName(more)
-    gathered = every.groupBy(id_col).agg(
+    for ids, texts in chain([second], blocks):
+        every = every.unionByName(search(ids, texts))
+    gathered = every.groupBy(ROW, id_col).agg(
         F.max("n_words").alias("n_words"), F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"), F.array_distinct(F.flatten(F.collect_list("items"))).alias("items")
     )
-    return gathered.withColumn("spans", F.expr(MERGED_SPANS))
+    return gathered.withColumn("spans", F.expr(MERGED_SPANS)).drop(ROW)
 
 
 #: Sorted spans, those that overlap or touch joined to one.

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from ridgeline.llm.benchmark_overlap import benchmark_overlap
 
@@ -48,3 +49,11 @@ def test_empty_benchmark_and_documents(docs, no_docs, items):
     none = benchmark_overlap(docs, items.limit(0), 10)
     assert none.count() == docs.count() and none.filter("size(items) > 0 or size(spans) > 0").count() == 0
     assert benchmark_overlap(no_docs, items, 10).count() == 0
+
+
+def test_rows_do_not_depend_on_the_number_of_blocks(spark, items):
+    # made up for the test: repeated and missing ids with different texts
+    rows = [(1, "one two three"), (1, "x and one two three"), (1, "one two three"), (None, "nothing here"), (None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    one, many = (benchmark_overlap(docs, items, 10, block_chars=n).withColumn("items", F.array_sort("items")).collect() for n in (16_000_000, 5))
+    assert len(many) == len(rows) and sorted(map(str, one)) == sorted(map(str, many))
