@@ -44,10 +44,10 @@ def hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Block:
     """The windows of some benchmark items."""
 
-    def __init__(self, ids: list[int], texts: pa.Array, window: int):
+    def __init__(self, ids: list[int | None], texts: pa.Array, window: int):
         words, starts = hashed_words(texts)
         self.window = window
-        self.ids = np.array(ids)
+        self.ids = ids
         of = np.repeat(np.arange(len(ids)), np.diff(starts))
         sizes = np.diff(starts)
         self.lookup: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -105,7 +105,8 @@ class Block:
         found: list[list[int]] = [[] for _ in range(n_texts)]
         pairs = np.unique(np.stack([np.concatenate(owners), np.concatenate(items)]), axis=1)
         for d, k in zip(*pairs.tolist()):
-            found[d].append(int(self.ids[k]))
+            if self.ids[k] is not None:
+                found[d].append(self.ids[k])
         return np.diff(starts), spans, found
 
 
@@ -126,10 +127,10 @@ def member(values: np.ndarray, known: np.ndarray) -> np.ndarray:
     return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
 
 
-def item_blocks(items: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[tuple[list[int], list[str]]]:
+def item_blocks(items: DataFrame, item_col: str, text_col: str, block_chars: int) -> Iterator[tuple[list[int | None], list[str]]]:
     """Ids and texts of the benchmark, about ``block_chars`` characters at a time; one block at least."""
     ids, texts, size = [], [], 0
-    wanted = items.select(F.col(item_col).cast("bigint"), text_col).dropna()
+    wanted = items.select(F.col(item_col).cast("bigint"), text_col).filter(F.col(text_col).isNotNull())
     for item_id, text in wanted.toLocalIterator():
         if ids and size + len(text) > block_chars:
             yield ids, texts
@@ -146,8 +147,9 @@ def benchmark_overlap(
     """One row per row of ``docs``: ``id_col, n_words, spans, items``.
 
     ``spans`` are the hit words, as sorted (first, end) positions that do not
-    overlap; ``items`` are the ids of the benchmark items that occur.  Null
-    texts have no words; items without words, or without an id, hit nothing.
+    overlap; ``items`` are the ids of the benchmark items that occur.  Items
+    without an id give spans but no entry in ``items``.  Null texts have no
+    words; items without words hit nothing.
     With an empty benchmark every document is returned without hits.
     """
     context = docs.sparkSession.sparkContext
@@ -159,7 +161,7 @@ def benchmark_overlap(
     schema = f"`{id_col}` {id_type}, {ROW} bigint, n_words bigint, spans array<struct<first:bigint,end:bigint>>, items array<bigint>"
     kinds = [pa.int64(), pa.list_(pa.struct([("first", pa.int64()), ("end", pa.int64())])), pa.list_(pa.int64())]
 
-    def search(ids: list[int], texts: list[str]) -> DataFrame:
+    def search(ids: list[int | None], texts: list[str]) -> DataFrame:
         block = context.broadcast(Block(ids, pa.array(texts, pa.large_string()), window))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +197,7 @@ def without_overlap(docs: DataFrame, items: DataFrame, window: int, text_col: st
     """The rows of ``docs``, with all their columns, that share no window with a benchmark item."""
     at, schema = docs.columns.index(text_col), docs.schema
 
-    def clean(docs: DataFrame, ids: list[int], texts: list[str]) -> DataFrame:
+    def clean(docs: DataFrame, ids: list[int | None], texts: list[str]) -> DataFrame:
         block = docs.sparkSession.sparkContext.broadcast(Block(ids, pa.array(texts, pa.large_string()), window))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

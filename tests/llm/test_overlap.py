@@ -7,7 +7,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from ridgeline.llm.benchmark_overlap import benchmark_overlap
+from ridgeline.llm.benchmark_overlap import benchmark_overlap, without_overlap
 
 
 def words(text: str | None) -> list[str]:
@@ -57,3 +57,12 @@ def test_rows_do_not_depend_on_the_number_of_blocks(spark, items):
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
     one, many = (benchmark_overlap(docs, items, 10, block_chars=n).withColumn("items", F.array_sort("items")).collect() for n in (16_000_000, 5))
     assert len(many) == len(rows) and sorted(map(str, one)) == sorted(map(str, many))
+
+
+def test_items_without_an_id_are_searched(spark):
+    # made up for the test
+    items = spark.createDataFrame([(None, "one two three"), (5, "four five"), (6, None)], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "and one two three"), (2, "one two three four five"), (3, "six")], "doc_id bigint, text string")
+    got = {r.doc_id: (sum(s.end - s.first for s in r.spans), r["items"]) for r in benchmark_overlap(docs, items, 10).collect()}
+    assert got == {1: (3, []), 2: (5, [5]), 3: (0, [])}
+    assert [r.doc_id for r in without_overlap(docs, items, 10).collect()] == [3]
