@@ -26,6 +26,9 @@ from ridgeline.operators.joins import checked_broadcast
 from ridgeline.runtime import checkpoint_dir
 
 PIECES = 16
+#: Characters below which a line repeats only an equal one: in a short line a
+#: single character, such as a digit, makes another line.
+EXACT_BELOW = 10
 
 
 def tail(text: Column, n: Column) -> Column:
@@ -89,11 +92,12 @@ def near_lines(lines: DataFrame) -> DataFrame:
     return pairs.filter(F.levenshtein("line", "kept_line") <= 1).select("line", "first")
 
 
-def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", exact_below: int = EXACT_BELOW) -> DataFrame:
     """One row per document: ``id_col, n_lines, n_removed, text``.
 
     A line is removed when the same line, or one within one edit, stands
-    earlier: in a document of smaller id, or above it.  Blanks around a line do
+    earlier: in a document of smaller id, or above it.  The edit is allowed only
+    where both lines have ``exact_below`` characters or more.  Blanks around a line do
     not count; blank lines stay.  Null texts stay null and have no lines.  Rows
     that repeat an id count as one document; rows without an id are left out.
     """
@@ -103,7 +107,7 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     every = known.select("_id", F.posexplode(split).alias("no", "raw")).select(F.struct("_id", "no").alias("at"), F.trim("raw").alias("line"))
     lines = every.filter("line != ''")
 
-    repeats = near_lines(lines).select(F.col("first").alias("at")).checkpoint()
+    repeats = near_lines(lines.filter(F.length("line") >= exact_below)).select(F.col("first").alias("at")).checkpoint()
     # blank lines each count as a line of their own
     content = F.when(F.col("line") == "", F.concat_ws("/", "at._id", "at.no")).otherwise(F.concat(F.lit("="), "line"))
     first = every.groupBy(F.unhex(F.md5(content)).alias("content")).agg(F.min("at").alias("at")).select("at")

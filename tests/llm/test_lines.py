@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from ridgeline.llm.line_duplicates import without_repeated_lines
 
 
@@ -14,7 +16,7 @@ def within_one_edit(a: str, b: str) -> bool:
     return a[k:] == b[k + 1 :] or len(a) == len(b) and a[k + 1 :] == b[k + 1 :]
 
 
-def expected(rows):
+def expected(rows, exact_below):
     seen, out = [], {}
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
         if text is None:
@@ -23,7 +25,7 @@ def expected(rows):
         lines, kept = text.split("\n"), []
         for raw in lines:
             line = raw.strip(" ")
-            if line and any(within_one_edit(line, other) for other in seen):
+            if line and any(line == other or min(len(line), len(other)) >= exact_below and within_one_edit(line, other) for other in seen):
                 seen.append(line)
                 continue
             if line:
@@ -33,7 +35,8 @@ def expected(rows):
     return out
 
 
-def test_lines_match_all_comparisons(spark, no_docs):
+@pytest.mark.parametrize("exact_below", [0, 10, 21])
+def test_lines_match_all_comparisons(spark, no_docs, exact_below):
     base = ["All rights reserved 2024", "a", "", "ab", "Page 1 of 20", "naïve café line", "x" * 200, "the end of the page", "aXb", "abab abab"]
     rows, k = [], 0
     for line in base:  # made up for the test: every line again with one character changed, added or left out
@@ -44,6 +47,11 @@ def test_lines_match_all_comparisons(spark, no_docs):
             k += 1
     rows += [(500, None), (501, ""), (502, "\n\n"), (503, "a\na\nb")]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")
-    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in without_repeated_lines(docs).collect()}
-    assert got == expected(rows)
+    got = {r.doc_id: (r.n_lines, r.n_removed, r.text) for r in without_repeated_lines(docs, exact_below=exact_below).collect()}
+    assert got == expected(rows, exact_below)
     assert without_repeated_lines(no_docs).count() == 0
+
+
+def test_short_lines_that_differ_stay(spark):
+    docs = spark.createDataFrame([(1, "3\n7\nTi.\nTo.\n7")], "doc_id bigint, text string")
+    assert without_repeated_lines(docs).first().text == "3\n7\nTi.\nTo."
