@@ -1,10 +1,10 @@
 """Quality scores by a support-vector machine on naive-Bayes features.
 
-What tells edited prose from junk is its form, so words are first reduced to
-it: runs of capitals, small letters and digits become one sign each,
-punctuation stays, and a word equal to the one before it is marked as a repeat.
-Features are the sequences of one to three forms that a text contains.  Each is
-scaled by the log ratio of its frequency in good and bad texts, and a linear
+Features are the words and pairs of words that a text contains, in small
+letters, and the sequences of one to three word forms.  In a form, runs of
+capitals, small letters and digits become one sign each, punctuation stays, and
+a word equal to the one before it is marked as a repeat; forms tell junk whose
+words no label has shown.  Each feature is scaled by the log ratio of its frequency in good and bad texts, and a linear
 classifier with hinge loss is fitted by dual coordinate descent.
 """
 
@@ -21,13 +21,14 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from ridgeline.llm.common import labelled_sample
-from ridgeline.llm.words import BLANKS, rolled, slices, split_units, windows_of, word_rule
+from ridgeline.llm.words import BLANKS, LOWER, rolled, slices, split_units, windows_of, word_rule
 
 #: Labelled documents of each class that the model is fitted on.
 SAMPLE = 10_000
-#: Feature numbers (a power of two) and the longest sequence of forms.
-FEATURES = 1 << 18
-LONGEST = 3
+#: Feature numbers of forms and of words, and the longest sequence of each.
+FORM_FEATURES, WORD_FEATURES = 1 << 18, 1 << 20
+FEATURES = FORM_FEATURES + WORD_FEATURES
+LONGEST_FORMS, LONGEST_WORDS = 3, 2
 RULE = word_rule(BLANKS)
 REPEAT = np.uint64(xxhash.xxh3_64_intdigest(b"repeat"))
 
@@ -61,12 +62,15 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     same[starts[:-1][starts[:-1] < starts[1:]]] = False
     each[same] = REPEAT
     text = np.repeat(np.arange(len(texts)), np.diff(starts))
+    lowered = split_units(texts, RULE, LOWER)
+    plain = np.fromiter(map(xxhash.xxh3_64_intdigest, lowered.distinct.to_pylist()), np.uint64, len(lowered.distinct))[lowered.index]
     found = [np.empty(0, np.int64)]
-    for n in range(1, LONGEST + 1):
-        hashes = rolled(each, n)
-        inside = windows_of(starts, n, len(hashes))
-        number = (hashes[inside] % np.uint64(FEATURES)).astype(np.int64)
-        found.append(pd.unique(text[: len(hashes)][inside] * FEATURES + number))
+    for units, longest, first, size in ((each, LONGEST_FORMS, 0, FORM_FEATURES), (plain, LONGEST_WORDS, FORM_FEATURES, WORD_FEATURES)):
+        for n in range(1, longest + 1):
+            hashes = rolled(units, n)
+            inside = windows_of(starts, n, len(hashes))
+            number = (hashes[inside] % np.uint64(size)).astype(np.int64) + first
+            found.append(pd.unique(text[: len(hashes)][inside] * FEATURES + number))
     pairs = np.unique(np.concatenate(found))
     return pairs // FEATURES, pairs % FEATURES
 
@@ -110,8 +114,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     if good.all() or not good.any():
         return Scorer(np.zeros(FEATURES), np.zeros(FEATURES), 0.0 if not len(good) else 1.0 if good[0] else -1.0)
     counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side]), minlength=FEATURES) + 1.0 for side in (True, False)]
-    ratio = np.log((counts[0] / counts[0].sum()) / (counts[1] / counts[1].sum()))
-    ratio[counts[0] + counts[1] < 5] = 0  # seen fewer than three times
+    seen = counts[0] + counts[1] >= 5  # three times or more
+    shares = [c / max(c[seen].sum(), 1) for c in counts]
+    ratio = np.where(seen, np.log(shares[0] / shares[1]), 0)
     weights, bias = hinge_weights(rows, good, ratio)
     return Scorer(ratio, weights * ratio, bias)
 

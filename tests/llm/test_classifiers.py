@@ -62,3 +62,14 @@ def test_languages(stored, docs, no_docs):
     assert ((odd["lang_pred"] == "und") == letterless).all() and odd["score"].between(0, 1).all()
     assert predicted_languages(no_docs, names, prototypes).count() == 0
     assert {r.lang_pred for r in predicted_languages(docs, *language_prototypes(no_docs)).collect()} == {"und"}
+
+
+def test_quality_tells_texts_that_differ_only_in_their_words(spark):
+    rng = np.random.default_rng(2)
+    # made up for the test: two sets of words in sentences of one form
+    words = [["river", "stone", "garden", "letter", "winter", "bridge"], ["qzxv", "wkjt", "pfgh", "zzrk", "xcvb", "mnbq"]]
+    rows = [(k, " ".join(rng.permutation(words[k % 2])[:4]) + ".", 1 - k % 2) for k in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    scorer = fit_quality(docs.drop("quality"), docs.filter("doc_id < 100").select("doc_id", "quality"))
+    held = quality_scores(docs, scorer).join(docs.select("doc_id", "quality"), "doc_id").filter("doc_id >= 100")
+    assert held.filter("predicted = quality").count() == 100
