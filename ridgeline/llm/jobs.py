@@ -13,6 +13,9 @@ from ridgeline.llm import exact_duplicates as exact
 from ridgeline.llm import language, line_duplicates, quality, simhash, token_files, toxicity, word_bpe
 from ridgeline.llm.common import fold_of
 from ridgeline.llm.piece_counts import token_counts
+from ridgeline.llm.target_sampling import draw_like_target
+from ridgeline.llm.text_likelihood import text_scores
+from ridgeline.llm.whitening import whitened_embeddings
 from ridgeline.runtime import scratch_path
 
 #: Words of a shingle, and bits in which near duplicates may differ.
@@ -23,6 +26,10 @@ OVERLAP_WORDS = 10
 CONTEXT_TOKENS = 4096
 #: Id written after each document in token files.
 END_ID = 1
+#: Components that embeddings are whitened along.
+COMPONENTS = 4
+#: Share of the documents drawn, words that a document needs for it, and the seed.
+DRAWN_PERCENT, LEAST_WORDS, DRAW_SEED = 10, 20, 2024
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -95,3 +102,20 @@ def document_languages(spark: SparkSession, source_dir: str) -> DataFrame:
     docs, fold = table(spark, source_dir, "documents"), fold_of("doc_id", 5)
     names, prototypes = language.language_prototypes(docs.filter(fold != 0))
     return language.predicted_languages(docs, names, prototypes).select("doc_id", (fold == 0).alias("held_out"), "lang_pred", "score")
+
+
+def document_likelihoods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log likelihood of each document; a seventh of them is held out."""
+    held_out = F.coalesce(fold_of("doc_id", 7) == 2, F.lit(True))
+    scores = text_scores(table(spark, source_dir, "documents"), vocabulary("piece_bpe_32k.model"), ~held_out)
+    return scores.withColumn("held_out", ~F.col("learned")).select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each embedding along the four main components of all embeddings."""
+    return whitened_embeddings(table(spark, source_dir, "embeddings"), COMPONENTS)
+
+
+def documents_like_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like the benchmark's."""
+    return draw_like_target(table(spark, source_dir, "documents"), table(spark, source_dir, "benchmark"), DRAWN_PERCENT, LEAST_WORDS, DRAW_SEED)
