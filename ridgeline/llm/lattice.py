@@ -146,7 +146,7 @@ def expected_pieces(words: pa.Array, vocabulary: Vocabulary, weights: np.ndarray
 
 def fit_weights(words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np.ndarray:
     """Log weights of the pieces and of the end of a word, from the distinct
-    words in column ``key``.  The driver gets one number a piece."""
+    words in the only column.  The driver gets one number a piece."""
     spark = words.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
     weights = np.log(np.append(vocabulary.prior * 0.7, 0.3))
@@ -161,7 +161,7 @@ def fit_weights(words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np
             used = np.flatnonzero(counts)
             yield pa.record_batch([pa.array(np.append(used, -1)), pa.array(np.append(counts[used], float(n)))], ["piece", "n"])
 
-        sums = words.select("key").mapInArrow(run, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
+        sums = words.mapInArrow(run, "piece bigint, n double").groupBy("piece").agg(F.sum("n").alias("n")).collect()
         counts = np.append(vocabulary.prior * PRIOR, 1.0)
         for r in sums:
             counts[r["piece"]] += r["n"]

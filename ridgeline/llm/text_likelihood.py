@@ -16,8 +16,10 @@ discounts free goes to the units built from smaller ones.
 A text that the model has learned from is scored without its own counts, so
 its score compares with that of a new text.
 
-Texts are cut once, in chunks.  The distinct units of a chunk are counted and
-looked up by shuffles on the unit; no list of units passes through the driver.
+Texts are cut once, in chunks.  Each chunk deals its distinct units to buckets
+by their hash, a bucket counts its units over all chunks, and only counts that a
+chunk cannot know by itself go back to it.  No list of units passes through the
+driver.
 """
 
 from __future__ import annotations
@@ -28,6 +30,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -40,11 +43,15 @@ from ridgeline.runtime import scratch_path
 #: A word ends a phrase of each kind once in so many words; each divides the next.
 PHRASES = (8, 64)
 RULE = word_rule(BLANKS)
-UNITS = "chunk bigint, level int, place int, key binary, seen bigint, learned bigint, texts binary"
+#: Units that a bucket counts, on average; each stands once for every chunk that has it.
+BUCKET_UNITS = 1_000_000
 #: Stands for the end of a text among the words; no word is empty.
 END = b""
 
 
+COUNT_COLUMNS = "chunk bigint, level int, place int, count bigint, word binary"
+
+
 class Level(NamedTuple):
     """Units of one kind in the texts learned from: all, distinct ones, and the discount of a count."""
 
@@ -90,64 +97,124 @@ def begins_of(closed: np.ndarray) -> np.ndarray:
     return np.append(0, np.flatnonzero(closed)[:-1] + 1)
 
 
-def unit_rows(chunk: int, level: int, keys: pa.Array, units: np.ndarray, learn: np.ndarray) -> pa.RecordBatch:
-    """The distinct units of a chunk, and how often they stand there."""
-    n = len(keys)
-    counts = [np.bincount(units, minlength=n), np.bincount(units, learn, n).astype(np.int64)]
-    same = [pa.array(np.full(n, v, t)) for v, t in ((chunk, np.int64), (level, np.int32))]
-    return pa.record_batch([*same, pa.array(np.arange(n, dtype=np.int32)), keys, *map(pa.array, counts), pa.nulls(n, pa.binary())], schema=ROWS)
+class Units(NamedTuple):
+    """``places`` are the units of a chunk in their order, as places in the
+    distinct ``keys``; ``begins`` tells at which word each begins."""
+
+    places: np.ndarray
+    keys: pa.Array
+    hashes: np.ndarray
+    begins: np.ndarray
+
 
+def units_of(texts: dict[str, pa.Array]) -> list[Units]:
+    """The words of a chunk, then its phrases of each kind."""
+    words, keys = texts["words"].to_numpy(), texts["keys"]
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys.to_pylist()), np.uint64, len(keys))
+    closes = np.sum([hashes % np.uint64(size) == 0 for size in PHRASES], axis=0)
+    closes[-1] = len(PHRASES)  # the end of a text
+    found = [Units(words, keys, hashes, np.arange(len(words)))]
+    for level in range(1, len(PHRASES) + 1):
+        begins = begins_of(closes[words] >= level)
+        places, distinct = pd.factorize(phrase_hashes(hashes[words], begins))
+        found.append(Units(places, pa.array([h.tobytes() for h in distinct], pa.binary()), distinct, begins))
+    return found
 
-ROWS = pa.schema([("chunk", pa.int64()), ("level", pa.int32()), ("place", pa.int32()), ("key", pa.binary()), ("seen", pa.int64()), ("learned", pa.int64()), ("texts", pa.binary())])
+
+def learned_words(texts: dict[str, pa.Array]) -> np.ndarray:
+    """Whether the text of each word is one to learn from."""
+    return np.repeat(texts["learn"].to_numpy(zero_copy_only=False), np.diff(texts["starts"].to_numpy()))
 
 
 def cut_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each chunk of texts (id, text, whether to learn from it) its distinct
-    units, and one row with the texts as places among these units."""
+    """Chunks of texts (id, text, whether to learn from it) as places in their distinct words."""
     chunk = TaskContext.get().partitionId() << 32
     for batch in slices(batches):
         chunk += 1
         found = split_units(batch.column(1), RULE, LOWER)
         keys = [*found.distinct.to_pylist(), END]
-        words = np.insert(found.index, found.doc_starts[1:], len(keys) - 1)
+        words = np.insert(found.index, found.doc_starts[1:], len(keys) - 1).astype(np.int32)
         starts = found.doc_starts + np.arange(batch.num_rows + 1)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, keys), np.uint64, len(keys))
-        closes = np.sum([hashes % np.uint64(size) == 0 for size in PHRASES], axis=0, dtype=np.uint8)
-        closes[-1] = len(PHRASES)
-        learn = np.repeat(batch.column(2).to_numpy(zero_copy_only=False).astype(bool), np.diff(starts))
-        yield unit_rows(chunk, 0, pa.array(keys, pa.binary()), words, learn)
-        texts = {"ids": batch.column(0), "learn": batch.column(2), "starts": starts, "units0": words.astype(np.int32), "closes": closes[words]}
-        for level in range(1, len(PHRASES) + 1):
-            begins = begins_of(closes[words] >= level)
-            places, distinct = pd.factorize(phrase_hashes(hashes[words], begins))
-            yield unit_rows(chunk, level, pa.array([h.tobytes() for h in distinct], pa.binary()), places, learn[begins])
-            texts[f"units{level}"] = places.astype(np.int32)
-        own = packed({k: v if isinstance(v, pa.Array) else pa.array(v) for k, v in texts.items()})
-        yield pa.record_batch([pa.array([v], t) for v, t in zip([chunk, None, None, None, None, None, own], ROWS.types)], schema=ROWS)
-
-
-def scored_chunk(texts: dict[str, pa.Array], known: pa.Table, levels: list[Level]) -> dict[str, np.ndarray]:
-    """Scores of the texts of one chunk from the counts of its units."""
-    starts, learn, closes = (texts[k].to_numpy(zero_copy_only=False) for k in ("starts", "learn", "closes"))
-    level, place, count, spelled = (known.column(k).to_numpy() for k in ("level", "place", "count", "spelled"))
-    text = np.repeat(np.arange(len(learn)), np.diff(starts))
-    for k, own in enumerate(levels):
-        units = texts[f"units{k}"].to_numpy()
-        counts = np.zeros(int(units.max()) + 1)
+        own = {"ids": batch.column(0), "learn": batch.column(2), "starts": pa.array(starts), "words": pa.array(words), "keys": pa.array(keys, pa.binary())}
+        yield pa.record_batch([pa.array([chunk]), pa.array([len(keys) + len(words) // PHRASES[0]]), pa.array([packed(own)], pa.binary())], ["chunk", "units", "texts"])
+
+
+def dealt_units(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The distinct units of each chunk, dealt to ``buckets`` by their hash."""
+    for batch in batches:
+        for chunk, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            texts = unpacked(value.as_py())
+            learn = learned_words(texts)
+            for level, units in enumerate(units_of(texts)):
+                counts = np.bincount(units.places, learn[units.begins], len(units.keys)).astype(np.int64)
+                # the low bits of a hash tell where phrases end, so the high ones deal
+                bucket = ((units.hashes >> np.uint64(32)) % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
+                full = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
+                parts = [packed({"places": pa.array(own.astype(np.int32)), "learned": pa.array(counts[own]), "keys": units.keys.take(pa.array(own))}) for _, own in full]
+                n = len(full)
+                yield pa.record_batch([pa.array([k for k, _ in full], pa.int32()), pa.array(np.full(n, chunk)), pa.array(np.full(n, level, np.int32)), pa.array(parts, pa.binary())], ["bucket", "chunk", "level", "units"])
+
+
+def counted_units(bucket: pa.Table) -> pa.Table:
+    """Counts of the units of one bucket, in rows of three kinds.
+
+    With a ``chunk``: the unit at ``place`` of its ``level`` there has ``count``
+    in all chunks; units of one chunk only are left out.  With a ``word``: a
+    distinct word learned from.  With neither: ``place`` units have ``count``.
+    """
+    out = []
+    for level in range(len(PHRASES) + 1):
+        own = bucket.filter(pc.equal(bucket.column("level"), level))
+        parts = [unpacked(v.as_py()) for v in own.column("units")]
+        if not parts:
+            continue
+        sizes = [len(p["keys"]) for p in parts]
+        places, learned = (np.concatenate([p[k].to_numpy() for p in parts]) for k in ("places", "learned"))
+        found = pa.concat_arrays([p["keys"].cast(pa.large_binary()) for p in parts]).dictionary_encode()
+        unit = found.indices.to_numpy()
+        total = np.zeros(len(found.dictionary), np.int64)
+        np.add.at(total, unit, learned)
+        shared = np.bincount(unit)[unit] > 1
+        chunks = np.repeat(own.column("chunk").to_numpy(), sizes)
+        out.append((pa.array(chunks[shared]), level, pa.array(places[shared]), pa.array(total[unit][shared]), None))
+        counts, n = np.unique(total[total > 0], return_counts=True)
+        out.append((None, level, pa.array(n.astype(np.int32)), pa.array(counts), None))
+        if level == 0:
+            words = found.dictionary.filter(pa.array(total > 0)).cast(pa.binary())
+            out.append((None, level, None, None, words))
+    return pa.concat_tables([count_rows(*r) for r in out])
+
+
+def count_rows(chunk: pa.Array | None, level: int, place: pa.Array | None, count: pa.Array | None, word: pa.Array | None) -> pa.Table:
+    n = next(len(a) for a in (place, word) if a is not None)
+    columns = [chunk, pa.array(np.full(n, level, np.int32)), place, count, word]
+    return pa.table([pa.nulls(n, f.type) if c is None else c for c, f in zip(columns, COUNTS)], schema=COUNTS)
+
+
+COUNTS = pa.schema([("chunk", pa.int64()), ("level", pa.int32()), ("place", pa.int32()), ("count", pa.int64()), ("word", pa.binary())])
+
+
+def scored_chunk(texts: dict[str, pa.Array], known: pa.Table, levels: list[Level], vocabulary: Vocabulary, weights: np.ndarray) -> dict[str, np.ndarray]:
+    """Scores of the texts of one chunk, from its own counts and those ``known``
+    of units that other chunks have too."""
+    starts, learn = texts["starts"].to_numpy(), texts["learn"].to_numpy(zero_copy_only=False)
+    learned, text = learned_words(texts), np.repeat(np.arange(len(learn)), np.diff(starts))
+    level, place, count = (known.column(k).to_numpy() for k in ("level", "place", "count"))
+    sums, built = {}, word_log_probabilities(texts["keys"], vocabulary, weights)[texts["words"].to_numpy()]
+    before = np.arange(len(built))
+    for k, (own, units) in enumerate(zip(levels, units_of(texts))):
+        counts = np.bincount(units.places, learned[units.begins], len(units.keys))
         counts[place[level == k]] = count[level == k]
-        counts = counts[units]
+        counts, of = counts[units.places], text[units.begins]
         if k == 0:
-            built = np.zeros(int(units.max()) + 1)
-            built[place[level == 0]] = spelled[level == 0]
-            built = built[units]
             base = np.log10((counts + 1) / (own.total + own.distinct + 1))
-            sums = {"n_tokens": np.diff(starts), "n_known": np.add.reduceat(counts > 0, starts[:-1], dtype=np.int64), "base_score": np.add.reduceat(base, starts[:-1])}
-        else:
-            begins = begins_of(closes >= k)
-            built, closes, text = np.add.reduceat(built, begins), closes[closes >= k], text[begins]
-        pair, _ = pd.factorize(text * (int(units.max()) + 1) + units)
-        built = own.log_share(counts - np.bincount(pair)[pair] * learn[text], built)
-    return sums | {"score": np.bincount(text, built, len(learn)) / np.log(10)}
+            sums = {"n_tokens": np.diff(starts), "n_known": np.bincount(of, counts > 0, len(learn)).astype(np.int64), "base_score": np.bincount(of, base, len(learn))}
+        built = np.add.reduceat(built, np.searchsorted(before, units.begins))
+        pair, _ = pd.factorize(of * len(units.keys) + units.places)
+        built, before = own.log_share(counts - np.bincount(pair)[pair] * learn[of], built), units.begins
+    return sums | {"score": np.bincount(text[before], built, len(learn)) / np.log(10)}
 
 
 def text_scores(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -162,51 +229,35 @@ def text_scores(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: st
     ``learn`` is null is not learned from.  Without any text to learn from, all
     words are spelled with pieces.
     """
-    spark = docs.sparkSession
-    path = scratch_path(spark, "text-units")
+    spark, path = docs.sparkSession, scratch_path(docs.sparkSession, "text-units")
     rows = docs.select(id_col, text_col, F.coalesce(learn, F.lit(False)).alias("learn"))
-    rows.mapInArrow(cut_texts, UNITS).write.option("compression", "zstd").parquet(f"{path}/units")
-    units, texts = (spark.read.schema(UNITS).parquet(f"{path}/units") for _ in range(2))
-    units = units.filter("level is not null").drop("texts")
-
-    units.groupBy("level", "key").agg(F.sum("learned").alias("count")).write.parquet(f"{path}/counts")
-    counts = spark.read.schema("level int, key binary, count bigint").parquet(f"{path}/counts")
-    once = lambda n: F.count(F.when(F.col("count") == n, 1))
-    found = {r["level"]: r for r in counts.filter("count > 0").groupBy("level").agg(F.sum("count").alias("total"), F.count("*").alias("distinct"), once(1).alias("one"), once(2).alias("two")).collect()}
+    rows.mapInArrow(cut_texts, "chunk bigint, units bigint, texts binary").write.parquet(f"{path}/texts")
+    chunks, texts = (spark.read.schema("chunk bigint, units bigint, texts binary").parquet(f"{path}/texts") for _ in range(2))
+
+    buckets = (chunks.agg(F.sum("units")).first()[0] or 0) // BUCKET_UNITS + 1
+    dealt = chunks.select("chunk", "texts").mapInArrow(lambda b: dealt_units(b, buckets), "bucket int, chunk bigint, level int, units binary")
+    dealt.groupBy("bucket").applyInArrow(counted_units, COUNT_COLUMNS).write.parquet(f"{path}/counts")
+    counts = spark.read.schema(COUNT_COLUMNS).parquet(f"{path}/counts")
+
+    n = lambda count: F.coalesce(F.sum(F.when(F.col("count") == count, F.col("place"))), F.lit(0))
+    totals = counts.filter("chunk is null and word is null").groupBy("level").agg(F.sum(F.col("place") * F.col("count")).alias("total"), F.sum("place").alias("distinct"), n(1).alias("one"), n(2).alias("two"))
+    found = {r["level"]: r for r in totals.collect()}
     levels = [
         Level(r["total"], r["distinct"], (r["one"] + 0.5) / (r["one"] + 2 * r["two"] + 1)) if (r := found.get(k)) else Level(0, 0, 0.0)
         for k in range(len(PHRASES) + 1)
     ]
-
     vocabulary = read_vocabulary(vocabulary_path)
-    words = counts.filter("level = 0")
-    weights = fit_weights(words.filter((F.col("count") > 0) & (F.length("key") > 0)), vocabulary)
-    spelled = with_spelling(words, vocabulary, weights).unionByName(counts.filter("level > 0 and count > 0").withColumn("spelled", F.lit(0.0)))
-    # a phrase that stands only where it was learned says nothing about that text
-    known = units.join(spelled, ["level", "key"]).filter("level = 0 or seen > 1 or count > learned").select("chunk", "level", "place", "count", "spelled")
-
-    id_type = docs.schema[id_col].dataType
+    shared = spark.sparkContext.broadcast((levels, vocabulary, fit_weights(counts.filter(F.length("word") > 0).select("word"), vocabulary)))
     names = [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
-    def score(left: pa.Table, right: pa.Table) -> pa.Table:
-        texts = unpacked(left.column("texts")[0].as_py())
-        own = scored_chunk(texts, right, levels)
-        own["train_tokens"] = np.full(len(texts["ids"]), levels[0].total)
-        return pa.table([texts["ids"], texts["learn"], *(pa.array(own[k]) for k in names[2:])], names)
+    def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
+        own = unpacked(chunk.column("texts")[0].as_py())
+        sums = scored_chunk(own, known, *shared.value)
+        sums["train_tokens"] = np.full(len(own["ids"]), shared.value[0][0].total)
+        return pa.table([own["ids"], own["learn"], *(pa.array(sums[k]) for k in names[2:])], names)
 
-    texts = texts.filter("level is null").select("chunk", "texts")
+    known = counts.filter("chunk is not null").drop("word")
     return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
-        score, f"`{id_col}` {id_type.simpleString()}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
+        score,
+        f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
     )
-
-
-def with_spelling(words: DataFrame, vocabulary: Vocabulary, weights: np.ndarray) -> DataFrame:
-    """``words`` with the log probability of spelling each ``key`` with pieces."""
-    shared = words.sparkSession.sparkContext.broadcast((vocabulary, weights))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, 1 << 20):
-            spelled = word_log_probabilities(batch.column(1), *shared.value)
-            yield pa.record_batch([*batch.columns, pa.array(spelled)], ["level", "key", "count", "spelled"])
-
-    return words.select("level", "key", "count").mapInArrow(run, "level int, key binary, count bigint, spelled double")
