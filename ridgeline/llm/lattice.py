@@ -155,7 +155,7 @@ def fit_weights(words: DataFrame, vocabulary: Vocabulary, rounds: int = 2) -> np
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             counts, n = np.zeros(len(shared.value.prior)), 0
-            for batch in slices(batches, 1 << 20):
+            for batch in slices(batches, 1 << 18):
                 counts += expected_pieces(batch.column(0), shared.value, now.value)
                 n += batch.num_rows
             used = np.flatnonzero(counts)

@@ -45,11 +45,13 @@ PHRASES = (8, 64)
 RULE = word_rule(BLANKS)
 #: Units that a bucket counts, on average; each stands once for every chunk that has it.
 BUCKET_UNITS = 1_000_000
+#: Words spelled at a time.
+TOGETHER = 20_000
 #: Stands for the end of a text among the words; no word is empty.
 END = b""
 
 
-COUNT_COLUMNS = "chunk bigint, level int, place int, count bigint, word binary"
+COUNT_COLUMNS = "chunk bigint, level int, units bigint, count bigint, value binary"
 
 
 class Level(NamedTuple):
@@ -83,6 +85,21 @@ def unpacked(value: bytes) -> dict[str, pa.Array]:
     return {name: row.column(name).flatten() for name in row.schema.names}
 
 
+def squeezed(*arrays: np.ndarray) -> bytes:
+    """Arrays of whole numbers as one short value, for parts too small for a schema each."""
+    raw = b"".join(len(a.tobytes()).to_bytes(8, "little") + a.tobytes() for a in arrays)
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, "zstd", asbytes=True)
+
+
+def released(value: bytes, *types: type) -> list[np.ndarray]:
+    raw, at, found = pa.decompress(value[8:], int.from_bytes(value[:8], "little"), "zstd", asbytes=True), 0, []
+    for kind in types:
+        size = int.from_bytes(raw[at : at + 8], "little")
+        found.append(np.frombuffer(raw[at + 8 : at + 8 + size], kind))
+        at += 8 + size
+    return found
+
+
 def phrase_hashes(words: np.ndarray, begins: np.ndarray) -> np.ndarray:
     """One hash for the words from each of ``begins`` to the next, in their order."""
     place = np.arange(len(words)) - np.repeat(begins, np.diff(np.append(begins, len(words))))
@@ -152,7 +169,9 @@ def dealt_units(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
                 order = np.argsort(bucket, kind="stable")
                 cuts = np.searchsorted(bucket[order], np.arange(buckets + 1)).tolist()
                 full = [(k, order[a:b]) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:])) if a < b]
-                parts = [packed({"places": pa.array(own.astype(np.int32)), "learned": pa.array(counts[own]), "keys": units.keys.take(pa.array(own))}) for _, own in full]
+                sizes = pc.binary_length(units.keys).to_numpy()
+                # places rise, so their steps are short numbers
+                parts = [squeezed(np.diff(own, prepend=0).astype(np.int32), counts[own], sizes[own], np.frombuffer(b"".join(units.keys.take(pa.array(own)).to_pylist()), np.uint8)) for _, own in full]
                 n = len(full)
                 yield pa.record_batch([pa.array([k for k, _ in full], pa.int32()), pa.array(np.full(n, chunk)), pa.array(np.full(n, level, np.int32)), pa.array(parts, pa.binary())], ["bucket", "chunk", "level", "units"])
 
@@ -160,40 +179,39 @@ def dealt_units(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.
 def counted_units(bucket: pa.Table) -> pa.Table:
     """Counts of the units of one bucket, in rows of three kinds.
 
-    With a ``chunk``: the unit at ``place`` of its ``level`` there has ``count``
-    in all chunks; units of one chunk only are left out.  With a ``word``: a
-    distinct word learned from.  With neither: ``place`` units have ``count``.
+    With a ``chunk``: ``value`` holds places of units of one ``level`` there and
+    their counts in all chunks; units of one chunk only are left out.  With a
+    ``value`` alone: a distinct word learned from.  With neither: ``units``
+    units have ``count``.
     """
-    out = []
+    rows = []
     for level in range(len(PHRASES) + 1):
         own = bucket.filter(pc.equal(bucket.column("level"), level))
-        parts = [unpacked(v.as_py()) for v in own.column("units")]
+        parts = [released(v.as_py(), np.int32, np.int64, np.int32, np.uint8) for v in own.column("units")]
         if not parts:
             continue
-        sizes = [len(p["keys"]) for p in parts]
-        places, learned = (np.concatenate([p[k].to_numpy() for p in parts]) for k in ("places", "learned"))
-        found = pa.concat_arrays([p["keys"].cast(pa.large_binary()) for p in parts]).dictionary_encode()
-        unit = found.indices.to_numpy()
-        total = np.zeros(len(found.dictionary), np.int64)
+        steps, learned, sizes, data = map(np.concatenate, zip(*parts))
+        offsets = np.append(0, np.cumsum(sizes, dtype=np.int64))
+        keys = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data)]).dictionary_encode()
+        unit = keys.indices.to_numpy()
+        total = np.zeros(len(keys.dictionary), np.int64)
         np.add.at(total, unit, learned)
-        shared = np.bincount(unit)[unit] > 1
-        chunks = np.repeat(own.column("chunk").to_numpy(), sizes)
-        out.append((pa.array(chunks[shared]), level, pa.array(places[shared]), pa.array(total[unit][shared]), None))
+        shared, at = np.bincount(unit)[unit] > 1, 0
+        for chunk, (steps, *_) in zip(own.column("chunk").to_pylist(), parts):
+            here = slice(at, at + len(steps))
+            at += len(steps)
+            if shared[here].any():
+                value = squeezed(np.cumsum(steps, dtype=np.int32)[shared[here]], total[unit[here]][shared[here]])
+                rows.append(pa.table([[chunk], pa.array([level], pa.int32()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.array([value], pa.binary())], schema=COUNTS))
         counts, n = np.unique(total[total > 0], return_counts=True)
-        out.append((None, level, pa.array(n.astype(np.int32)), pa.array(counts), None))
+        rows.append(pa.table([pa.nulls(len(n), pa.int64()), pa.array(np.full(len(n), level, np.int32)), pa.array(n), pa.array(counts), pa.nulls(len(n), pa.binary())], schema=COUNTS))
         if level == 0:
-            words = found.dictionary.filter(pa.array(total > 0)).cast(pa.binary())
-            out.append((None, level, None, None, words))
-    return pa.concat_tables([count_rows(*r) for r in out])
-
-
-def count_rows(chunk: pa.Array | None, level: int, place: pa.Array | None, count: pa.Array | None, word: pa.Array | None) -> pa.Table:
-    n = next(len(a) for a in (place, word) if a is not None)
-    columns = [chunk, pa.array(np.full(n, level, np.int32)), place, count, word]
-    return pa.table([pa.nulls(n, f.type) if c is None else c for c, f in zip(columns, COUNTS)], schema=COUNTS)
+            words = keys.dictionary.filter(pa.array(total > 0)).cast(pa.binary())
+            rows.append(pa.table([*(pa.nulls(len(words), f.type) for f in list(COUNTS)[:4]), words], schema=COUNTS))
+    return pa.concat_tables(rows)
 
 
-COUNTS = pa.schema([("chunk", pa.int64()), ("level", pa.int32()), ("place", pa.int32()), ("count", pa.int64()), ("word", pa.binary())])
+COUNTS = pa.schema([("chunk", pa.int64()), ("level", pa.int32()), ("units", pa.int64()), ("count", pa.int64()), ("value", pa.binary())])
 
 
 def scored_chunk(texts: dict[str, pa.Array], known: pa.Table, levels: list[Level], vocabulary: Vocabulary, weights: np.ndarray) -> dict[str, np.ndarray]:
@@ -201,12 +219,15 @@ def scored_chunk(texts: dict[str, pa.Array], known: pa.Table, levels: list[Level
     of units that other chunks have too."""
     starts, learn = texts["starts"].to_numpy(), texts["learn"].to_numpy(zero_copy_only=False)
     learned, text = learned_words(texts), np.repeat(np.arange(len(learn)), np.diff(starts))
-    level, place, count = (known.column(k).to_numpy() for k in ("level", "place", "count"))
-    sums, built = {}, word_log_probabilities(texts["keys"], vocabulary, weights)[texts["words"].to_numpy()]
+    keys, sums = texts["keys"], {}
+    spelled = [word_log_probabilities(keys.slice(k, TOGETHER), vocabulary, weights) for k in range(0, len(keys), TOGETHER)]
+    built = np.concatenate(spelled)[texts["words"].to_numpy()]
     before = np.arange(len(built))
     for k, (own, units) in enumerate(zip(levels, units_of(texts))):
         counts = np.bincount(units.places, learned[units.begins], len(units.keys))
-        counts[place[level == k]] = count[level == k]
+        for value in known.filter(pc.equal(known.column("level"), k)).column("value"):
+            place, count = released(value.as_py(), np.int32, np.int64)
+            counts[place] = count
         counts, of = counts[units.places], text[units.begins]
         if k == 0:
             base = np.log10((counts + 1) / (own.total + own.distinct + 1))
@@ -239,15 +260,15 @@ def text_scores(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: st
     dealt.groupBy("bucket").applyInArrow(counted_units, COUNT_COLUMNS).write.parquet(f"{path}/counts")
     counts = spark.read.schema(COUNT_COLUMNS).parquet(f"{path}/counts")
 
-    n = lambda count: F.coalesce(F.sum(F.when(F.col("count") == count, F.col("place"))), F.lit(0))
-    totals = counts.filter("chunk is null and word is null").groupBy("level").agg(F.sum(F.col("place") * F.col("count")).alias("total"), F.sum("place").alias("distinct"), n(1).alias("one"), n(2).alias("two"))
+    n = lambda count: F.coalesce(F.sum(F.when(F.col("count") == count, F.col("units"))), F.lit(0))
+    totals = counts.filter("chunk is null and value is null").groupBy("level").agg(F.sum(F.col("units") * F.col("count")).alias("total"), F.sum("units").alias("distinct"), n(1).alias("one"), n(2).alias("two"))
     found = {r["level"]: r for r in totals.collect()}
     levels = [
         Level(r["total"], r["distinct"], (r["one"] + 0.5) / (r["one"] + 2 * r["two"] + 1)) if (r := found.get(k)) else Level(0, 0, 0.0)
         for k in range(len(PHRASES) + 1)
     ]
     vocabulary = read_vocabulary(vocabulary_path)
-    shared = spark.sparkContext.broadcast((levels, vocabulary, fit_weights(counts.filter(F.length("word") > 0).select("word"), vocabulary)))
+    shared = spark.sparkContext.broadcast((levels, vocabulary, fit_weights(counts.filter("chunk is null and length(value) > 0").select("value"), vocabulary)))
     names = [id_col, "learned", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
 
     def score(chunk: pa.Table, known: pa.Table) -> pa.Table:
@@ -256,7 +277,7 @@ def text_scores(docs: DataFrame, vocabulary_path: str, learn: Column, id_col: st
         sums["train_tokens"] = np.full(len(own["ids"]), shared.value[0][0].total)
         return pa.table([own["ids"], own["learn"], *(pa.array(sums[k]) for k in names[2:])], names)
 
-    known = counts.filter("chunk is not null").drop("word")
+    known = counts.filter("chunk is not null").select("chunk", "level", "value")
     return texts.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInArrow(
         score,
         f"`{id_col}` {docs.schema[id_col].dataType.simpleString()}, learned boolean, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double",
