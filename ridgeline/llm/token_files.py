@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -57,15 +58,16 @@ class LibraryWords:
         """Offsets of the texts, and the ids of all texts; ``end_id`` closes each."""
         units = word_units(texts)
         words = units.distinct.cast(pa.large_string()).to_pylist()
-        # a run of lower-case letters is one word to the library, so many go in one call
-        plain = np.fromiter((w.isalpha() and w.lower() == w for w in words), bool, len(words))
+        # a run of small letters is one word to the library, so many go in one call; letters
+        # that it takes apart into a letter and a mark first can make two words
+        plain = np.fromiter((w.isalpha() and w.lower() == w and is_normalized("NFC", w) for w in words), bool, len(words))
         alone, grouped = np.flatnonzero(~plain), np.flatnonzero(plain)
         lines = [" ".join([words[k] for k in grouped[a : a + TOGETHER].tolist()]) for a in range(0, len(grouped), TOGETHER)]
         coded = [np.array(e.ids, np.uint32) for e in self.library.encode_batch_fast(lines, add_special_tokens=False)]
         ids = np.concatenate([*coded, np.empty(0, np.uint32)])
         ends = np.flatnonzero(self.closes[ids]) + 1
-        if len(ends) != len(grouped):
-            raise ValueError("the tokenizer split a run of letters")
+        if len(ends) != len(grouped):  # a letter that only newer tables know as one
+            alone, grouped, ids, ends = np.arange(len(words)), grouped[:0], ids[:0], ends[:0]
         rest = [e.ids for e in self.library.encode_batch_fast([words[k] for k in alone.tolist()], add_special_tokens=False)]
         lengths = np.zeros(len(words), np.int64)
         lengths[grouped] = np.diff(np.append(0, ends))

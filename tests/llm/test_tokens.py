@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 
 from ridgeline.llm.piece_counts import token_counts
-from ridgeline.llm.token_files import CodeBook, code_lengths, read_token_files, token_positions, write_token_files
+from ridgeline.llm.token_files import CodeBook, LibraryWords, code_lengths, read_token_files, token_positions, write_token_files
 from ridgeline.llm.word_bpe import WordBpe, encoded, round_trip_digests
 from ridgeline.runtime import scratch_path
 
@@ -103,3 +103,11 @@ def test_blocks_decode_from_their_checkpoints():
     assert book.unpack(streams, marks, np.diff(offsets)).tolist() == ids.tolist()
     # one document alone
     assert book.unpack(streams[3:4], marks[3:4], np.diff(offsets)[3:4]).tolist() == ids[1025:4097].tolist()
+
+
+def test_every_letter_encodes_as_in_the_library(vocabularies, library):
+    letters = [chr(c) for c in range(0x32400) if chr(c).isalpha()]
+    texts = [*letters, "सड़क", "বড়", "one सड़क two"]
+    offsets, ids = LibraryWords(f"{vocabularies}/word_bpe_49k.json").encode(pa.array(texts), 1)
+    expected = [e.ids + [1] for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:])] == expected
