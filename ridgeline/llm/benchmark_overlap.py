@@ -107,7 +107,7 @@ class Block:
         for d, k in zip(*pairs.tolist()):
             if self.ids[k] is not None:
                 found[d].append(self.ids[k])
-        return np.diff(starts), spans, found
+        return np.diff(starts), spans, [list(dict.fromkeys(own)) for own in found]
 
 
 def fingerprint(words: np.ndarray, window: int) -> np.ndarray:

@@ -66,3 +66,11 @@ def test_items_without_an_id_are_searched(spark):
     got = {r.doc_id: (sum(s.end - s.first for s in r.spans), r["items"]) for r in benchmark_overlap(docs, items, 10).collect()}
     assert got == {1: (3, []), 2: (5, [5]), 3: (0, [])}
     assert [r.doc_id for r in without_overlap(docs, items, 10).collect()] == [3]
+
+
+def test_an_id_of_several_items_counts_once(spark):
+    # made up for the test
+    items = spark.createDataFrame([(5, "one two three"), (5, "two three four"), (7, "four five")], "item_id bigint, text string")
+    docs = spark.createDataFrame([(1, "one two three four five")], "doc_id bigint, text string")
+    for chars in (16_000_000, 5):
+        assert [sorted(r["items"]) for r in benchmark_overlap(docs, items, 10, block_chars=chars).collect()] == [[5, 7]]
