@@ -18,12 +18,14 @@ def validity_end_date(
     start: Column,
     name: str,
     hot_limit: int | None = None,
+    last: str | None = None,
 ) -> DataFrame:
     """End each version the day before the next version of its key starts.
 
     Versions of one ``key`` are ordered by ``order``; the last one stays open
     (null).  Two versions with the same start give the first an end before its
-    start, which the date-order check reports.
+    start, which the date-order check reports.  With ``last``, a column of this
+    name tells which version has no successor.
 
     Keys with at most ``hot_limit`` versions use a window partitioned by the
     key.  The versions of hotter keys are numbered in one distributed order
@@ -36,12 +38,13 @@ def validity_end_date(
     cols = keyed.columns
     hot = hot_keys(keyed, k, hot_limit, nulls=True)
     w = Window.partitionBy(k).orderBy(*order)
+    within = {name: F.date_sub(F.lead(s).over(w).cast("date"), 1)} | ({last: F.lead(F.lit(True)).over(w).isNull()} if last else {})
     if hot is None:
-        return keyed.withColumn(name, F.date_sub(F.lead(s).over(w).cast("date"), 1)).drop(k, s)
+        return keyed.withColumns(within).drop(k, s)
 
     hk = hot.select(F.col(k).alias("_rl_hot"))
     cold = keyed.join(hk, keyed[k].eqNullSafe(hk["_rl_hot"]), "left_anti")
-    cold = cold.withColumn(name, F.date_sub(F.lead(s).over(w).cast("date"), 1))
+    cold = cold.withColumns(within)
 
     versions = keyed.join(hk, keyed[k].eqNullSafe(hk["_rl_hot"]), "left_semi")
     numbered = consecutive_numbers(versions, [F.col(k).asc_nulls_first(), *order], "_rl_pos")
@@ -51,5 +54,5 @@ def validity_end_date(
     linked = numbered.join(
         successor, (numbered["_rl_pos"] == successor["_rl_prev"]) & numbered[k].eqNullSafe(successor["_rl_nkey"]), "left"
     )
-    hot_rows = linked.select(*cols, F.date_sub(F.col("_rl_nstart").cast("date"), 1).alias(name))
+    hot_rows = linked.select(*cols, F.date_sub(F.col("_rl_nstart").cast("date"), 1).alias(name), *([F.col("_rl_prev").isNull().alias(last)] if last else []))
     return cold.unionByName(hot_rows).drop(k, s)

@@ -127,7 +127,8 @@ def deliver_bronze(wh: Warehouse, lines: DataFrame, run_id: str) -> None:
 def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None) -> DataFrame:
     """Bring silver up to the bronze tables of ``run_id``.
 
-    Takes in every delivery since the last complete silver run.  The result
+    Takes in every delivery since the last complete silver run.  A table that a
+    full load has replaced since then is cleaned as a whole.  The result
     equals a full load of silver, but that rows carried over keep their load
     time and the birth dates judged by it.  Returns per table ``table_name,
     row_count, rows_added, rows_removed``.
@@ -137,6 +138,9 @@ def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None)
     keys, tables = {}, {}
     for name in RAW_TABLES:
         pending = {run: path for run, path in wh.committed("changes", name) if done < run <= run_id}
+        if {run for run, _ in wh.committed("bronze", name) if done < run <= run_id} - set(pending):
+            keys[name], tables[name] = None, silver.SILVER_BUILDS[name](bronze[name], as_of or current_time())
+            continue
         keys[name] = wh.spark.read.parquet(*pending.values()).distinct()
         redone = silver.SILVER_BUILDS[name](with_keys(bronze[name], KEYS[name].affects(), keys[name]), as_of or current_time())
         tables[name] = with_keys(old[name], KEYS[name].silver(), keys[name], "left_anti").unionByName(redone)
@@ -146,11 +150,12 @@ def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None)
     return reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name], keys[name]) for name in RAW_TABLES])
 
 
-def changed_rows(name: str, old: DataFrame, new: DataFrame, keys: DataFrame) -> DataFrame:
+def changed_rows(name: str, old: DataFrame, new: DataFrame, keys: DataFrame | None) -> DataFrame:
     """How two versions of a silver table differ, load times aside.  Only rows
-    with affected ``keys`` are compared; repeated rows count each."""
+    with affected ``keys`` are compared, without keys all; repeated rows count each."""
     columns = [c for c in new.columns if c != "dwh_create_date"]
-    sides = [with_keys(df, KEYS[name].silver(), keys).select(*columns, F.lit(n).alias("_rl_n")) for df, n in ((new, 1), (old, -1))]
+    affected = lambda df: df if keys is None else with_keys(df, KEYS[name].silver(), keys)
+    sides = [affected(df).select(*columns, F.lit(n).alias("_rl_n")) for df, n in ((new, 1), (old, -1))]
     net = sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("_rl_n").alias("_rl_n"))
     total = {"rows_added": F.greatest("_rl_n", F.lit(0)), "rows_removed": F.greatest(-F.col("_rl_n"), F.lit(0))}
     counts = net.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in total.items()])

@@ -9,7 +9,7 @@ the only current one; an earlier version is open too when the next has no date.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridgeline.operators import validity_end_date
@@ -34,6 +34,4 @@ def customer_version_history(raw_customers: DataFrame) -> DataFrame:
     )
     order = [F.col(c).asc_nulls_first() for c in (
         "valid_from", "cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
-    ended = validity_end_date(versions, F.col("cst_id"), order, F.col("valid_from"), "valid_to")
-    follows = F.lead(F.lit(True)).over(Window.partitionBy("cst_id").orderBy(*order))
-    return ended.withColumn("is_current", follows.isNull())
+    return validity_end_date(versions, F.col("cst_id"), order, F.col("valid_from"), "valid_to", last="is_current")

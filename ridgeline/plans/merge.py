@@ -37,11 +37,16 @@ def delivered_customers(accepted: DataFrame, merge_time: dt.datetime) -> DataFra
 
 
 def merge_customers(target: DataFrame, delivered: DataFrame) -> DataFrame:
-    """Upsert by customer id: a delivered row replaces its id's target row
-    in every column; other target rows stay."""
-    ids = delivered.select("cst_id")
-    kept = target.join(ids, "cst_id", "left_anti")
-    return kept.unionByName(delivered.select(*target.columns))
+    """Upsert by customer id: a delivered row replaces its id's target row.
+
+    A delivered row that differs from the target in no column but the load time
+    leaves it as it is, so merging a delivery again changes nothing."""
+    other = [c for c in target.columns if c != "dwh_create_date"]
+    stored = target.select(F.col("cst_id").alias("_rl_id"), F.struct(*other).alias("_rl_row"))
+    same = F.struct(*other).eqNullSafe(F.col("_rl_row"))
+    changed = delivered.join(stored, (F.col("cst_id") == F.col("_rl_id")) & same, "left_anti")
+    kept = target.join(changed.select("cst_id"), "cst_id", "left_anti")
+    return kept.unionByName(changed.select(*target.columns))
 
 
 def merge_sales(target_raw: DataFrame, delivered_raw: DataFrame) -> DataFrame:

@@ -37,7 +37,7 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under ``folder`` as a delivery: ``line_id,
     file_path, line_no, line``, with paths relative to ``folder``.
 
-    Large files are read in blocks by many tasks.  Lines are numbered within
+    Only a line feed ends a line.  Large files are read in blocks by many tasks.  Lines are numbered within
     their block, and the lines of the blocks before it are added.  The lines are
     stored once, so that a second reading cannot number them differently.
     """
@@ -45,7 +45,7 @@ def read_line_files(spark: SparkSession, folder: str) -> DataFrame:
     root = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(root).toUri().getPath()
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     lines = stored(
-        spark.read.text(folder, recursiveFileLookup=True).select(
+        spark.read.text(folder, recursiveFileLookup=True, lineSep="\n").select(
             F.monotonically_increasing_id().alias("line_id"),
             F.ltrim(F.substring_index(path, root, -1), F.lit("/")).alias("file_path"),
             F.col("_metadata.file_block_start").alias("_rl_block"),
@@ -154,10 +154,10 @@ def classify_lines(lines: DataFrame, table: Column | None = None) -> DataFrame:
 
     Header lines (line 1 of a file) and empty lines are left out.  Lines of a
     file that fits no extract have no table and the reason ``unknown_file``.
-    ``table`` tells the target of a line, by default ``extract_table``.
+    ``table`` tells the target of a line, by default ``named_extract``.
     """
     data = (
-        lines.withColumn("table_name", extract_table(F.col("file_path")) if table is None else table)
+        lines.withColumn("table_name", named_extract(F.col("file_path")) if table is None else table)
         .filter((F.col("line_no") != 1) & (F.col("line") != ""))
         .withColumn("fields", F.split(F.col("line"), ",", -1))
     )

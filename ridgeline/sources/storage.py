@@ -1,31 +1,39 @@
 """Versioned table storage with an all-or-nothing switch.
 
 Every write of a table goes to a new folder ``<root>/<layer>/<table>/v=<run>.<attempt>``.
-Spark marks a folder with ``_SUCCESS`` only when its write job commits, and a
-reader only ever sees the newest *committed* folder.  So:
+A version counts once it stands in the table's list of versions, a small file
+that is replaced as a whole after the write.  So:
 
 * a reader never sees a half-written table: it sees the previous complete
   version until the new one is complete;
 * a failed or interrupted write leaves the previous version current;
 * a rerun never appends to old data, and a restarted run can tell which of
-  its tables already finished (committed under its run id) and skip them.
+  its tables already finished (committed under its run id) and skip them;
+* reading a table opens its list and no version folder, however many there are.
 
-Old versions are kept; retention is left to the operator.  The storage works
-on any Hadoop-compatible file system the cluster uses.
+The list also keeps the rows and seconds of each write, for the audit.  A
+version that another one replaces stays on disk for queries that still read
+it, until ``remove_retired``.  The storage works on any Hadoop-compatible file
+system; several writers of one table need one whose rename keeps an existing file.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import json
+import threading
 import time
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Writers of this process replace a list of versions one after the other.
+_COMMITS = threading.Lock()
+
 AUDIT_SCHEMA = (
     "run_id string, layer string, table_name string, status string, row_count bigint, "
     "seconds double, error string, logged_at timestamp_ntz"
@@ -56,6 +64,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: list[str] = []  # lists of versions and version folders
+        self._retired: dict[str, float] = {}
 
     # -- file system -----------------------------------------------------
     def _path(self, p: str):
@@ -64,32 +74,96 @@ class Warehouse:
         fs = jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return fs, jpath
 
-    def _list_dirs(self, p: str) -> list[str]:
-        fs, jpath = self._path(p)
-        if not fs.exists(jpath):
-            return []
-        return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
-
     def is_dir(self, p: str) -> bool:
         fs, jpath = self._path(p)
         return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
-    def _exists(self, p: str) -> bool:
-        fs, jpath = self._path(p)
-        return bool(fs.exists(jpath))
-
     # -- versions --------------------------------------------------------
     def table_dir(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
+    def _lists(self, layer: str, name: str) -> list[str]:
+        """The table's lists of versions, oldest first; the newest one counts."""
+        fs, folder = self._path(f"{self.table_dir(layer, name)}/_versions")
+        return sorted(f.getPath().getName() for f in fs.listStatus(folder) if not f.getPath().getName().startswith(".")) if fs.exists(folder) else []
+
+    def versions(self, layer: str, name: str) -> list[dict]:
+        """Committed versions in the order of their runs: ``run, path, rows, seconds``."""
+        while lists := self._lists(layer, name):
+            fs, path = self._path(f"{self.table_dir(layer, name)}/_versions/{lists[-1]}")
+            if fs.exists(path):  # else a newer list has replaced it since
+                stream = fs.open(path)
+                try:
+                    return json.loads(self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))["versions"]
+                finally:
+                    stream.close()
+        return []
+
+    def _commit(self, layer: str, name: str, change: Callable[[list[dict]], list[dict]]) -> None:
+        """Replace the list of versions by what ``change`` makes of it."""
+        folder = f"{self.table_dir(layer, name)}/_versions"
+        with _COMMITS:
+            while True:
+                lists = self._lists(layer, name)
+                versions = sorted(change(self.versions(layer, name)), key=lambda v: v["run"])
+                number = int(lists[-1]) + 1 if lists else 0
+                fs, draft = self._path(f"{folder}/.{uuid.uuid4().hex}")
+                stream = fs.create(draft, False)
+                stream.write(bytearray(json.dumps({"versions": versions}).encode()))
+                stream.close()
+                _, path = self._path(f"{folder}/{number:012d}")
+                if not fs.exists(path) and fs.rename(draft, path):
+                    self._made.append(f"{folder}/{number:012d}")
+                    break
+                fs.delete(draft, False)  # another writer was first
+            # readers may still hold the list before this one
+            for old in [f for f in self._made if f.startswith(f"{folder}/")][:-2]:
+                fs.delete(self._path(old)[1], False)
+                self._made.remove(old)
+
     def committed(self, layer: str, name: str) -> list[tuple[str, str]]:
         """Committed versions as ``(run_id, path)``, oldest first."""
         base = self.table_dir(layer, name)
-        out = []
-        for d in self._list_dirs(base):
-            if d.startswith("v=") and self._exists(f"{base}/{d}/_SUCCESS"):
-                out.append((d[2:].split(".", 1)[0], f"{base}/{d}"))
-        return sorted(out)
+        return [(v["run"], f"{base}/{v['path']}") for v in self.versions(layer, name)]
+
+    def carry_over(self, layer: str, name: str, run_id: str) -> int:
+        """Let the current version count as that of ``run_id`` too, without
+        copying it; returns its rows (0 when there is none)."""
+        versions = self.versions(layer, name)
+        if not versions:
+            return 0
+        self._commit(layer, name, lambda all_: [*all_, {**versions[-1], "run": run_id, "seconds": 0.0}])
+        return versions[-1]["rows"]
+
+    def merge_parts(self, layer: str, name: str, schema: str, files: int = 1) -> int:
+        """Store a table of many small parts (see ``read_all_runs``) in ``files``
+        files; returns how many parts were merged.
+
+        Rows stay as they are.  Parts that arrive meanwhile are kept beside the
+        merged one, and a stop before the switch changes nothing.
+        """
+        parts = self.versions(layer, name)
+        if len(parts) < 2:
+            return 0
+        rows = self.read_all_runs(layer, name, schema).coalesce(files)
+        result = self.write(rows, layer, name, parts[-1]["run"], replaces=[v["path"] for v in parts])
+        if result.status != "success":
+            raise RuntimeError(result.error)
+        return len(parts)
+
+    def remove_retired(self, layer: str, name: str, before: float) -> list[str]:
+        """Remove version folders replaced before the monotonic time ``before``.
+
+        Queries started since then may still read later ones.  Only folders that
+        this object has written are removed.  Returns the folders removed.
+        """
+        live, base = {path for _, path in self.committed(layer, name)}, f"{self.table_dir(layer, name)}/"
+        gone = [path for path, at in self._retired.items() if at < before and path.startswith(base) and path not in live]
+        for path in gone:
+            fs, folder = self._path(path)
+            fs.delete(folder, True)
+            del self._retired[path]
+        return gone
 
     def current_path(self, layer: str, name: str) -> str | None:
         versions = self.committed(layer, name)
@@ -131,33 +205,44 @@ class Warehouse:
         return max(common) if common else None
 
     # -- writes ----------------------------------------------------------
-    def write(self, df: DataFrame, layer: str, name: str, run_id: str) -> WriteResult:
+    def write(self, df: DataFrame, layer: str, name: str, run_id: str, replaces: Iterable[str] = ()) -> WriteResult:
         """Write ``df`` as a new version of ``layer.name`` and report the
-        outcome; the row count is observed during the write itself."""
+        outcome; the row count is observed during the write itself.  Versions
+        in the folders ``replaces`` stop counting when the new one starts to."""
         # the letter keeps Spark from reading the version as a number
-        path = f"{self.table_dir(layer, name)}/v={run_id}.a{uuid.uuid4().hex[:8]}"
+        base, folder, old = self.table_dir(layer, name), f"v={run_id}.a{uuid.uuid4().hex[:8]}", set(replaces)
+        path = f"{base}/{folder}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         start = time.monotonic()
         try:
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
             rows = int(obs.get["rows"])
+            new = {"run": run_id, "path": folder, "rows": rows, "seconds": time.monotonic() - start}
+            self._commit(layer, name, lambda versions: [*(v for v in versions if v["path"] not in old), new])
         except Exception as exc:
             return WriteResult(layer, name, "failed", None, time.monotonic() - start, _message(exc), path)
-        return WriteResult(layer, name, "success", rows, time.monotonic() - start, None, path)
+        self._made.append(path)
+        self._retired |= {f"{base}/{v}": time.monotonic() for v in old if f"{base}/{v}" in self._made}
+        return WriteResult(layer, name, "success", rows, new["seconds"], None, path)
 
     # -- catalog -----------------------------------------------------------
     def publish(self, layer: str, name: str, database_prefix: str, run_id: str | None = None) -> str:
         """Expose a table's committed version in the session catalog as
         ``<prefix>_<layer>.<name>``: an external Parquet table, created on
         first publish and pointed at the new version afterwards, so readers
-        of the catalog name switch in one step.  Returns the qualified name."""
+        of the catalog name switch in one step.  A version with other columns
+        gets the name anew.  Returns the qualified name."""
         path = self.path_for_run(layer, name, run_id) if run_id else self.current_path(layer, name)
         if path is None:
             raise FileNotFoundError(f"no committed version of {layer}.{name} under {self.root}")
         database = f"{database_prefix}_{layer}"
         qualified = f"`{database}`.`{name}`"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
-        if self.spark.catalog.tableExists(f"{database}.{name}"):
+        known = self.spark.catalog.tableExists(f"{database}.{name}")
+        if known and self.spark.table(qualified).dtypes != self.spark.read.parquet(path).dtypes:
+            self.spark.sql(f"DROP TABLE {qualified}")  # an external table: its files stay
+            known = False
+        if known:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
         else:
@@ -213,23 +298,21 @@ class Warehouse:
             for r in results
         ]
         if rows:
-            self.spark.createDataFrame(rows, AUDIT_SCHEMA).write.mode("append").parquet(f"{self.root}/_audit")
+            self.spark.createDataFrame(rows, AUDIT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/_audit")
 
     def complete_audit(self, layer: str, names: Iterable[str], run_id: str) -> set[str]:
         """The tables that ``run_id`` has committed already.
 
         A run stopped between a write and its audit row gets the missing row
-        here: the rows are counted again, the time the write took is unknown.
+        here, from the list of versions.
         """
-        done = {n: p for n in names if (p := self.path_for_run(layer, n, run_id))}
+        done = {n: v for n in names for v in self.versions(layer, n) if v["run"] == run_id}
         if done:
             logged = set()
             if self.is_dir(f"{self.root}/_audit"):
                 own = self.audit().filter((F.col("run_id") == run_id) & (F.col("layer") == layer) & (F.col("status") == "success"))
                 logged = {r.table_name for r in own.select("table_name").distinct().collect()}
-            lost = [n for n in done if n not in logged]
-            counts = {n: self.spark.read.parquet(done[n]).count() for n in lost}
-            self.append_audit(run_id, [WriteResult(layer, n, "success", counts[n], None, None, done[n]) for n in lost])
+            self.append_audit(run_id, [WriteResult(layer, n, "success", v["rows"], v["seconds"], None) for n, v in done.items() if n not in logged])
         return set(done)
 
     def audit(self) -> DataFrame:
