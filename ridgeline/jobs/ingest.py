@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.plans import ingest, merge, silver
-from ridgeline.plans.refresh import load_layer
+from ridgeline.plans.refresh import load_bronze_copy, load_layer, raise_on_failure
 from ridgeline.runtime import DEFAULT_AS_OF, scratch_path
 from ridgeline.sources.delimited import accepted_rows, classify_lines
-from ridgeline.sources.raw import read_extract_lines, read_raw
+from ridgeline.sources.raw import read_extract_lines, read_raw, read_raw_tables
 from ridgeline.sources.storage import Warehouse, new_run_id
 
 
@@ -28,6 +28,14 @@ def load_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     return ingest.load_bronze(wh, read_extract_lines(spark, source_dir), new_run_id())
 
 
+def load_within_error_limit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the delivered lines over the raw tables, unless a file has more than
+    ten bad lines; the state of each bronze table."""
+    wh = Warehouse(spark, scratch_path(spark, "warehouse"))
+    raise_on_failure(load_bronze_copy(wh, read_raw_tables(spark, source_dir), new_run_id()))
+    return ingest.load_within_limit(wh, read_extract_lines(spark, source_dir), new_run_id())
+
+
 def load_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Full bronze load of the files under ``folder``; loaded and rejected per file."""
     return ingest.load_folder(Warehouse(spark, scratch_path(spark, "warehouse")), folder, new_run_id())

@@ -117,6 +117,22 @@ def apply_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.apply_delivery(wh, read_extract_lines(spark, source_dir), new_run_id(), DEFAULT_AS_OF)
 
 
+def undo_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Take the delivered lines through all layers and back; what the return
+    changed per table."""
+    wh, first = _silver_run(spark, source_dir)
+    R.raise_on_failure(R.publish_gold(wh, first))
+    delivered = new_run_id()
+    delivery.apply_delivery(wh, read_extract_lines(spark, source_dir), delivered, DEFAULT_AS_OF)
+    return delivery.undo_delivery(wh, delivered, new_run_id())
+
+
+def strict_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A refresh that stops at an impossible sales date; the state of each table."""
+    wh, run_id = _fresh(spark)
+    return R.strict_refresh(wh, read_raw_tables(spark, source_dir), run_id, DEFAULT_AS_OF)
+
+
 def publish_layers(spark: SparkSession, source_dir: str, database_prefix: str = "ridgeline") -> DataFrame:
     """Build the warehouse, publish it in the catalog as ``<prefix>_bronze``,
     ``_silver`` and ``_gold``, and describe what stands under those names.

@@ -183,3 +183,8 @@ def overcounted_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_shipments_by_product(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines shipped after their due date per product number."""
     return reports.late_shipments_by_product(silver_tables(spark, source_dir)["crm_sales_detail"])
+
+
+def cleansing_losses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw codes and dates that cleansing does not understand, with their rows."""
+    return profiling.cleansing_losses(read_raw_tables(spark, source_dir), DEFAULT_AS_OF)

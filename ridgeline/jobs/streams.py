@@ -7,6 +7,8 @@ for it to finish, and returns what the sink holds.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ridgeline.runtime import scratch_path
@@ -30,6 +32,16 @@ def stream_silver_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(paths.output)
 
 
+def maintain_streamed_sales(spark: SparkSession, sales_path: str, merge_every: int = 8) -> DataFrame:
+    """Cleansed sales lines stored file by file, with their small parts merged
+    every ``merge_every`` files and at the end."""
+    wh, paths = _paths(spark, "stored-sales")
+    stream = sales.sales_stream(spark, sales_path, max_files=1)
+    sales.start_stored_sales(stream, wh, paths, merge_every=merge_every).awaitTermination()
+    sales.maintain_stored_sales(wh, time.monotonic())
+    return sales.read_stored_sales(wh)
+
+
 def stream_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact rows appended by the streaming fact load."""
     wh, paths = _paths(spark, "stream-fact-sales")

@@ -26,7 +26,11 @@ from ridgeline.operators.joins import checked_broadcast
 from ridgeline.plans import silver
 from ridgeline.plans.refresh import (
     GOLD_TABLES,
+    LAYERS,
+    LoadFailed,
+    check_dates,
     gold_check_suite,
+    latest_whole_run,
     load_layer,
     publish_gold,
     raise_on_failure,
@@ -36,7 +40,7 @@ from ridgeline.plans.refresh import (
 from ridgeline.runtime import current_time
 from ridgeline.sources.delimited import accepted_rows, classify_lines, rejected_lines
 from ridgeline.sources.schemas import RAW_TABLES
-from ridgeline.sources.storage import Warehouse
+from ridgeline.sources.storage import Warehouse, WriteResult
 
 
 class Keys(NamedTuple):
@@ -162,14 +166,41 @@ def changed_rows(name: str, old: DataFrame, new: DataFrame, keys: DataFrame | No
     return counts.select(F.lit(name).alias("table_name"), F.lit(new.count()).cast("bigint").alias("row_count"), *total)
 
 
-def apply_delivery(wh: Warehouse, lines: DataFrame, run_id: str, as_of: dt.datetime | None = None) -> DataFrame:
+def apply_delivery(wh: Warehouse, lines: DataFrame, run_id: str, as_of: dt.datetime | None = None, strict_dates: bool = False) -> DataFrame:
     """Take a delivery through bronze, silver and gold, run the checks, and
     return the new sales fact.  Started again with the same run id, it goes on
-    where it stopped."""
+    where it stopped.  With ``strict_dates`` an impossible sales date ends the
+    run before silver changes."""
     as_of = as_of or current_time()
     deliver_bronze(wh, lines, run_id)
+    if strict_dates and (bad := check_dates(wh, wh.read("bronze", "crm_sales_detail", run_id), run_id)):
+        failed = WriteResult("silver", "crm_sales_detail", "failed", None, None, f"{bad} impossible dates")
+        wh.append_audit(run_id, [failed])
+        raise LoadFailed(failed)
     refresh_silver(wh, run_id, as_of)
     raise_on_failure(publish_gold(wh, run_id))
     silver_check_suite(wh, run_id, as_of)
     gold_check_suite(wh, run_id)
     return read_layer(wh, "gold", GOLD_TABLES, run_id)["fact_sales"]
+
+
+def undo_delivery(wh: Warehouse, delivered: str, run_id: str) -> DataFrame:
+    """Return all layers to the state before the run ``delivered``.
+
+    The earlier tables count again as those of ``run_id``; nothing is copied, and
+    readers of the newest whole run switch with the last of them.  Later
+    deliveries start from this state.  Returns per table ``layer, table_name,
+    row_count, rows_withdrawn, rows_returned``.
+    """
+    good = latest_whole_run(wh, before=delivered)
+    if good is None:
+        raise FileNotFoundError(f"no complete run before {delivered} under {wh.root}")
+    undone, changes = [], []
+    for layer, names in LAYERS.items():
+        for name in names:
+            rows = wh.carry_over(layer, name, run_id, good)
+            undone.append(WriteResult(layer, name, "success", rows, 0.0, None))
+            change = changed_rows(name, wh.read(layer, name, delivered), wh.read(layer, name, run_id), None)
+            changes.append(change.select(F.lit(layer).alias("layer"), "table_name", "row_count", F.col("rows_removed").alias("rows_withdrawn"), F.col("rows_added").alias("rows_returned")))
+    wh.append_audit(run_id, undone)
+    return reduce(DataFrame.unionByName, changes)

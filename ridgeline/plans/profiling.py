@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Mapping
 from functools import reduce
 
@@ -9,6 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from ridgeline.functions import decode_codes, decode_synonyms, int_to_date
+from ridgeline.plans import silver
+
 
 def column_profile(name: str, df: DataFrame) -> DataFrame:
     """One row per column of ``df``: rows, nulls, blanks, distinct values.
@@ -57,3 +61,32 @@ def duplicate_rows(name: str, df: DataFrame) -> DataFrame:
 def duplicate_rows_report(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Repeated-row counts of every table."""
     return reduce(DataFrame.unionByName, [duplicate_rows(n, df) for n, df in tables.items()])
+
+
+def cleansing_losses(raw: Mapping[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """Raw codes and dates that cleansing turns into unknown or null.
+
+    Returns ``table_name, column_name, raw_value, row_count``.  Values that are
+    missing to begin with (null, blank, a sales date of 0) are no loss.
+    """
+    rules = {
+        "crm_cust_info": {
+            "cst_marital_status": lambda c: decode_codes(c, silver.MARITAL_STATUS, "Unknown") == "Unknown",
+            "cst_gndr": lambda c: decode_codes(c, silver.CRM_GENDER, "Unknown") == "Unknown",
+        },
+        "crm_prd_info": {"prd_line": lambda c: decode_codes(c, silver.PRODUCT_LINE, "unknown") == "unknown"},
+        "erp_cust_az12": {
+            "gen": lambda c: decode_synonyms(c, silver.ERP_GENDER, "Unknown") == "Unknown",
+            "bdate": lambda c: silver.plausible_birthdate(c, as_of).isNull(),
+        },
+        "crm_sales_detail": dict.fromkeys(("sls_order_dt", "sls_ship_dt", "sls_due_dt"), lambda c: (c != 0) & int_to_date(c).isNull()),
+    }
+    parts = []
+    for table, columns in rules.items():
+        lost = [
+            F.struct(F.lit(name).alias("column_name"), F.when(unknown(F.col(name)), F.col(name).cast("string")).alias("raw_value"))
+            for name, unknown in columns.items()
+        ]
+        values = raw[table].select(F.inline(F.array(*lost))).filter(F.trim("raw_value") != "")
+        parts.append(values.groupBy(F.lit(table).alias("table_name"), "column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count")))
+    return reduce(DataFrame.unionByName, parts)

@@ -17,10 +17,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ridgeline.functions import int_to_date
 from ridgeline.plans import gold, quality, silver
 from ridgeline.runtime import current_time
 from ridgeline.sources.raw import read_raw_tables
@@ -127,6 +129,57 @@ def load_silver(
     return load_layer(wh, "silver", built, run_id, interrupt)
 
 
+def check_dates(wh: Warehouse, sales: DataFrame, run_id: str) -> int:
+    """How many dates of the sales lines are eight digits but no calendar day.
+    The lines that hold them are stored for repair, in layer ``repair``."""
+    dates = [F.col(c) for c in ("sls_order_dt", "sls_ship_dt", "sls_due_dt")]
+    wrong = [(d.between(10000000, 99999999) & int_to_date(d).isNull()) for d in dates]
+    lines = sales.withColumn("bad_dates", reduce(lambda a, b: a + b, [F.coalesce(w, F.lit(False)).cast("int") for w in wrong])).filter("bad_dates > 0")
+    raise_on_failure(load_layer(wh, "repair", {"crm_sales_detail": lines}, run_id))
+    return wh.read("repair", "crm_sales_detail", run_id).agg(F.coalesce(F.sum("bad_dates"), F.lit(0))).first()[0]
+
+
+def load_strict_silver(wh: Warehouse, source: Mapping[str, DataFrame], run_id: str, as_of: dt.datetime) -> list[WriteResult]:
+    """Silver as ``load_silver`` makes it, but sales with an impossible date
+    fail: that table and all after it keep their earlier rows."""
+    tables = silver.build_silver(dict(source), as_of)
+    names = list(tables)
+    first = names[: names.index("crm_sales_detail")]
+    results = load_layer(wh, "silver", {n: tables[n] for n in first}, run_id)
+    if any(r.status != "success" for r in results):
+        return results
+    if bad := check_dates(wh, source["crm_sales_detail"], run_id):
+        failed = WriteResult("silver", "crm_sales_detail", "failed", None, None, f"{bad} impossible dates")
+        wh.append_audit(run_id, [failed])
+        return [*results, failed]
+    return results + load_layer(wh, "silver", {n: t for n, t in tables.items() if n not in first}, run_id)
+
+
+def strict_refresh(wh: Warehouse, raw: Mapping[str, DataFrame], run_id: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Rebuild the warehouse, but stop at an impossible sales date.
+
+    Returns what became of each of the fifteen tables, also of a failed run:
+    ``layer, table_name, status, row_count, bad_dates``.  Tables that failed or
+    were skipped keep the rows of the run before.
+    """
+    raise_on_failure(load_bronze_copy(wh, raw, run_id))
+    silver_results = load_strict_silver(wh, read_layer(wh, "bronze", RAW_TABLES, run_id), run_id, as_of or current_time())
+    failed = {r.table_name for r in silver_results if r.status != "success"}
+    if failed - {"crm_sales_detail"}:
+        raise_on_failure(silver_results)
+    if not failed:
+        raise_on_failure(publish_gold(wh, run_id))
+    bad = wh.read("repair", "crm_sales_detail", run_id).agg(F.coalesce(F.sum("bad_dates"), F.lit(0))).first()[0]
+    rows = []
+    for layer, names in LAYERS.items():
+        for name in names:
+            count = next((v["rows"] for v in reversed(wh.versions(layer, name)) if v["run"] == run_id), None)
+            stopped = layer == "silver" and name in failed
+            status = "success" if count is not None else "failed" if stopped else "skipped"
+            rows.append((layer, name, status, count, bad if (layer, name) == ("silver", "crm_sales_detail") else 0))
+    return wh.spark.createDataFrame(rows, "layer string, table_name string, status string, row_count bigint, bad_dates bigint")
+
+
 LAYER_SCHEMAS = {"bronze": RAW_SCHEMAS, "silver": SILVER_SCHEMAS, "gold": GOLD_SCHEMAS}
 
 
@@ -142,6 +195,16 @@ def read_layer(wh: Warehouse, layer: str, names, run_id: str | None = None) -> d
     return {n: wh.read(layer, n, run_id, schemas.get(n)) for n in names}
 
 
+LAYERS = {"bronze": RAW_TABLES, "silver": RAW_TABLES, "gold": GOLD_TABLES}
+
+
+def latest_whole_run(wh: Warehouse, before: str | None = None) -> str | None:
+    """The newest run (older than ``before``) that has all fifteen tables, so
+    that readers of several layers see one state of the warehouse."""
+    runs = [{r for r, _ in wh.committed(layer, n) if before is None or r < before} for layer, names in LAYERS.items() for n in names]
+    return max(set.intersection(*runs), default=None)
+
+
 def publish_gold(wh: Warehouse, run_id: str, interrupt: Interrupt | None = None) -> list[WriteResult]:
     """Gold: both dimensions and the fact, built from this run's silver
     tables.  The fact is built from the stored dimensions of the same run."""
@@ -208,20 +271,22 @@ def refresh_warehouse(
     run_id: str | None = None,
     interrupt: Interrupt | None = None,
     database_prefix: str | None = None,
+    strict_dates: bool = False,
 ) -> tuple[str, DataFrame]:
     """Rebuild the whole warehouse under ``root`` from the raw tables in
     ``source_dir``; return the run id and the published sales fact.
 
     Pass the run id of a stopped refresh to finish it.  With
     ``database_prefix`` the run's tables are also published in the session
-    catalog (``<prefix>_bronze``, ``_silver``, ``_gold``).
+    catalog (``<prefix>_bronze``, ``_silver``, ``_gold``).  With ``strict_dates``
+    an impossible sales date fails the run (see ``check_dates``).
     """
     as_of = as_of or current_time()
     wh = Warehouse(spark, root)
     run_id = run_id or new_run_id()
     raise_on_failure(load_bronze_copy(wh, read_raw_tables(spark, source_dir), run_id, interrupt))
     bronze = read_layer(wh, "bronze", RAW_TABLES, run_id)
-    raise_on_failure(load_silver(wh, bronze, run_id, as_of, interrupt=interrupt))
+    raise_on_failure(load_strict_silver(wh, bronze, run_id, as_of) if strict_dates else load_silver(wh, bronze, run_id, as_of, interrupt=interrupt))
     raise_on_failure(publish_gold(wh, run_id, interrupt))
     silver_check_suite(wh, run_id, as_of, interrupt)
     gold_check_suite(wh, run_id, interrupt)

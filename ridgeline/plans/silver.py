@@ -159,14 +159,17 @@ def silver_locations(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     )
 
 
+def plausible_birthdate(bdate: Column, as_of: dt.datetime) -> Column:
+    """A birth date from the floor to the as-of date; else null."""
+    return F.when((bdate >= F.lit(BIRTHDATE_FLOOR)) & (bdate <= F.lit(as_of.date())), bdate)
+
+
 def silver_demographics(raw: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Demographics: strip a leading NAS once, null birth dates before the
     floor or after the as-of date, decode gender."""
-    bdate = F.col("bdate")
-    in_range = (bdate >= F.lit(BIRTHDATE_FLOOR)) & (bdate <= F.lit(as_of.date()))
     return raw.select(
         demographics_number(F.col("cid")).alias("cid"),
-        F.when(in_range, bdate).alias("bdate"),
+        plausible_birthdate(F.col("bdate"), as_of).alias("bdate"),
         decode_synonyms(F.col("gen"), ERP_GENDER, "Unknown").alias("gen"),
         load_time(as_of).alias("dwh_create_date"),
     )

@@ -126,13 +126,13 @@ class Warehouse:
         base = self.table_dir(layer, name)
         return [(v["run"], f"{base}/{v['path']}") for v in self.versions(layer, name)]
 
-    def carry_over(self, layer: str, name: str, run_id: str) -> int:
-        """Let the current version count as that of ``run_id`` too, without
-        copying it; returns its rows (0 when there is none)."""
-        versions = self.versions(layer, name)
+    def carry_over(self, layer: str, name: str, run_id: str, from_run: str | None = None) -> int:
+        """Let the current version, or that of ``from_run``, count as the one of
+        ``run_id`` too, without copying it; returns its rows (0 when there is none)."""
+        versions = [v for v in self.versions(layer, name) if from_run in (None, v["run"])]
         if not versions:
             return 0
-        self._commit(layer, name, lambda all_: [*all_, {**versions[-1], "run": run_id, "seconds": 0.0}])
+        self._commit(layer, name, lambda every: [*every, {**versions[-1], "run": run_id, "seconds": 0.0}])
         return versions[-1]["rows"]
 
     def merge_parts(self, layer: str, name: str, schema: str, files: int = 1) -> int:

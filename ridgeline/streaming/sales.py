@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from ridgeline.plans.gold import FACT_COLUMNS, resolve_sales
 from ridgeline.plans.silver import clean_sales_columns
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw_tables
-from ridgeline.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS
+from ridgeline.sources.schemas import GOLD_SCHEMAS, RAW_SCHEMAS, SILVER_SCHEMAS
 from ridgeline.sources.storage import Warehouse
 
 SILVER_SALES_COLUMNS = [
     "sls_order_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
     "sls_sales", "sls_quantity", "sls_price",
 ]
+STORED_SALES_SCHEMA = SILVER_SCHEMAS["crm_sales_detail"].rsplit(",", 1)[0]  # without the load time
 DAILY_SCHEMA = "order_date date, lines bigint, quantity bigint, revenue bigint"
 
 
@@ -94,6 +96,51 @@ def start_dedup_sales(sales: DataFrame, paths: StreamPaths, once: bool = True) -
     return _file_sink(sales.dropDuplicates(sales.columns), paths, "dedup_sales_stream", once)
 
 
+def start_stored_sales(
+    sales: DataFrame, wh: Warehouse, paths: StreamPaths, once: bool = True, table: str = "crm_sales_detail", merge_every: int = 100
+) -> StreamingQuery:
+    """Append cleaned lines to a stored table, one part per micro-batch.
+
+    Every ``merge_every`` batches the parts are merged into few files.  A batch
+    that is replayed after a stop is stored already and passes without a write.
+    """
+    merged_at = [float("-inf")]
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        run = f"{batch_id:012d}"
+        # batches follow one another, and a merged part bears the last of its batches
+        if all(v["run"] < run for v in wh.versions("stream", table)):
+            result = wh.write(batch, "stream", table, run)
+            if result.status != "success":
+                raise RuntimeError(result.error)
+        if (batch_id + 1) % merge_every == 0:
+            merged_at[0] = maintain_stored_sales(wh, merged_at[0], table)
+
+    return (
+        sales.select(*clean_sales_columns(sales))
+        .writeStream.option("checkpointLocation", paths.checkpoint)
+        .queryName("stored_sales_stream")
+        .foreachBatch(store)
+        .trigger(**({"availableNow": True} if once else {"processingTime": "10 seconds"}))
+        .start()
+    )
+
+
+def maintain_stored_sales(wh: Warehouse, before: float, table: str = "crm_sales_detail") -> float:
+    """Merge the parts of a streamed table and remove those replaced before the
+    monotonic time ``before``.  Returns the time of this call, which the next one
+    takes: so queries that read the old parts have until then to finish."""
+    now = time.monotonic()
+    wh.merge_parts("stream", table, STORED_SALES_SCHEMA)
+    wh.remove_retired("stream", table, before)
+    return now
+
+
+def read_stored_sales(wh: Warehouse, table: str = "crm_sales_detail") -> DataFrame:
+    """All lines that the stream has stored so far."""
+    return wh.read_all_runs("stream", table, STORED_SALES_SCHEMA)
+
+
 def daily_totals(sales: DataFrame) -> DataFrame:
     """Per-day totals of cleaned lines (lines without an order date left out)."""
     cleaned = sales.select(*clean_sales_columns(sales))
