@@ -10,6 +10,7 @@ import pytest
 from ridgeline.jobs import pipeline, quality, warehouse
 from ridgeline.plans import reports, silver
 from ridgeline.plans.history import customer_version_history
+from ridgeline.plans.ingest import csv_bulk_load
 from ridgeline.runtime import DEFAULT_AS_OF, scratch_path
 from ridgeline.sources.delimited import classify_lines, rejected_lines
 from ridgeline.sources.schemas import RAW_SCHEMAS
@@ -65,8 +66,10 @@ def test_a_failed_table_is_recorded_with_its_cause(spark, tiny_dir):
 
 def test_lines_of_unknown_files_are_quarantined(spark):
     rows = [(1, "x/notes.csv", 2, "a,b"), (2, "x/sales_details_extra.csv", 2, "SO1,P,1,20240101,20240105,20240103,5,1,5"), (3, "x/notes.csv", 3, "c")]
-    lines = classify_lines(spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, line string"))
-    assert {(r.line_id, r.reason) for r in rejected_lines(lines).collect()} == {(1, "unknown_file"), (3, "unknown_file")}
+    lines = spark.createDataFrame(rows, "line_id bigint, file_path string, line_no bigint, line string")
+    # a file belongs to an extract by its exact name; the bulk load of sales takes all that start with it
+    assert {(r.line_id, r.reason) for r in rejected_lines(classify_lines(lines)).collect()} == {(k, "unknown_file") for k in (1, 2, 3)}
+    assert [r.sls_order_num for r in csv_bulk_load(lines).collect()] == ["SO1"]
 
 
 @pytest.mark.parametrize("job, tables", [
