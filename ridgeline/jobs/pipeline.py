@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.jobs.warehouse import silver_tables
-from ridgeline.plans import delivery, gold, silver
+from ridgeline.plans import delivery, gold, lasting_keys, silver
 from ridgeline.plans import refresh as R
 from ridgeline.runtime import DEFAULT_AS_OF, checkpoint_dir, scratch_path
 from ridgeline.sources.raw import read_extract_lines, read_raw, read_raw_tables
@@ -127,6 +127,17 @@ def undo_delivery(spark: SparkSession, source_dir: str) -> DataFrame:
     return delivery.undo_delivery(wh, delivered, new_run_id())
 
 
+def sales_with_lasting_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The sales fact after a delivery, with customer and product keys that
+    were given before it and stay."""
+    wh, first = _silver_run(spark, source_dir)
+    lasting_keys.extend_keys(wh, first)
+    run_id = new_run_id()
+    delivery.deliver_bronze(wh, read_extract_lines(spark, source_dir), run_id)
+    delivery.refresh_silver(wh, run_id, DEFAULT_AS_OF)
+    return lasting_keys.publish_sales(wh, run_id)
+
+
 def strict_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh that stops at an impossible sales date; the state of each table."""
     wh, run_id = _fresh(spark)

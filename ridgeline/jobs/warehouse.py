@@ -7,7 +7,7 @@ from collections.abc import Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridgeline.plans import gold, silver
+from ridgeline.plans import gold, silver, similar_people
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_raw
 
@@ -103,3 +103,8 @@ def dim_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales fact with customer and product keys."""
     return gold_tables(spark, source_dir)["fact_sales"]
+
+
+def probable_duplicate_customers(spark: SparkSession, source_dir: str, max_edits: int = 2) -> DataFrame:
+    """Customer ids that probably name one person."""
+    return similar_people.probable_duplicate_customers(dim_customers(spark, source_dir), max_edits)
