@@ -9,9 +9,10 @@ chains to a logarithmic number of rounds.
 
 Each round is a join and a partial aggregation (a hub node costs one row per
 task in the shuffle, and adaptive execution splits its skewed join
-partition); the labels are checkpointed to the shared checkpoint folder
-after every round, so the lineage stays short and a lost executor only
-repeats the current round.
+partition).  A jump looks up each distinct label once and carries back only
+those that change, so the members of a large component do not meet in one task.
+The labels are checkpointed to the shared checkpoint folder after every round,
+so the lineage stays short and a lost executor only repeats the current round.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators.skew import left_lookup
 from ridgeline.runtime import checkpoint_dir
 
 
@@ -35,10 +37,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     while True:
         offered = links.join(labels.withColumnRenamed("id", "dst"), "dst").select(F.col("src").alias("id"), "label")
         best = labels.unionByName(offered).groupBy("id").agg(F.min("label").alias("label"))
-        hop = best.select(F.col("id").alias("_rl_at"), F.col("label").alias("_rl_next"))
-        jumped = best.join(hop, best["label"] == hop["_rl_at"], "left").select(
-            "id", F.least(F.col("label"), F.coalesce(F.col("_rl_next"), F.col("label"))).alias("label")
-        ).checkpoint(eager=True)
+        best = best.checkpoint(eager=True)
+        used = best.select(F.col("label").alias("_rl_at")).distinct()
+        hops = used.join(best.withColumnRenamed("label", "_rl_next"), F.col("_rl_at") == F.col("id")).filter("_rl_next < _rl_at")
+        jumped = left_lookup(best, F.col("label"), hops.select("_rl_at", "_rl_next").checkpoint(eager=True), "_rl_at")
+        jumped = jumped.select("id", F.coalesce("_rl_next", "label").alias("label")).checkpoint(eager=True)
         changed = (
             jumped.join(labels.withColumnRenamed("label", "_rl_old"), "id")
             .filter(F.col("label") != F.col("_rl_old"))

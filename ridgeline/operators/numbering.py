@@ -12,17 +12,18 @@ turns local numbers into global ones.
 * The range-partitioned rows are checkpointed to the shared checkpoint folder
   before numbering, so a recomputation after a lost executor cannot move a
   row to a different partition and break the numbering.
+* The numbered rows are kept there too, for later joins and checks, so a long
+  session holds no rows of finished jobs in its executors.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ridgeline.runtime import checkpoint_dir
+from ridgeline.runtime import checkpoint_dir, stored
 
 #: Copies of one row expanded by a single task at most.
 CHUNK_ROWS = 1_000_000
@@ -90,7 +91,7 @@ def consecutive_numbers(
         F.explode(F.sequence(F.col(first), F.col(last))).alias(name), *cols
     )
     if largest <= chunk_rows:
-        return _keep(small)
+        return stored(small)
     big = (
         placed.filter(F.col(copies) > chunk_rows)
         .withColumn(
@@ -108,11 +109,4 @@ def consecutive_numbers(
             *cols,
         )
     )
-    return _keep(small.unionByName(big))
-
-
-def _keep(df: DataFrame) -> DataFrame:
-    """Keep the numbered rows for reuse by later joins and checks.  Losing
-    them is harmless: they are recomputed from the checkpointed partitions
-    and the fixed offsets, which gives the same numbers."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    return stored(small.unionByName(big))
