@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridgeline.jobs.warehouse import silver_tables
-from ridgeline.plans import delivery, gold, lasting_keys, silver
+from ridgeline.plans import delivery, erasure, gold, lasting_keys, silver
 from ridgeline.plans import refresh as R
 from ridgeline.runtime import DEFAULT_AS_OF, checkpoint_dir, scratch_path
 from ridgeline.sources.raw import read_extract_lines, read_raw, read_raw_tables
@@ -138,6 +138,14 @@ def sales_with_lasting_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     return lasting_keys.publish_sales(wh, run_id)
 
 
+def erase_customers(spark: SparkSession, source_dir: str, requests: DataFrame) -> DataFrame:
+    """Build the warehouse, then erase the customers whose ``cst_id`` is in
+    ``requests``; rows removed and masked per raw table."""
+    wh, first = _silver_run(spark, source_dir)
+    R.raise_on_failure(R.publish_gold(wh, first))
+    return erasure.erase_customers(wh, requests, new_run_id(), DEFAULT_AS_OF)
+
+
 def strict_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """A refresh that stops at an impossible sales date; the state of each table."""
     wh, run_id = _fresh(spark)

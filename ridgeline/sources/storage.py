@@ -165,6 +165,32 @@ class Warehouse:
             del self._retired[path]
         return gone
 
+    def tables(self, layer: str) -> list[str]:
+        """Names of the layer's tables."""
+        fs, folder = self._path(f"{self.root}/{layer}")
+        return sorted(f.getPath().getName() for f in fs.listStatus(folder) if f.isDirectory()) if fs.exists(folder) else []
+
+    def keep_only(self, layer: str, name: str, run_id: str) -> list[str]:
+        """Drop every version of a table but that of ``run_id``, with its folder.
+
+        Readers of the dropped versions fail.  Only folders that this object has
+        written are removed, those of failed writes too.  Returns the others.
+        """
+        self._commit(layer, name, lambda versions: [v for v in versions if v["run"] == run_id])
+        live, base, left = {v["path"] for v in self.versions(layer, name)}, self.table_dir(layer, name), []
+        fs, table = self._path(base)
+        for folder in [f.getPath() for f in fs.listStatus(table)]:
+            path = f"{base}/{folder.getName()}"
+            if not folder.getName().startswith("v=") or folder.getName() in live:
+                continue
+            if path in self._made:
+                fs.delete(folder, True)
+                self._made.remove(path)
+                self._retired.pop(path, None)
+            else:
+                left.append(path)
+        return left
+
     def current_path(self, layer: str, name: str) -> str | None:
         versions = self.committed(layer, name)
         return versions[-1][1] if versions else None
@@ -214,6 +240,7 @@ class Warehouse:
         path = f"{base}/{folder}"
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:8]}")
         start = time.monotonic()
+        self._made.append(path)
         try:
             df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
             rows = int(obs.get["rows"])
@@ -221,7 +248,6 @@ class Warehouse:
             self._commit(layer, name, lambda versions: [*(v for v in versions if v["path"] not in old), new])
         except Exception as exc:
             return WriteResult(layer, name, "failed", None, time.monotonic() - start, _message(exc), path)
-        self._made.append(path)
         self._retired |= {f"{base}/{v}": time.monotonic() for v in old if f"{base}/{v}" in self._made}
         return WriteResult(layer, name, "success", rows, new["seconds"], None, path)
 
