@@ -13,7 +13,9 @@ def within_one_edit(a: str, b: str) -> bool:
     if len(b) - len(a) > 1:
         return False
     k = next((k for k in range(len(a)) if a[k] != b[k]), len(a))
-    return a[k:] == b[k + 1 :] or len(a) == len(b) and a[k + 1 :] == b[k + 1 :]
+    if len(a) < len(b):
+        return a[k:] == b[k + 1 :] and not b[k].isdecimal()
+    return k == len(a) or a[k + 1 :] == b[k + 1 :] and not (a[k].isdecimal() or b[k].isdecimal())
 
 
 def expected(rows, exact_below):
@@ -55,3 +57,26 @@ def test_lines_match_all_comparisons(spark, no_docs, exact_below):
 def test_short_lines_that_differ_stay(spark):
     docs = spark.createDataFrame([(1, "3\n7\nTi.\nTo.\n7")], "doc_id bigint, text string")
     assert without_repeated_lines(docs).first().text == "3\n7\nTi.\nTo."
+
+
+def test_digits_make_another_line(spark):
+    text = "Population: 1,204\nPopulation: 1,304\nPopulation: 1,3045\nPopulation; 1,204"
+    docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string")
+    assert without_repeated_lines(docs).first().text == text.rpartition("\n")[0]
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    rows = [(1, "first text\n\nshared line"), (1, "other text\n\nshared line"), (None, "shared line\nof no id"), (2, "kept once"), (2, "kept once"), (None, None)]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    texts = [r.text for r in got if r.doc_id == 1]
+    assert sorted(r.n_removed for r in got if r.doc_id == 1) == [0, 1]
+    assert sorted(t.split("\n")[0] for t in texts) == ["first text", "other text"] and sum("shared line" in t for t in texts) == 1
+    assert sorted((r.n_lines, r.n_removed, r.text) for r in got if r.doc_id == 2) == [(1, 0, "kept once")] * 2
+    assert {(r.n_lines, r.n_removed, r.text) for r in got if r.doc_id is None} == {(2, 1, "of no id"), (0, 0, None)}
+
+
+def test_very_long_lines(spark):
+    line = "".join(chr(97 + k * k % 23) for k in range(200_000))
+    rows = [(1, line), (2, line[:150_000] + "#" + line[150_001:]), (3, line[:5] + line[6:]), (4, line[::-1])]
+    got = without_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in got} == {1: 0, 2: 1, 3: 1, 4: 0}
