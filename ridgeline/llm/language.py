@@ -13,7 +13,7 @@ nothing but the prototypes is sent around.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -29,12 +29,14 @@ WIDTH = 1024
 #: Texts of each language from which its prototype is made.
 TEXTS_A_LANGUAGE = 2000
 UNKNOWN = "und"
+#: Sequences whose vectors a task holds at a time, and letters it remembers.
+SEQUENCES_HELD, LETTERS_HELD = 1 << 14, 1 << 15
 
 
-@cache
+@lru_cache(LETTERS_HELD)
 def letter_vector(code: int) -> np.ndarray:
     """The vector of a letter; code 0 stands for everything between words."""
-    return np.random.Generator(np.random.PCG64(code)).choice(np.array([-1, 1], np.float32), WIDTH)
+    return np.random.Generator(np.random.PCG64(code)).choice(np.array([-1, 1], np.int8), WIDTH)
 
 
 def profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -63,15 +65,18 @@ def profiles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     if not len(triple):
         return bundle, has_letter
     vectors = np.stack([letter_vector(c) for c in letters.tolist()])
-    bound = np.roll(vectors, 2, axis=1)[triple // (n * n)]
-    bound *= np.roll(vectors, 1, axis=1)[triple // n % n]
-    bound *= vectors[triple % n]
-    rows = max(1, (1 << 22) // len(triple))  # texts counted at a time
-    for a in range(0, len(padded), rows):
-        own = slice(*np.searchsorted(doc, [a, a + rows]))
-        b = min(a + rows, len(padded))
-        counts = np.bincount((doc[own] - a).astype(np.int64) * len(triple) + code[own], minlength=(b - a) * len(triple))
-        bundle[a:b] = counts.astype(np.float32).reshape(b - a, -1) @ bound
+    first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
+    for low in range(0, len(triple), SEQUENCES_HELD):
+        some = triple[low : low + SEQUENCES_HELD]
+        bound = (first[some // (n * n)] * second[some // n % n] * vectors[some % n]).astype(np.float32)
+        here = (code >= low) & (code < low + len(some))
+        of, which = doc[here].astype(np.int64), code[here] - low
+        rows = max(1, (1 << 22) // len(some))  # texts counted at a time
+        for a in range(0, len(padded), rows):
+            own = slice(*np.searchsorted(of, [a, a + rows]))
+            b = min(a + rows, len(padded))
+            counts = np.bincount((of[own] - a) * len(some) + which[own], minlength=(b - a) * len(some))
+            bundle[a:b] += counts.astype(np.float32).reshape(b - a, -1) @ bound
     length = np.linalg.norm(bundle, axis=1, keepdims=True)
     return np.divide(bundle, length, out=bundle, where=length > 0), has_letter
 

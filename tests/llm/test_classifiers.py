@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from ridgeline.llm.common import fold_of
-from ridgeline.llm.language import language_prototypes, predicted_languages
+from ridgeline.llm import language
+from ridgeline.llm.language import language_prototypes, letter_vector, predicted_languages, profiles
 from ridgeline.llm.quality import fit_quality, quality_scores
 from ridgeline.llm.toxicity import fit_toxicity, label_posteriors, toxicity_scores
 
@@ -73,3 +75,29 @@ def test_quality_tells_texts_that_differ_only_in_their_words(spark):
     scorer = fit_quality(docs.drop("quality"), docs.filter("doc_id < 100").select("doc_id", "quality"))
     held = quality_scores(docs, scorer).join(docs.select("doc_id", "quality"), "doc_id").filter("doc_id >= 100")
     assert held.filter("predicted = quality").count() == 100
+
+
+def test_profiles_add_up_every_sequence(monkeypatch):
+    monkeypatch.setattr(language, "SEQUENCES_HELD", 7)  # many small steps
+    # made up for the test: several scripts, signs, no text, one letter
+    texts = ["The cat, the CAT -- and 2 cats", None, "", "x", "один два один", "漢字かな交じり文", "12 34"]
+    found, has_letter = profiles(pa.array(texts))
+    for text, profile, known in zip(texts, found, has_letter):
+        signs = [ord(c) if c.isalpha() else 0 for c in f" {(text or '').lower()} "]
+        signs = [c for k, c in enumerate(signs) if k == 0 or c or signs[k - 1]]
+        total = np.zeros(language.WIDTH)
+        for a, b, c in zip(signs, signs[1:], signs[2:]):
+            total += np.roll(letter_vector(a), 2) * np.roll(letter_vector(b), 1) * letter_vector(c)
+        assert known == any(signs)
+        np.testing.assert_allclose(profile, total / max(np.linalg.norm(total), 1e-9), atol=1e-5)
+
+
+def test_quality_counts_only_features_of_several_texts(spark):
+    # made up for the test; "label" is a column of the documents too
+    rows = [(k, f"{'fine' if k % 2 else 'poor'} text once{k}", 7) for k in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, label int")
+    scorer = fit_quality(docs, docs.selectExpr("doc_id", "cast(doc_id % 2 as int) as quality"))
+    held = spark.createDataFrame([(1, "fine text"), (2, "fine text once2"), (3, "poor text"), (4, None)], "doc_id bigint, text string")
+    got = {r.doc_id: r for r in quality_scores(held, scorer).collect()}
+    assert [got[k].predicted for k in (1, 2, 3)] == [1, 1, 0] and 0 <= got[4].score <= 1
+    assert np.count_nonzero(scorer.weights) < 20
