@@ -9,7 +9,7 @@ from ridgeline.operators.joins import checked_broadcast
 from ridgeline.runtime import checkpoint_dir, scratch_path
 
 #: Name of the row numbers that ``numbered`` adds.
-ROW = "_row"
+ROW = "_number_of_row"
 
 
 def numbered(docs: DataFrame) -> DataFrame:
@@ -59,4 +59,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, most: in
     """
     classes = labels.filter(F.col(label_col).isin(0, 1)).select(id_col, F.col(label_col).cast("int").alias("label"))
     chosen = sampled_ids(classes, "label", most, id_col)
-    return docs.join(F.broadcast(chosen), id_col).select(F.col(text_col).alias("text"), "label")
+    texts = docs.select(id_col, F.col(text_col).alias("text"))  # other columns may share a name with the label
+    return texts.join(F.broadcast(chosen), id_col).select("text", "label")

@@ -19,9 +19,11 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ridgeline.llm.common import labelled_sample
 from ridgeline.llm.words import BLANKS, LOWER, rolled, slices, split_units, windows_of, word_rule
+from ridgeline.runtime import checkpoint_dir
 
 #: Labelled documents of each class that the model is fitted on.
 SAMPLE = 10_000
@@ -29,6 +31,8 @@ SAMPLE = 10_000
 FORM_FEATURES, WORD_FEATURES = 1 << 18, 1 << 20
 FEATURES = FORM_FEATURES + WORD_FEATURES
 LONGEST_FORMS, LONGEST_WORDS = 3, 2
+#: Sampled texts that must have a feature for it to count.
+LEAST_TEXTS = 3
 RULE = word_rule(BLANKS)
 REPEAT = np.uint64(xxhash.xxh3_64_intdigest(b"repeat"))
 
@@ -98,25 +102,44 @@ def hinge_weights(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, c
 
 def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality", sample: int = SAMPLE, id_col: str = "doc_id", text_col: str = "text") -> Scorer:
     """Fit on about ``sample`` labelled documents of each class; the driver gets
-    their feature numbers, not their texts.  Without both classes every text
+    their feature numbers, not their texts, and only of features that
+    ``LEAST_TEXTS`` of them have.  Without both classes every text
     scores on the side of the one there is, or 0.5 without any."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             text, number = features(batch.column(0))
             cuts = np.searchsorted(text, np.arange(batch.num_rows + 1))
             own = [number[a:b].astype("<u4").tobytes() for a, b in zip(cuts[:-1].tolist(), cuts[1:].tolist())]
             yield pa.record_batch([batch.column(1), pa.array(own, pa.binary())], ["label", "features"])
 
-    got = labelled_sample(docs, labels, label_col, sample, id_col, text_col).mapInArrow(run, "label int, features binary").collect()
-    rows = [np.frombuffer(r["features"], "<u4").astype(np.int64) for r in got]
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = np.zeros(FEATURES, np.int64)
+        for batch in batches:
+            for own in batch.column(0):
+                texts[np.frombuffer(own.as_buffer(), "<u4")] += 1
+        number = np.flatnonzero(texts)
+        yield pa.record_batch([pa.array(number), pa.array(texts[number])], ["feature", "texts"])
+
+    checkpoint_dir(docs.sparkSession)
+    found = labelled_sample(docs, labels, label_col, sample, id_col, text_col).mapInArrow(listed, "label int, features binary").checkpoint()
+    totals = found.select("features").mapInArrow(counted, "feature bigint, texts bigint").groupBy("feature").agg(F.sum("texts").alias("texts"))
+    common = np.zeros(FEATURES, bool)
+    common[totals.filter(F.col("texts") >= LEAST_TEXTS).select("feature").toPandas()["feature"].to_numpy(np.int64)] = True
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [np.frombuffer(own.as_buffer(), "<u4") for own in batch.column(1)]
+            yield pa.record_batch([batch.column(0), pa.array([r[common[r]].tobytes() for r in rows], pa.binary())], ["label", "features"])
+
+    got = found.mapInArrow(shortened, "label int, features binary").collect()
+    rows = [np.frombuffer(r["features"], "<u4") for r in got]
     good = np.array([r["label"] == 1 for r in got], bool)
     if good.all() or not good.any():
         return Scorer(np.zeros(FEATURES), np.zeros(FEATURES), 0.0 if not len(good) else 1.0 if good[0] else -1.0)
     counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side]), minlength=FEATURES) + 1.0 for side in (True, False)]
-    seen = counts[0] + counts[1] >= 5  # three times or more
-    shares = [c / max(c[seen].sum(), 1) for c in counts]
-    ratio = np.where(seen, np.log(shares[0] / shares[1]), 0)
+    shares = [c / max(c[common].sum(), 1) for c in counts]
+    ratio = np.where(common, np.log(shares[0] / shares[1]), 0)
     weights, bias = hinge_weights(rows, good, ratio)
     return Scorer(ratio, weights * ratio, bias)
 
