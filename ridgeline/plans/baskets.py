@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import text_key
 from ridgeline.operators import checked_broadcast
+from ridgeline.runtime import stored
 
 
 def frequent_product_sets(raw_sales: DataFrame, share: float = 0.01) -> DataFrame:
@@ -21,12 +22,12 @@ def frequent_product_sets(raw_sales: DataFrame, share: float = 0.01) -> DataFram
     many lines share its order number.  Spark ML's parallel FP-Growth then
     mines the sets; the threshold is applied exactly on the integer counts.
     """
-    order = F.col("sls_order_num").alias("order")
-    n = raw_sales.select(order).distinct().count()
+    pairs = stored(raw_sales.select(F.col("sls_order_num").alias("order"), text_key(F.col("sls_prd_key")).alias("item")).distinct())
+    n = pairs.select("order").distinct().count()
     min_orders = math.ceil(round(share * n, 9))
-    items = raw_sales.filter(F.col("sls_prd_key").isNotNull()).select(order, text_key(F.col("sls_prd_key")).alias("item")).distinct()
+    items = pairs.filter(F.col("item").isNotNull())
     frequent = items.groupBy("item").agg(F.count(F.lit(1)).alias("_orders")).filter(F.col("_orders") >= min_orders).select("item")
-    baskets = items.join(checked_broadcast(frequent), "item", "left_semi").groupBy("order").agg(F.collect_list("item").alias("items"))
+    baskets = stored(items.join(checked_broadcast(frequent), "item", "left_semi").groupBy("order").agg(F.collect_list("item").alias("items")))
     left = baskets.count()
     if left == 0:
         return baskets.sparkSession.createDataFrame([], "items array<string>, size int, orders bigint")
