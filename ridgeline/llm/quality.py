@@ -33,6 +33,8 @@ FEATURES = FORM_FEATURES + WORD_FEATURES
 LONGEST_FORMS, LONGEST_WORDS = 3, 2
 #: Sampled texts that must have a feature for it to count.
 LEAST_TEXTS = 3
+#: Bits of one of Spark's bitmaps.
+BITMAP = 1 << 15
 RULE = word_rule(BLANKS)
 REPEAT = np.uint64(xxhash.xxh3_64_intdigest(b"repeat"))
 
@@ -83,13 +85,14 @@ def hinge_weights(rows: list[np.ndarray], good: np.ndarray, scale: np.ndarray, c
     """Dual coordinate descent for the hinge loss; rows list the features of a
     document, whose values are ``scale``.  Each row is scaled to length 1."""
     weights, bias = np.zeros(len(scale)), 0.0
-    values = [scale[r] / max(np.sqrt(np.sum(scale[r] ** 2)), 1e-9) for r in rows]
-    norms = np.array([v @ v + 1 for v in values])
+    lengths = np.array([max(np.sqrt(np.sum(scale[r] ** 2)), 1e-9) for r in rows])
+    norms = np.array([np.sum(scale[r] ** 2) / n**2 + 1 for r, n in zip(rows, lengths)])
     dual, side = np.zeros(len(rows)), np.where(good, 1.0, -1.0)
     shuffled = np.random.default_rng(0)
     for _ in range(rounds):
         for k in shuffled.permutation(len(rows)).tolist():
-            r, v = rows[k], values[k]
+            r = rows[k]
+            v = scale[r] / lengths[k]
             slope = side[k] * (weights[r] @ v + bias) - 1
             new = min(max(dual[k] - slope / norms[k], 0.0), cost)
             if new != dual[k]:
@@ -124,8 +127,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     checkpoint_dir(docs.sparkSession)
     found = labelled_sample(docs, labels, label_col, sample, id_col, text_col).mapInArrow(listed, "label int, features binary").checkpoint()
     totals = found.select("features").mapInArrow(counted, "feature bigint, texts bigint").groupBy("feature").agg(F.sum("texts").alias("texts"))
-    common = np.zeros(FEATURES, bool)
-    common[totals.filter(F.col("texts") >= LEAST_TEXTS).select("feature").toPandas()["feature"].to_numpy(np.int64)] = True
+    # the driver gets one bit a feature
+    bits = totals.filter(F.col("texts") >= LEAST_TEXTS).groupBy(F.floor(F.col("feature") / BITMAP).alias("part")).agg(F.bitmap_construct_agg(F.col("feature") % BITMAP).alias("bits"))
+    common = np.zeros(FEATURES + BITMAP, bool)
+    for part, packed in bits.collect():
+        common[part * BITMAP : (part + 1) * BITMAP] = np.unpackbits(np.frombuffer(packed, np.uint8), bitorder="little")
+    common = common[:FEATURES]
 
     def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,7 +144,9 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
     good = np.array([r["label"] == 1 for r in got], bool)
     if good.all() or not good.any():
         return Scorer(np.zeros(FEATURES), np.zeros(FEATURES), 0.0 if not len(good) else 1.0 if good[0] else -1.0)
-    counts = [np.bincount(np.concatenate([r for r, g in zip(rows, good) if g == side]), minlength=FEATURES) + 1.0 for side in (True, False)]
+    counts = np.ones((2, FEATURES))
+    for r, g in zip(rows, good.tolist()):
+        counts[0 if g else 1, r] += 1
     shares = [c / max(c[common].sum(), 1) for c in counts]
     ratio = np.where(common, np.log(shares[0] / shares[1]), 0)
     weights, bias = hinge_weights(rows, good, ratio)
