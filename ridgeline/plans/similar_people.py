@@ -1,11 +1,12 @@
 """People who are probably registered twice: other ids, the same birth date,
 nearly the same name.
 
-Names are compared by their deletion neighbourhoods: two names within ``n`` edits
-become equal once at most ``n`` characters are deleted from each.  The shortened
-forms are hashed together with the birth date, so the many people of a common
-date (such as a default one) spread over all tasks, and only names that share a
-form are compared.
+The names of a birth date are compared with each other, unless the date is
+crowded (such as a default one).  Those names are compared by their deletion
+neighbourhoods: two names within ``n`` edits become equal once at most ``n``
+characters are deleted from each.  The shortened forms are hashed together with
+the birth date, so the many people of a common date spread over all tasks, and
+only names that share a form are compared.
 """
 
 from __future__ import annotations
@@ -13,8 +14,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ridgeline.operators import checked_broadcast
 from ridgeline.runtime import stored
 
+#: Names of one birth date that are all compared with each other.  A name has
+#: some hundred shortened forms, so these pay off only beyond that.
+CROWDED_NAMES = 1000
+
 
 def shortened(text: Column, deletions: int) -> Column:
     """All forms of ``text`` with at most ``deletions`` characters deleted."""
@@ -29,16 +35,31 @@ def shortened(text: Column, deletions: int) -> Column:
     return forms
 
 
-def similar_names(names: DataFrame, max_edits: int) -> DataFrame:
-    """Pairs of different names of one birth date: ``birthdate, name, other, edits``.
+def neighbouring_names(names: DataFrame, max_edits: int) -> DataFrame:
+    """Pairs ``birthdate, name, other`` of names that share a shortened form.
 
-    ``names`` has distinct rows ``birthdate, name``; ``name`` sorts before ``other``.
+    The forms take many times the room of the names, which Spark's estimate of
+    their size does not tell, so they are never broadcast.
     """
     forms = names.select("birthdate", "name", F.explode(shortened(F.col("name"), max_edits)).alias("form"))
     forms = forms.select("birthdate", "name", F.xxhash64("birthdate", "form").alias("form"))
     others = forms.select(F.col("birthdate").alias("_date"), F.col("name").alias("other"), F.col("form").alias("_form"))
-    met = forms.join(others, (F.col("form") == F.col("_form")) & (F.col("birthdate") == F.col("_date")) & (F.col("name") < F.col("other")))
-    pairs = met.select("birthdate", "name", "other").distinct()
+    same_form = (F.col("form") == F.col("_form")) & (F.col("birthdate") == F.col("_date")) & (F.col("name") < F.col("other"))
+    return forms.hint("merge").join(others.hint("merge"), same_form).select("birthdate", "name", "other").distinct()
+
+
+def similar_names(names: DataFrame, max_edits: int, crowded_names: int = CROWDED_NAMES) -> DataFrame:
+    """Pairs of different names of one birth date: ``birthdate, name, other, edits``.
+
+    ``names`` has distinct rows ``birthdate, name``; ``name`` sorts before ``other``.
+    """
+    crowded = names.groupBy("birthdate").agg(F.count(F.lit(1)).alias("_names")).filter(F.col("_names") > crowded_names)
+    crowded = checked_broadcast(stored(crowded.select("birthdate")))
+    few = names.join(crowded, "birthdate", "left_anti")
+    others = few.select("birthdate", F.col("name").alias("other"))
+    near = (F.col("name") < F.col("other")) & (F.abs(F.length("name") - F.length("other")) <= max_edits)
+    pairs = few.hint("merge").join(others.hint("merge"), "birthdate").filter(near)
+    pairs = pairs.unionByName(neighbouring_names(names.join(crowded, "birthdate", "left_semi"), max_edits))
     return pairs.withColumn("edits", F.levenshtein("name", "other")).filter(F.col("edits") <= max_edits)
 
 

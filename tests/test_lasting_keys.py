@@ -12,7 +12,7 @@ from ridgeline.functions import read_integer, text_key
 from ridgeline.jobs import pipeline, warehouse
 from ridgeline.plans import delivery
 from ridgeline.plans.lasting_keys import extend_keys, lasting_keys, publish_sales
-from ridgeline.plans.similar_people import probable_duplicate_customers
+from ridgeline.plans.similar_people import neighbouring_names, probable_duplicate_customers, similar_names
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_extract_lines
 from ridgeline.sources.storage import new_run_id
@@ -86,6 +86,18 @@ def test_similar_people_match_all_comparisons(spark, max_edits):
     assert got == expected_pairs(dim.collect(), max_edits) != []
 
 
+def test_names_of_crowded_dates_pair_as_those_of_others(spark):
+    names = spark.range(40).selectExpr("date'1970-01-01' as birthdate", "concat('Bo L', hex(id)) as name")
+    few, crowded = similar_names(names, 1), similar_names(names, 1, crowded_names=5)
+    assert sorted(map(tuple, few.collect())) == sorted(map(tuple, crowded.select(few.columns).collect())) != []
+
+
+def test_shortened_names_are_never_broadcast(spark):
+    names = spark.range(40).selectExpr("date'1970-01-01' as birthdate", "concat('Bo L', hex(id)) as name")
+    plan = neighbouring_names(names, 2)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_similar_people_of_the_stored_customers(spark, odd_dir):
     got = warehouse.probable_duplicate_customers(spark, odd_dir)
     assert got.dtypes == [("customer_id", "bigint"), ("other_customer_id", "bigint"), ("edits", "int")]
