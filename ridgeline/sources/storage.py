@@ -31,6 +31,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+#: Size of a file that ``merge_parts`` aims at; one task writes one file.
+MERGED_FILE_BYTES = 128 << 20
+
 #: Writers of this process replace a list of versions one after the other.
 _COMMITS = threading.Lock()
 
@@ -135,21 +138,28 @@ class Warehouse:
         self._commit(layer, name, lambda every: [*every, {**versions[-1], "run": run_id, "seconds": 0.0}])
         return versions[-1]["rows"]
 
-    def merge_parts(self, layer: str, name: str, schema: str, files: int = 1) -> int:
-        """Store a table of many small parts (see ``read_all_runs``) in ``files``
-        files; returns how many parts were merged.
+    def merge_parts(self, layer: str, name: str, schema: str, file_bytes: int = MERGED_FILE_BYTES) -> int:
+        """Store the small parts of a table (see ``read_all_runs``) together, in
+        files of about ``file_bytes``; returns how many parts were merged.
 
-        Rows stay as they are.  Parts that arrive meanwhile are kept beside the
-        merged one, and a stop before the switch changes nothing.
+        A part of that size or more stays as it is, so a growing table is not
+        written again each time.  Rows stay as they are.  Parts that arrive
+        meanwhile are kept beside the merged one, and a stop before the switch
+        changes nothing.
         """
-        parts = self.versions(layer, name)
-        if len(parts) < 2:
+        base, versions = self.table_dir(layer, name), self.versions(layer, name)
+        fs, _ = self._path(base)
+        parts = {v["run"]: v["path"] for v in versions}
+        sizes = {run: fs.getContentSummary(self._path(f"{base}/{path}")[1]).getLength() for run, path in parts.items()}
+        small = {run: size for run, size in sizes.items() if size < file_bytes}
+        if len(small) < 2:
             return 0
-        rows = self.read_all_runs(layer, name, schema).coalesce(files)
-        result = self.write(rows, layer, name, parts[-1]["run"], replaces=[v["path"] for v in parts])
+        rows = self.spark.read.schema(schema).parquet(*[f"{base}/{parts[run]}" for run in small])
+        files = -(-sum(small.values()) // file_bytes)
+        result = self.write(rows.coalesce(files), layer, name, max(small), replaces=[v["path"] for v in versions if v["run"] in small])
         if result.status != "success":
             raise RuntimeError(result.error)
-        return len(parts)
+        return len(small)
 
     def remove_retired(self, layer: str, name: str, before: float) -> list[str]:
         """Remove version folders replaced before the monotonic time ``before``.

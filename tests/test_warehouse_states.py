@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 
@@ -150,6 +151,19 @@ def test_streamed_parts_merge_without_losing_a_row(spark, wh, tmp_path):
     assert rows(sales.read_stored_sales(wh)) == rows(silver.silver_sales(lines.union(lines), DEFAULT_AS_OF))
 
 
+def test_merged_parts_stay_in_files_of_bounded_size(spark, wh):
+    for run in range(4):
+        wh.write(spark.range(run * 1000, run * 1000 + 1000, 1, 1), "stream", "lines", f"{run:04d}")
+    part = sum(f.stat().st_size for f in Path(wh.path_for_run("stream", "lines", "0000")).glob("*.parquet"))
+    assert wh.merge_parts("stream", "lines", "id bigint", file_bytes=2 * part) == 4
+    merged = wh.current_path("stream", "lines")
+    assert len(list(Path(merged).glob("*.parquet"))) > 1
+    wh.write(spark.range(4000, 4010, 1, 1), "stream", "lines", "0004")
+    assert wh.merge_parts("stream", "lines", "id bigint", file_bytes=2 * part) == 0  # the large part is not written again
+    assert wh.committed("stream", "lines")[0][1] == merged
+    assert sorted(r.id for r in wh.read_all_runs("stream", "lines", "id bigint").collect()) == list(range(4010))
+
+
 def test_a_new_column_shows_under_the_published_name(spark, wh):
     wh.write(spark.range(3), "gold", "wide", "0001")
     name = wh.publish("gold", "wide", "rlcolumns")
