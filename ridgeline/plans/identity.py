@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import read_integer, strip_prefix
 from ridgeline.operators.graph import connected_components
+from ridgeline.runtime import stored
 
 
 def normalized_customer_number(c: Column) -> Column:
@@ -39,7 +40,7 @@ def identity_graph(
     crm_key = _nodes(customers, "crm_key", F.col("cst_key"))
     erp_demo = _nodes(demographics, "erp_demo", F.col("cid"))
     erp_loc = _nodes(locations, "erp_loc", F.col("cid"))
-    sales_ids = _nodes(sales, "sales", F.col("sls_cust_id"))
+    sales_ids = stored(_nodes(sales, "sales", F.col("sls_cust_id")))  # few values of a large table, used three times
     nodes = crm_id.unionByName(crm_key).unionByName(erp_demo).unionByName(erp_loc).unionByName(sales_ids)
 
     def node_id(source: str, value: Column) -> Column:

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ridgeline.operators import consecutive_numbers
 from ridgeline.operators.graph import connected_components
+from ridgeline.plans.identity import identity_graph
+from ridgeline.sources.schemas import RAW_SCHEMAS
 from ridgeline.operators.ranking import with_rank
 
 
@@ -143,3 +145,9 @@ def test_product_pairs_count_every_order(spark):
     result = product_pairs_in_orders(sales, k=20)
     got = [(r.product_a, r.product_b, r.orders) for r in result.collect()]
     assert got == [(a, b, n) for (a, b), n in expected]
+
+
+def test_identity_links_do_not_read_the_sales_lines_again(spark):
+    names = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_sales_detail")
+    _, edges = identity_graph(*[spark.createDataFrame([], RAW_SCHEMAS[n]) for n in names])
+    assert "sls_cust_id" not in edges._jdf.queryExecution().analyzed().toString()
