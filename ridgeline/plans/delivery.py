@@ -139,27 +139,36 @@ def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None)
     """
     done = wh.latest_common_run("silver", RAW_TABLES, before=run_id)
     bronze, old = read_layer(wh, "bronze", RAW_TABLES, run_id), read_layer(wh, "silver", RAW_TABLES, done)
-    keys, tables = {}, {}
+    keys, tables, cleaned = {}, {}, {}
     for name in RAW_TABLES:
         pending = {run: path for run, path in wh.committed("changes", name) if done < run <= run_id}
         if {run for run, _ in wh.committed("bronze", name) if done < run <= run_id} - set(pending):
             keys[name], tables[name] = None, silver.SILVER_BUILDS[name](bronze[name], as_of or current_time())
             continue
         keys[name] = wh.spark.read.parquet(*pending.values()).distinct()
-        redone = silver.SILVER_BUILDS[name](with_keys(bronze[name], KEYS[name].affects(), keys[name]), as_of or current_time())
+        if name == "crm_sales_detail" and len(pending) == 1 and wh.path_for_run("staging", "extract_lines", run_id):
+            # the delivered lines are all lines of their orders, so the large table needs no search for them
+            affected = delivered_rows(wh.read("staging", "extract_lines", run_id), name)
+        else:
+            affected = with_keys(bronze[name], KEYS[name].affects(), keys[name])
+        redone = silver.SILVER_BUILDS[name](affected, as_of or current_time())
+        if name == "crm_sales_detail":
+            cleaned[name] = redone
         tables[name] = with_keys(old[name], KEYS[name].silver(), keys[name], "left_anti").unionByName(redone)
     raise_on_failure(load_layer(wh, "silver", tables, run_id))
 
     new = read_layer(wh, "silver", RAW_TABLES, run_id)
-    return reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name], keys[name]) for name in RAW_TABLES])
+    return reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name], keys[name], cleaned.get(name)) for name in RAW_TABLES])
 
 
-def changed_rows(name: str, old: DataFrame, new: DataFrame, keys: DataFrame | None) -> DataFrame:
+def changed_rows(name: str, old: DataFrame, new: DataFrame, keys: DataFrame | None, redone: DataFrame | None = None) -> DataFrame:
     """How two versions of a silver table differ, load times aside.  Only rows
-    with affected ``keys`` are compared, without keys all; repeated rows count each."""
+    with affected ``keys`` are compared, without keys all; repeated rows count each.
+    ``redone`` are the affected rows of ``new``, where they are known."""
     columns = [c for c in new.columns if c != "dwh_create_date"]
     affected = lambda df: df if keys is None else with_keys(df, KEYS[name].silver(), keys)
-    sides = [affected(df).select(*columns, F.lit(n).alias("_rl_n")) for df, n in ((new, 1), (old, -1))]
+    both = (affected(new) if redone is None else redone, 1), (affected(old), -1)
+    sides = [df.select(*columns, F.lit(n).alias("_rl_n")) for df, n in both]
     net = sides[0].union(sides[1]).groupBy(*columns).agg(F.sum("_rl_n").alias("_rl_n"))
     total = {"rows_added": F.greatest("_rl_n", F.lit(0)), "rows_removed": F.greatest(-F.col("_rl_n"), F.lit(0))}
     counts = net.agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(c) for c, n in total.items()])

@@ -112,6 +112,16 @@ def test_a_delivery_can_be_undone_and_applied_again(spark, wh, raw):
     assert rows(delivery.apply_delivery(wh, lines, "0004", DEFAULT_AS_OF)) == first
 
 
+def test_a_refresh_takes_changed_sales_from_the_delivered_lines(spark, wh, raw, monkeypatch):
+    build(wh, raw, "0001")
+    delivery.deliver_bronze(wh, delivered(spark, {FILES["crm_sales_detail"]: ["SO2,P1,2,20250205,,,30,3,10"]}), "0002")
+    searched, search = [], delivery.with_keys
+    monkeypatch.setattr(delivery, "with_keys", lambda df, key, keys, how="left_semi": searched.append((df.columns[0], how)) or search(df, key, keys, how))
+    changed = {r.table_name: (r.row_count, r.rows_added, r.rows_removed) for r in delivery.refresh_silver(wh, "0002", DEFAULT_AS_OF).collect()}
+    assert changed["crm_sales_detail"] == (2, 1, 1)
+    assert searched.count(("sls_order_num", "left_semi")) == 1  # only for the rows replaced
+
+
 def test_a_delivery_after_a_full_load_cleans_the_loaded_tables(spark, wh, raw):
     build(wh, raw, "0001")
     raw["erp_loc_a101"] = spark.createDataFrame([("KX-1", "France"), ("KX-2", "US"), ("KX-3", "Italy")], RAW_SCHEMAS["erp_loc_a101"])
