@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from ridgeline.functions import read_integer
 from ridgeline.operators import left_lookup
+from ridgeline.operators.joins import possible_matches
 from ridgeline.plans.delivery import with_keys
 from ridgeline.plans.identity import normalized_customer_number
 from ridgeline.plans.lasting_keys import lasting_keys
@@ -40,11 +41,13 @@ def without_customers(bronze: dict[str, DataFrame], ids: DataFrame, forms: DataF
     customer numbers ``forms`` (each a column ``key``)."""
     customers = with_keys(bronze["crm_cust_info"], F.col("cst_id"), ids, "left_anti")
     unnamed = F.when(F.col("cst_id").isNull(), customer_form(F.col("cst_key")))
-    sales = bronze["crm_sales_detail"]
-    marked = left_lookup(sales, read_integer(F.col("sls_cust_id")), ids.withColumnRenamed("key", "_erased"), "_erased")
+    sales, buyer = bronze["crm_sales_detail"], read_integer(F.col("sls_cust_id"))
+    near, far = possible_matches(sales, buyer, ids, ids.count())
+    marked = left_lookup(near, buyer, ids.withColumnRenamed("key", "_erased"), "_erased")
+    masked = marked.withColumn("sls_cust_id", F.when(F.col("_erased").isNull(), F.col("sls_cust_id"))).select(sales.columns)
     return {
         "crm_cust_info": with_keys(customers, unnamed, forms, "left_anti"),
-        "crm_sales_detail": marked.withColumn("sls_cust_id", F.when(F.col("_erased").isNull(), F.col("sls_cust_id"))).select(sales.columns),
+        "crm_sales_detail": masked if far is None else masked.unionByName(far),
         **{n: with_keys(bronze[n], customer_form(F.col("cid")), forms, "left_anti") for n in ("erp_cust_az12", "erp_loc_a101")},
     }
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from ridgeline.jobs import pipeline
+from ridgeline.operators import joins
+from ridgeline.plans import erasure
 from ridgeline.plans import refresh as R
 from ridgeline.plans.erasure import erase_customers
 from ridgeline.plans.lasting_keys import extend_keys, lasting_keys
@@ -56,3 +58,16 @@ def test_erased_from_every_layer(spark, tmp_path):
     other = Warehouse(spark, str(tmp_path))  # as another process: it removes no folder that it has not written
     erase_customers(other, requests, new_run_id(), DEFAULT_AS_OF)
     assert other.read("erasures", "folders_left").count() > 0
+
+
+def test_many_requests_meet_only_sales_lines_that_may_match(spark, monkeypatch):
+    empty = {n: spark.createDataFrame([], RAW_SCHEMAS[n]) for n in RAW_TABLES}
+    lines = spark.range(5000).selectExpr("concat('S', id) as sls_order_num", "if(id % 100 = 1, null, string(id)) as sls_cust_id")
+    bronze = empty | {"crm_sales_detail": empty["crm_sales_detail"].unionByName(lines, allowMissingColumns=True)}
+    joined, lookup = [], erasure.left_lookup
+    monkeypatch.setattr(erasure, "left_lookup", lambda left, *more: joined.append(left.count()) or lookup(left, *more))
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 10)
+    left = erasure.without_customers(bronze, spark.range(0, 5000, 50).toDF("key"), spark.createDataFrame([], "key string"))["crm_sales_detail"]
+    assert joined[0] < 1000
+    assert left.count() == 5000 and left.filter("sls_cust_id is null").count() == 150
+    assert left.filter("int(sls_cust_id) % 50 = 0").count() == 0
