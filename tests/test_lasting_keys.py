@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from ridgeline.functions import read_integer, text_key
 from ridgeline.jobs import pipeline, warehouse
 from ridgeline.plans import delivery
-from ridgeline.plans.lasting_keys import extend_keys, lasting_keys, publish_sales
+from ridgeline.plans.gold import fact_sales
+from ridgeline.plans.lasting_keys import KEYED, extend_keys, lasting_keys, publish_sales
 from ridgeline.plans.similar_people import neighbouring_names, probable_duplicate_customers, similar_names
 from ridgeline.runtime import DEFAULT_AS_OF
 from ridgeline.sources.raw import read_extract_lines
+from ridgeline.sources.schemas import SILVER_SCHEMAS
 from ridgeline.sources.storage import new_run_id
 
 
@@ -102,3 +104,11 @@ def test_similar_people_of_the_stored_customers(spark, odd_dir):
     got = warehouse.probable_duplicate_customers(spark, odd_dir)
     assert got.dtypes == [("customer_id", "bigint"), ("other_customer_id", "bigint"), ("edits", "int")]
     assert sorted(map(tuple, got.collect())) == expected_pairs(warehouse.dim_customers(spark, odd_dir).collect(), 2)
+
+
+def test_sales_find_their_product_before_the_larger_join_to_customers(spark):
+    sales = spark.createDataFrame([], SILVER_SCHEMAS["crm_sales_detail"])
+    customers, products = (spark.createDataFrame([], KEYED[name].schema) for name in ("customers", "products"))
+    plan = fact_sales(sales, customers, products)._jdf.queryExecution().analyzed().toString()
+    joins = [line for line in plan.splitlines() if "Join LeftOuter" in line]
+    assert ["_rl_cust_id" in line for line in joins] == [True, False]  # the last join comes first
