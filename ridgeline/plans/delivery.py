@@ -113,18 +113,21 @@ def deliver_bronze(wh: Warehouse, lines: DataFrame, run_id: str) -> None:
     raise_on_failure(load_layer(wh, "staging", {"extract_lines": classify_lines(lines)}, run_id))
     staged = wh.read("staging", "extract_lines", run_id)
     before = read_layer(wh, "bronze", RAW_TABLES, wh.latest_common_run("bronze", RAW_TABLES, before=run_id))
-    changes, tables = {}, {}
+    new = {name: delivered_rows(staged, name) for name in RAW_TABLES}
+    changes = {name: new[name].select(KEYS[name].affects().alias("key")).distinct() for name in RAW_TABLES}
+    # a replaced row may have belonged to another product
+    replaces = KEYS["crm_prd_info"].replaces()
+    versions = new["crm_prd_info"].select(replaces.alias("key")).distinct()
+    replaced = with_keys(before["crm_prd_info"], replaces, versions).select(KEYS["crm_prd_info"].affects())
+    changes["crm_prd_info"] = changes["crm_prd_info"].union(replaced).distinct()
+    raise_on_failure(load_layer(wh, "changes", changes, run_id))
+
+    tables = {}
     for name in RAW_TABLES:
-        replaces, affects = KEYS[name].replaces(), KEYS[name].affects()
-        new = delivered_rows(staged, name)
-        keys = new.select(replaces.alias("key")).distinct()
-        touched = new.select(affects.alias("key"))
-        if name == "crm_prd_info":  # a replaced row may have belonged to another product
-            touched = touched.union(with_keys(before[name], replaces, keys).select(affects))
-        changes[name] = touched.distinct()
-        tables[name] = with_keys(before[name], replaces, keys, "left_anti").unionByName(new)
+        # the other tables are replaced by the keys just stored, which need not be found in the lines again
+        keys = versions if name == "crm_prd_info" else wh.read("changes", name, run_id)
+        tables[name] = with_keys(before[name], KEYS[name].replaces(), keys, "left_anti").unionByName(new[name])
     tables["quarantine"] = rejected_lines(staged).unionByName(lines_without_key(staged))
-    raise_on_failure(load_layer(wh, "changes", changes, run_id))
     raise_on_failure(load_layer(wh, "bronze", tables, run_id))
 
 
@@ -138,14 +141,21 @@ def affected_keys(wh: Warehouse, name: str, done: str, run_id: str) -> DataFrame
     return wh.spark.read.parquet(*pending.values()).distinct()
 
 
-def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None) -> DataFrame:
+class SilverUpdate(NamedTuple):
+    """Per table: the rows before, the keys affected (None: all), and the affected rows where they are known."""
+
+    old: dict[str, DataFrame]
+    keys: dict[str, DataFrame | None]
+    cleaned: dict[str, DataFrame]
+
+
+def update_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None) -> SilverUpdate:
     """Bring silver up to the bronze tables of ``run_id``.
 
     Takes in every delivery since the last complete silver run.  A table that a
     full load has replaced since then is cleaned as a whole.  The result
     equals a full load of silver, but that rows carried over keep their load
-    time and the birth dates judged by it.  Returns per table ``table_name,
-    row_count, rows_added, rows_removed``.
+    time and the birth dates judged by it.
     """
     done = wh.latest_common_run("silver", RAW_TABLES, before=run_id)
     bronze, old = read_layer(wh, "bronze", RAW_TABLES, run_id), read_layer(wh, "silver", RAW_TABLES, done)
@@ -155,7 +165,9 @@ def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None)
         if {run for run, _ in wh.committed("bronze", name) if done < run <= run_id} - set(pending):
             keys[name], tables[name] = None, silver.SILVER_BUILDS[name](bronze[name], as_of or current_time())
             continue
-        keys[name] = wh.spark.read.parquet(*pending.values()).distinct()
+        keys[name] = wh.spark.read.parquet(*pending.values())
+        if len(pending) > 1:  # those of one delivery are distinct
+            keys[name] = keys[name].distinct()
         if name == "crm_sales_detail" and len(pending) == 1 and wh.path_for_run("staging", "extract_lines", run_id):
             # the delivered lines are all lines of their orders, so the large table needs no search for them
             affected = delivered_rows(wh.read("staging", "extract_lines", run_id), name)
@@ -166,7 +178,13 @@ def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None)
             cleaned[name] = redone
         tables[name] = with_keys(old[name], KEYS[name].silver(), keys[name], "left_anti").unionByName(redone)
     raise_on_failure(load_layer(wh, "silver", tables, run_id))
+    return SilverUpdate(old, keys, cleaned)
 
+
+def refresh_silver(wh: Warehouse, run_id: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Update silver (see ``update_silver``) and report what changed, per table
+    ``table_name, row_count, rows_added, rows_removed``."""
+    old, keys, cleaned = update_silver(wh, run_id, as_of)
     new = read_layer(wh, "silver", RAW_TABLES, run_id)
     return reduce(DataFrame.unionByName, [changed_rows(name, old[name], new[name], keys[name], cleaned.get(name)) for name in RAW_TABLES])
 
@@ -211,7 +229,7 @@ def apply_delivery(wh: Warehouse, lines: DataFrame, run_id: str, as_of: dt.datet
         failed = WriteResult("silver", "crm_sales_detail", "failed", None, None, f"{bad} impossible dates")
         wh.append_audit(run_id, [failed])
         raise LoadFailed(failed)
-    refresh_silver(wh, run_id, as_of)
+    update_silver(wh, run_id, as_of)
     raise_on_failure(publish_gold(wh, run_id))
     silver_check_suite(wh, run_id, as_of)
     gold_check_suite(wh, run_id)

@@ -46,6 +46,17 @@ def test_delivery_equals_a_full_load_of_the_changed_bronze(spark, request, folde
         assert row.rows_removed == bare[1].exceptAll(bare[0]).count()
 
 
+def test_delivered_keys_are_found_once(spark, tiny_dir, monkeypatch):
+    """Sales lines are replaced by the stored keys of the delivery, not by keys found in its lines again."""
+    wh, _ = pipeline._silver_run(spark, tiny_dir)
+    used, search = [], delivery.with_keys
+    monkeypatch.setattr(delivery, "with_keys", lambda rows, key, keys, how="left_semi": used.append((rows.columns, keys)) or search(rows, key, keys, how))
+    run_id = new_run_id()
+    delivery.deliver_bronze(wh, read_extract_lines(spark, tiny_dir), run_id)
+    keys = [keys for columns, keys in used if "sls_order_num" in columns]
+    assert keys and all("/changes/crm_sales_detail/" in file for df in keys for file in df.inputFiles())
+
+
 def test_lines_without_key_are_kept_aside(spark, tiny_dir):
     wh, _ = pipeline._silver_run(spark, tiny_dir)
     rows = [  # made up for the test
